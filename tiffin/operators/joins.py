@@ -1,0 +1,30 @@
+"""Joins to dimensions with a checked broadcast.
+
+A dimension is broadcast only after a bounded count proves it has at most
+``max_rows`` rows; a larger one is joined by shuffle, where adaptive execution
+still splits skewed keys (one restaurant or courier may carry a large share of
+all orders). Never broadcast tables that grow with the orders.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_rows(df: DataFrame, max_rows: int) -> int:
+    """Row count, reading at most ``max_rows + 1`` rows."""
+    return df.limit(max_rows + 1).count()
+
+
+def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint if it is proven to hold at most ``max_rows`` rows."""
+    return F.broadcast(df) if bounded_rows(df, max_rows) <= max_rows else df
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
+                   max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join a fact to a dimension, broadcasting the dimension only when small."""
+    return fact.join(small_side(dim, max_rows), on, how)
