@@ -1,4 +1,358 @@
-"""DuckDB statements of what the queries return, written independently of
-the Spark plans and used by the tests to check them."""
+"""DuckDB statements of what the queries return.
 
-REFERENCE_SQL: dict[str, str] = {}
+They are written from the query definitions, independently of the Spark
+plans, over the raw feeds registered as views under their own names. The
+tests run both and compare. Each statement is the shared model chain
+(``MODEL_CHAIN``) followed by the query's own final SELECT.
+"""
+
+from __future__ import annotations
+
+# The warehouse model in plain SQL: current documents, dimensions, the fact
+# and order totals. Document validity: the text is a JSON object.
+MODEL_CHAIN = r"""
+WITH
+order_docs_valid AS (
+  SELECT DISTINCT object_id, object_value, update_ts FROM order_docs
+  WHERE json_valid(object_value) AND json_type(object_value) = 'OBJECT'),
+order_docs_current AS (
+  SELECT * FROM order_docs_valid
+  QUALIFY row_number() OVER (PARTITION BY object_id ORDER BY update_ts DESC, object_value DESC) = 1),
+user_docs_current AS (
+  SELECT * FROM (SELECT DISTINCT object_id, object_value, update_ts FROM user_docs
+                 WHERE json_valid(object_value) AND json_type(object_value) = 'OBJECT')
+  QUALIFY row_number() OVER (PARTITION BY object_id ORDER BY update_ts DESC, object_value DESC) = 1),
+restaurant_docs_valid AS (
+  SELECT DISTINCT object_id, object_value, update_ts FROM restaurant_docs
+  WHERE json_valid(object_value) AND json_type(object_value) = 'OBJECT'),
+restaurant_docs_current AS (
+  SELECT * FROM restaurant_docs_valid
+  QUALIFY row_number() OVER (PARTITION BY object_id ORDER BY update_ts DESC, object_value DESC) = 1),
+cur_orders AS (
+  SELECT object_id,
+         json_extract_string(object_value, '$._id') AS order_key,
+         json_extract_string(object_value, '$.restaurant.id') AS restaurant_id,
+         json_extract_string(object_value, '$.user.id') AS user_id,
+         json_extract_string(object_value, '$.final_status') AS status,
+         json_extract_string(object_value, '$.date') AS date_text,
+         TRY_CAST(substr(json_extract_string(object_value, '$.date'), 1, 19) AS TIMESTAMP) AS order_ts,
+         json_extract(object_value, '$.order_items') AS items
+  FROM order_docs_current),
+m_users AS (
+  SELECT json_extract_string(object_value, '$._id') AS user_id,
+         json_extract_string(object_value, '$.name') AS user_name,
+         json_extract_string(object_value, '$.login') AS user_login
+  FROM user_docs_current),
+m_restaurants AS (
+  SELECT json_extract_string(object_value, '$._id') AS restaurant_id,
+         json_extract_string(object_value, '$.name') AS restaurant_name,
+         TRY_CAST(substr(json_extract_string(object_value, '$.update_ts'), 1, 19) AS TIMESTAMP) AS active_from,
+         TIMESTAMP '2099-12-31 00:00:00' AS active_to
+  FROM restaurant_docs_current
+  WHERE json_extract_string(object_value, '$.name') IS NOT NULL),
+m_timestamps AS (
+  SELECT DISTINCT order_ts AS ts FROM cur_orders WHERE status = 'CLOSED' AND order_ts IS NOT NULL),
+m_orders AS (
+  SELECT order_key, status AS order_status, restaurant_id, user_id, order_ts FROM cur_orders
+  WHERE restaurant_id IN (SELECT restaurant_id FROM m_restaurants)
+    AND user_id IN (SELECT user_id FROM m_users)
+    AND order_ts IN (SELECT ts FROM m_timestamps)),
+restaurant_versions AS (
+  SELECT object_id, update_ts, object_value FROM restaurant_docs_valid
+  QUALIFY row_number() OVER (PARTITION BY object_id, update_ts ORDER BY object_value DESC) = 1),
+menu_elements AS (
+  SELECT json_extract_string(v.object_value, '$._id') AS restaurant_id, v.update_ts, e.key::INT AS pos,
+         json_extract_string(e.value, '$._id') AS product_id,
+         json_extract_string(e.value, '$.name') AS product_name,
+         CAST(TRY_CAST(json_extract_string(e.value, '$.price') AS DECIMAL(38,18)) AS DECIMAL(14,2)) AS product_price
+  FROM restaurant_versions v, json_each(json_extract(v.object_value, '$.menu')) e
+  WHERE json_extract_string(v.object_value, '$._id') IN (SELECT restaurant_id FROM m_restaurants)),
+m_products AS (
+  SELECT product_id, update_ts AS active_from, product_name, product_price, restaurant_id,
+         coalesce(lead(update_ts) OVER (PARTITION BY product_id ORDER BY update_ts),
+                  TIMESTAMP '2099-12-31 00:00:00') AS active_to
+  FROM (SELECT * FROM menu_elements
+        WHERE product_id IS NOT NULL AND product_price IS NOT NULL AND product_price >= 0
+        QUALIFY row_number() OVER (PARTITION BY product_id, update_ts ORDER BY pos DESC) = 1)),
+all_lines AS (
+  SELECT o.order_key, o.order_ts, e.key::INT + 1 AS line_no,
+         json_extract_string(e.value, '$.id') AS product_id,
+         json_extract_string(e.value, '$.name') AS product_name,
+         CAST(TRY_CAST(json_extract_string(e.value, '$.price') AS DECIMAL(38,18)) AS DECIMAL(14,2)) AS price,
+         CAST(TRY_CAST(json_extract_string(e.value, '$.quantity') AS DECIMAL(38,18)) AS DECIMAL(19,5)) AS quantity
+  FROM cur_orders o, json_each(o.items) e),
+m_bonus_lines AS (
+  SELECT b.id AS event_id, e.key::INT + 1 AS line_no,
+         json_extract_string(b.event_value, '$.order_id') AS order_id,
+         TRY_CAST(json_extract_string(b.event_value, '$.user_id') AS BIGINT) AS user_id,
+         json_extract_string(e.value, '$.product_id') AS product_id,
+         CAST(TRY_CAST(json_extract_string(e.value, '$.bonus_payment') AS DECIMAL(38,18)) AS DECIMAL(19,5))
+           AS bonus_payment,
+         CAST(TRY_CAST(json_extract_string(e.value, '$.bonus_grant') AS DECIMAL(38,18)) AS DECIMAL(19,5))
+           AS bonus_grant
+  FROM bonus_outbox b, json_each(json_extract(b.event_value, '$.product_payments')) e
+  WHERE json_valid(b.event_value) AND json_type(b.event_value) = 'OBJECT'
+    AND json_type(json_extract(b.event_value, '$.product_payments')) = 'ARRAY'),
+m_fact AS (
+  SELECT l.order_key, l.product_id, CAST(l.quantity AS INTEGER) AS count, l.price,
+         CAST(l.price * CAST(l.quantity AS INTEGER) AS DECIMAL(14,2)) AS total_sum,
+         coalesce(CAST(b.bonus_payment AS DECIMAL(14,2)), 0::DECIMAL(14,2)) AS bonus_payment,
+         coalesce(CAST(b.bonus_grant AS DECIMAL(14,2)), 0::DECIMAL(14,2)) AS bonus_grant
+  FROM all_lines l
+  JOIN m_bonus_lines b ON b.order_id = l.order_key AND b.product_id = l.product_id
+  WHERE l.order_key IN (SELECT order_key FROM m_orders)
+    AND l.product_id IN (SELECT product_id FROM m_products)
+    AND l.quantity IS NOT NULL AND l.quantity = floor(l.quantity)),
+m_totals AS (
+  SELECT order_key, sum(count)::BIGINT AS units, sum(total_sum) AS total_sum FROM m_fact GROUP BY order_key),
+courier_current AS (
+  SELECT _id AS courier_id, name, fetched_at FROM courier_feed
+  QUALIFY row_number() OVER (PARTITION BY _id ORDER BY fetched_at DESC, name DESC NULLS LAST) = 1),
+m_couriers AS (
+  SELECT courier_id, name AS courier_name FROM courier_current
+  WHERE name IS NOT NULL AND length(name) <= 100),
+delivery_current AS (
+  SELECT * FROM delivery_feed
+  QUALIFY row_number() OVER (PARTITION BY delivery_id
+                             ORDER BY fetched_at DESC, delivery_ts DESC NULLS LAST, rate DESC) = 1),
+m_deliveries AS (
+  SELECT order_id, order_ts, delivery_id, courier_id, delivery_ts, rate, "sum", tip_sum FROM delivery_current
+  WHERE delivery_ts IS NOT NULL AND courier_id IN (SELECT courier_id FROM m_couriers)
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY fetched_at DESC, delivery_id DESC) = 1),
+ledger_lines AS (
+  SELECT d.order_id, d.courier_id, c.courier_name, year(o.order_ts)::INT AS settlement_year,
+         month(o.order_ts)::INT AS settlement_month, d.rate, d.tip_sum, t.units, t.total_sum AS order_total,
+         CASE WHEN d.rate < 4 THEN 0.05 WHEN d.rate < 4.5 THEN 0.07 WHEN d.rate < 4.9 THEN 0.08 ELSE 0.10 END
+           AS share,
+         CASE WHEN d.rate < 4 THEN 100 WHEN d.rate < 4.5 THEN 150 WHEN d.rate < 4.9 THEN 175 ELSE 200 END AS floor
+  FROM m_deliveries d
+  JOIN m_couriers c ON c.courier_id = d.courier_id
+  JOIN m_orders o ON o.order_key = d.order_id
+  JOIN m_totals t ON t.order_key = d.order_id)
+"""
+
+
+def _with_model(final_select: str) -> str:
+    return MODEL_CHAIN + final_select
+
+
+STAGE_ORDER_DOCS_SQL = _with_model("SELECT object_id, object_value, update_ts FROM order_docs_current")
+
+STAGE_USER_DOCS_SQL = _with_model("SELECT object_id, object_value, update_ts FROM user_docs_current")
+
+STAGE_RESTAURANT_DOCS_SQL = _with_model("SELECT object_id, object_value, update_ts FROM restaurant_docs_current")
+
+STAGE_COURIERS_SQL = _with_model("SELECT courier_id, name FROM courier_current")
+
+STAGE_DELIVERIES_SQL = _with_model("""
+SELECT delivery_id, order_id, order_ts, courier_id, address, delivery_ts, rate, "sum", tip_sum
+FROM delivery_current""")
+
+DDS_USERS_SQL = _with_model("SELECT user_id, user_name, user_login FROM m_users")
+
+DDS_TIMESTAMPS_SQL = _with_model("""
+SELECT ts, year(ts)::SMALLINT AS year, month(ts)::SMALLINT AS month, day(ts)::SMALLINT AS day,
+       strftime(ts, '%H:%M:%S') AS time, ts::DATE AS date
+FROM m_timestamps""")
+
+DDS_RESTAURANTS_SQL = _with_model("SELECT restaurant_id, restaurant_name, active_from, active_to FROM m_restaurants")
+
+DDS_PRODUCTS_SQL = _with_model("""
+SELECT product_id, active_from, product_name, product_price, restaurant_id, active_to FROM m_products""")
+
+DDS_ORDERS_SQL = _with_model("SELECT order_key, order_status, restaurant_id, user_id, order_ts FROM m_orders")
+
+DDS_PRODUCT_SALES_SQL = _with_model("""
+SELECT order_key, product_id, count, price, total_sum, bonus_payment, bonus_grant FROM m_fact""")
+
+DDS_COURIERS_SQL = _with_model("SELECT courier_id, courier_name FROM m_couriers")
+
+DDS_DELIVERIES_SQL = _with_model("""
+SELECT order_id, order_ts, delivery_id, courier_id, delivery_ts, rate, "sum", tip_sum FROM m_deliveries""")
+
+ORDER_TOTALS_SQL = _with_model("""
+SELECT order_key, units, CAST(total_sum AS DECIMAL(20,2)) AS total_sum,
+       CAST(total_sum * 0.25 AS DECIMAL(22,4)) AS order_processing_fee
+FROM m_totals""")
+
+ORDER_LINES_SQL = _with_model("""
+SELECT order_key, line_no, product_id, product_name, price, quantity FROM all_lines""")
+
+BONUS_PAYMENT_LINES_SQL = _with_model("""
+SELECT event_id, line_no, order_id, user_id, product_id, bonus_payment, bonus_grant FROM m_bonus_lines""")
+
+SETTLEMENT_REPORT_SQL = _with_model("""
+SELECT o.restaurant_id, o.order_ts::DATE AS settlement_date, r.restaurant_name,
+       count(DISTINCT f.order_key)::INT AS orders_count,
+       CAST(sum(f.total_sum) AS DECIMAL(14,2)) AS orders_total_sum,
+       CAST(sum(f.bonus_payment) AS DECIMAL(14,2)) AS orders_bonus_payment_sum,
+       CAST(sum(f.bonus_grant) AS DECIMAL(14,2)) AS orders_bonus_granted_sum,
+       CAST(sum(f.total_sum) * 0.25 AS DECIMAL(14,2)) AS order_processing_fee,
+       CAST(sum(f.total_sum) - sum(f.total_sum) * 0.25 - sum(f.bonus_payment) AS DECIMAL(14,2))
+         AS restaurant_reward_sum
+FROM m_fact f
+JOIN m_orders o ON o.order_key = f.order_key AND o.order_status = 'CLOSED'
+JOIN m_restaurants r ON r.restaurant_id = o.restaurant_id
+WHERE length(r.restaurant_name) <= 50
+GROUP BY o.restaurant_id, r.restaurant_name, o.order_ts::DATE""")
+
+COURIER_LEDGER_SQL = _with_model("""
+SELECT courier_id, settlement_year, settlement_month, courier_name,
+       sum(units)::INT AS orders_count,
+       CAST(sum(order_total) AS DECIMAL(15,2)) AS orders_total_sum,
+       CAST(floor((sum(rate) * 200 + count(*)) / (2 * count(*))) / 100 AS DECIMAL(3,2)) AS rate_avg,
+       CAST(sum(order_total) * 0.25 AS DECIMAL(15,2)) AS order_processing_fee,
+       CAST(sum(greatest(share * order_total, floor)) AS DECIMAL(15,2)) AS courier_order_sum,
+       CAST(sum(tip_sum) AS DECIMAL(15,2)) AS courier_tips_sum,
+       CAST(sum(greatest(share * order_total, floor)) + 0.95 * sum(tip_sum) AS DECIMAL(15,2))
+         AS courier_reward_sum
+FROM ledger_lines
+GROUP BY courier_id, courier_name, settlement_year, settlement_month""")
+
+RESTAURANT_MONTHLY_REVENUE_SQL = _with_model("""
+SELECT o.restaurant_id, year(o.order_ts)::INT AS year, month(o.order_ts)::INT AS month,
+       count(DISTINCT f.order_key)::BIGINT AS orders_count, sum(f.count)::BIGINT AS units,
+       CAST(sum(f.total_sum) AS DECIMAL(20,2)) AS orders_total_sum,
+       CAST(sum(f.bonus_payment) AS DECIMAL(20,2)) AS bonus_payment_sum,
+       CAST(sum(f.bonus_grant) AS DECIMAL(20,2)) AS bonus_granted_sum,
+       CAST(sum(f.total_sum) * 0.25 AS DECIMAL(20,2)) AS order_processing_fee,
+       CAST(sum(f.total_sum) - sum(f.total_sum) * 0.25 - sum(f.bonus_payment) AS DECIMAL(20,2))
+         AS restaurant_reward_sum
+FROM m_fact f JOIN m_orders o ON o.order_key = f.order_key AND o.order_status = 'CLOSED'
+GROUP BY 1, 2, 3""")
+
+SETTLEMENT_ROLLUP_SQL = _with_model("""
+SELECT CASE WHEN grouping(o.restaurant_id) = 0 THEN 2 WHEN grouping(year(o.order_ts)) = 0 THEN 1 ELSE 0 END::INT
+         AS level,
+       o.restaurant_id, year(o.order_ts)::INT AS year, month(o.order_ts)::INT AS month,
+       count(DISTINCT f.order_key)::BIGINT AS orders_count,
+       CAST(sum(f.total_sum) AS DECIMAL(20,2)) AS orders_total_sum,
+       CAST(sum(f.bonus_payment) AS DECIMAL(20,2)) AS bonus_payment_sum,
+       CAST(sum(f.total_sum) - sum(f.total_sum) * 0.25 - sum(f.bonus_payment) AS DECIMAL(20,2))
+         AS restaurant_reward_sum
+FROM m_fact f JOIN m_orders o ON o.order_key = f.order_key AND o.order_status = 'CLOSED'
+GROUP BY GROUPING SETS ((o.restaurant_id, year(o.order_ts), month(o.order_ts)),
+                        (year(o.order_ts), month(o.order_ts)), ())""")
+
+TOP_PRODUCTS_PER_RESTAURANT_SQL = _with_model("""
+SELECT restaurant_id, year, month, rank::INT AS rank, product_id, units, total_sum FROM (
+  SELECT o.restaurant_id, year(o.order_ts)::INT AS year, month(o.order_ts)::INT AS month, f.product_id,
+         sum(f.count)::BIGINT AS units, CAST(sum(f.total_sum) AS DECIMAL(20,2)) AS total_sum,
+         row_number() OVER (PARTITION BY o.restaurant_id, year(o.order_ts), month(o.order_ts)
+                            ORDER BY sum(f.total_sum) DESC, sum(f.count) DESC, f.product_id) AS rank
+  FROM m_fact f JOIN m_orders o ON o.order_key = f.order_key AND o.order_status = 'CLOSED'
+  GROUP BY o.restaurant_id, year(o.order_ts), month(o.order_ts), f.product_id)
+WHERE rank <= 3""")
+
+CANCELLATION_RATE_SQL = _with_model("""
+SELECT restaurant_id, year(order_ts)::INT AS year, month(order_ts)::INT AS month,
+       count(*) FILTER (WHERE status = 'CLOSED')::BIGINT AS closed,
+       count(*) FILTER (WHERE status = 'CANCELLED')::BIGINT AS cancelled,
+       (count(*) FILTER (WHERE status = 'CANCELLED'))::DOUBLE
+         / count(*) FILTER (WHERE status IN ('CLOSED', 'CANCELLED')) AS cancel_rate
+FROM cur_orders
+GROUP BY 1, 2, 3
+HAVING count(*) FILTER (WHERE status IN ('CLOSED', 'CANCELLED')) > 0""")
+
+DELIVERY_TIME_PERCENTILES_SQL = _with_model("""
+SELECT courier_id, year(order_ts)::INT AS year, month(order_ts)::INT AS month, count(*)::BIGINT AS deliveries,
+       quantile_cont(epoch_us(delivery_ts - order_ts) / 1e6 / 60, 0.5)::DOUBLE AS p50_minutes,
+       quantile_cont(epoch_us(delivery_ts - order_ts) / 1e6 / 60, 0.9)::DOUBLE AS p90_minutes
+FROM m_deliveries GROUP BY 1, 2, 3""")
+
+COURIER_RATING_DISTRIBUTION_SQL = _with_model("""
+SELECT courier_id, year(order_ts)::INT AS year, month(order_ts)::INT AS month, rate, count(*)::BIGINT AS deliveries
+FROM m_deliveries GROUP BY 1, 2, 3, 4""")
+
+CUSTOMER_RETENTION_COHORTS_SQL = _with_model("""
+, um AS (SELECT DISTINCT user_id, date_trunc('month', order_ts)::DATE AS m FROM m_orders
+            WHERE order_status = 'CLOSED'),
+     c AS (SELECT user_id, min(m) AS cohort_month FROM um GROUP BY user_id)
+SELECT c.cohort_month,
+       ((year(um.m) - year(c.cohort_month)) * 12 + month(um.m) - month(c.cohort_month))::INT AS month_offset,
+       count(*)::BIGINT AS users
+FROM um JOIN c USING (user_id) GROUP BY 1, 2""")
+
+USER_BONUS_BALANCE_SQL = _with_model("""
+SELECT l.user_id, u.order_user_id, count(DISTINCT l.event_id)::BIGINT AS events,
+       CAST(sum(l.bonus_grant) AS DECIMAL(30,5)) AS granted,
+       CAST(sum(coalesce(l.bonus_payment, 0)) AS DECIMAL(30,5)) AS spent,
+       CAST(sum(l.bonus_grant) - sum(coalesce(l.bonus_payment, 0)) AS DECIMAL(30,5)) AS net
+FROM m_bonus_lines l LEFT JOIN bonus_users u ON u.id = l.user_id
+WHERE l.user_id IS NOT NULL
+GROUP BY l.user_id, u.order_user_id""")
+
+UNMATCHED_ORDER_LINES_SQL = _with_model("""
+SELECT l.order_key, l.line_no, l.product_id, o.order_status
+FROM all_lines l JOIN m_orders o ON o.order_key = l.order_key
+WHERE NOT EXISTS (SELECT 1 FROM m_bonus_lines b WHERE b.order_id = l.order_key AND b.product_id = l.product_id)""")
+
+ORDERS_WAITING_FOR_DIMENSIONS_SQL = _with_model("""
+SELECT order_key, status AS final_status,
+       restaurant_id IS NULL OR restaurant_id NOT IN (SELECT restaurant_id FROM m_restaurants) AS no_restaurant,
+       user_id IS NULL OR user_id NOT IN (SELECT user_id FROM m_users WHERE user_id IS NOT NULL) AS no_user,
+       order_ts IS NULL OR order_ts NOT IN (SELECT ts FROM m_timestamps) AS no_timestamp
+FROM cur_orders WHERE order_key NOT IN (SELECT order_key FROM m_orders)""")
+
+COURIER_LEDGER_DETAIL_SQL = _with_model("""
+SELECT order_id, courier_id, settlement_year, settlement_month, rate, CAST(order_total AS DECIMAL(20,2)) AS order_total,
+       CAST(share AS DECIMAL(3,2)) AS share, CAST(floor AS DECIMAL(5,0)) AS floor,
+       CAST(greatest(share * order_total, floor) AS DECIMAL(24,4)) AS order_pay
+FROM ledger_lines""")
+
+KEYSET_EVENT_BATCH_SQL = "SELECT id, event_ts, event_type, event_value FROM bonus_outbox WHERE id > -1"
+
+DOCUMENT_BATCH_SQL = """
+SELECT DISTINCT object_id, object_value, update_ts FROM order_docs WHERE update_ts > TIMESTAMP '2022-01-01 00:00:00'"""
+
+STAGE_BONUS_RANKS_SQL = "SELECT id, name, bonus_percent, min_payment_threshold FROM bonus_ranks"
+
+STAGE_BONUS_USERS_SQL = "SELECT id, order_user_id FROM bonus_users"
+
+STAGE_BONUS_EVENTS_SQL = "SELECT id, event_ts, event_type, event_value FROM bonus_outbox"
+
+LATE_EVENTS_REPORT_SQL = """
+SELECT id, event_type, event_ts, high_water,
+       floor(epoch_us(high_water - event_ts) / 1e6)::BIGINT AS lag_seconds
+FROM (SELECT id, event_type, event_ts,
+             max(event_ts) OVER (ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_water
+      FROM bonus_outbox)
+WHERE event_ts <= high_water"""
+
+REFERENCE_SQL: dict[str, str] = {
+    "stage_bonus_ranks": STAGE_BONUS_RANKS_SQL,
+    "stage_bonus_users": STAGE_BONUS_USERS_SQL,
+    "stage_bonus_events": STAGE_BONUS_EVENTS_SQL,
+    "stage_order_docs": STAGE_ORDER_DOCS_SQL,
+    "stage_user_docs": STAGE_USER_DOCS_SQL,
+    "stage_restaurant_docs": STAGE_RESTAURANT_DOCS_SQL,
+    "stage_couriers": STAGE_COURIERS_SQL,
+    "stage_deliveries": STAGE_DELIVERIES_SQL,
+    "dds_users": DDS_USERS_SQL,
+    "dds_timestamps": DDS_TIMESTAMPS_SQL,
+    "dds_restaurants": DDS_RESTAURANTS_SQL,
+    "dds_products": DDS_PRODUCTS_SQL,
+    "dds_orders": DDS_ORDERS_SQL,
+    "dds_product_sales": DDS_PRODUCT_SALES_SQL,
+    "dds_couriers": DDS_COURIERS_SQL,
+    "dds_deliveries": DDS_DELIVERIES_SQL,
+    "order_totals": ORDER_TOTALS_SQL,
+    "order_lines": ORDER_LINES_SQL,
+    "bonus_payment_lines": BONUS_PAYMENT_LINES_SQL,
+    "settlement_report": SETTLEMENT_REPORT_SQL,
+    "courier_ledger": COURIER_LEDGER_SQL,
+    "courier_ledger_detail": COURIER_LEDGER_DETAIL_SQL,
+    "restaurant_monthly_revenue": RESTAURANT_MONTHLY_REVENUE_SQL,
+    "settlement_rollup": SETTLEMENT_ROLLUP_SQL,
+    "top_products_per_restaurant": TOP_PRODUCTS_PER_RESTAURANT_SQL,
+    "cancellation_rate": CANCELLATION_RATE_SQL,
+    "delivery_time_percentiles": DELIVERY_TIME_PERCENTILES_SQL,
+    "courier_rating_distribution": COURIER_RATING_DISTRIBUTION_SQL,
+    "customer_retention_cohorts": CUSTOMER_RETENTION_COHORTS_SQL,
+    "user_bonus_balance": USER_BONUS_BALANCE_SQL,
+    "unmatched_order_lines": UNMATCHED_ORDER_LINES_SQL,
+    "orders_waiting_for_dimensions": ORDERS_WAITING_FOR_DIMENSIONS_SQL,
+    "keyset_event_batch": KEYSET_EVENT_BATCH_SQL,
+    "document_batch": DOCUMENT_BATCH_SQL,
+    "late_events_report": LATE_EVENTS_REPORT_SQL,
+}
