@@ -13,9 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.functions.timefields import micros_text
 from tiffin.operators.keys import assign_surrogate_keys
-from tiffin.plans import analytics, audits, checks, marts, model, staging
+from tiffin.plans import analytics, audits, checks, marts, model, refresh, staging
 from tiffin.plans.pipeline import FullLoad
 from tiffin.sources import batches
 from tiffin.sources.feeds import read_feed
@@ -294,27 +293,42 @@ def windowed_delivery_read(spark: SparkSession, folder: str, as_of: dt.datetime
     return batches.look_back_window(latest, as_of, "order_ts").select(*staging.DELIVERY_COLUMNS)
 
 
-def cursor_positions_from_load(load: FullLoad) -> DataFrame:
-    """Each staging load's high-water mark after a full load, from the rows."""
-    start_id = F.lit(str(batches.ID_CURSOR_START))
-    start_ts = F.lit(batches.TIME_CURSOR_START.strftime("%Y-%m-%d %H:%M:%S.000000"))
-
-    def high(df: DataFrame, workflow: str, col: str, is_time: bool) -> DataFrame:
-        value = micros_text(F.max(col)) if is_time else F.max(col).cast("string")
-        return df.agg(F.coalesce(value, start_ts if is_time else start_id).alias("last_loaded")).select(
-            F.lit(workflow).alias("workflow"), "last_loaded")
-
-    parts = [
-        high(load.staged_ranks, "stage_bonus_ranks", "id", False),
-        high(load.staged_bonus_users, "stage_bonus_users", "id", False),
-        high(load.staged_events, "stage_bonus_events", "id", False),
-        high(load.staged_restaurants, "stage_restaurant_docs", "update_ts", True),
-        high(load.staged_users, "stage_user_docs", "update_ts", True),
-        high(load.staged_orders, "stage_order_docs", "update_ts", True),
-        high(load.feeds.courier_feed, "stage_couriers", "fetched_at", True),
-        high(load.feeds.delivery_feed, "stage_deliveries", "fetched_at", True),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+# ---------------------------------------------------------------- warehouse
+
+def settlement_refresh_from_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole daily-settlement job: feeds through staging and detail to the mart."""
+    return refresh.full_refresh(spark, folder).settlement_report()
+
+
+def ledger_refresh_from_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole courier-payout job: feeds through staging and detail to the ledger."""
+    return refresh.full_refresh(spark, folder).courier_ledger()
+
+
+def incremental_settlement_refresh(spark: SparkSession, folder: str,
+                                   cut: dt.datetime = refresh.DEFAULT_CUT) -> DataFrame:
+    return refresh.two_batch_refresh(spark, folder, cut).settlement_report()
+
+
+def incremental_ledger_refresh(spark: SparkSession, folder: str,
+                               cut: dt.datetime = refresh.DEFAULT_CUT) -> DataFrame:
+    return refresh.two_batch_refresh(spark, folder, cut).courier_ledger()
+
+
+def settlement_monthly_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.monthly_restatement(spark, folder)
+
+
+def restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.restart_after_stop(spark, folder)
+
+
+def cursor_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved staging cursors after a full scheduled run."""
+    return refresh.cursor_positions(refresh.full_refresh(spark, folder))
+
+
+def create_warehouse_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Create every layer and table in a fresh warehouse folder; the feed
+    folder is not read."""
+    return refresh.create_warehouse_layers(spark)

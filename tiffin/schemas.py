@@ -72,7 +72,9 @@ class TableSpec:
 
     Partition columns come last in ``columns``. Upserted tables are partitioned
     by a hash bucket of their key, time-based tables by month, so a load
-    rewrites only the partitions it touches.
+    rewrites only the partitions it touches. Staged rows carry ``_batch``, the
+    load run that last changed them, which the detail loads use as their
+    cursor.
     """
 
     layer: str
@@ -91,37 +93,43 @@ WAREHOUSE_TABLES: tuple[TableSpec, ...] = (
     # staging
     TableSpec("stg", "srv_wf_settings", "workflow_settings STRING, workflow_key STRING", ("workflow_key",)),
     TableSpec("stg", "bonussystem_ranks",
-              "id BIGINT, name STRING, bonus_percent DECIMAL(19,5), min_payment_threshold DECIMAL(19,5), _bucket INT",
+              "id BIGINT, name STRING, bonus_percent DECIMAL(19,5), min_payment_threshold DECIMAL(19,5), "
+              "_batch BIGINT, _bucket INT", ("_bucket",)),
+    TableSpec("stg", "bonussystem_users", "id BIGINT, order_user_id STRING, _batch BIGINT, _bucket INT",
               ("_bucket",)),
-    TableSpec("stg", "bonussystem_users", "id BIGINT, order_user_id STRING, _bucket INT", ("_bucket",)),
     TableSpec("stg", "bonussystem_events",
-              "id BIGINT, event_ts TIMESTAMP_NTZ, event_type STRING, event_value STRING, _order_id STRING, _bucket INT",
-              ("_bucket",)),
-    TableSpec("stg", "ordersystem_restaurants", f"{_DOC}, _bucket INT", ("_bucket",)),
-    TableSpec("stg", "ordersystem_users", f"{_DOC}, _bucket INT", ("_bucket",)),
+              "id BIGINT, event_ts TIMESTAMP_NTZ, event_type STRING, event_value STRING, _order_id STRING, "
+              "_batch BIGINT, _bucket INT", ("_bucket",)),
+    TableSpec("stg", "ordersystem_restaurants", f"{_DOC}, _batch BIGINT, _bucket INT", ("_bucket",)),
+    # Every distinct valid restaurant version, for the product versions.
+    TableSpec("stg", "ordersystem_restaurant_versions", f"{_DOC}, _batch BIGINT, _bucket INT", ("_bucket",)),
+    TableSpec("stg", "ordersystem_users", f"{_DOC}, _batch BIGINT, _bucket INT", ("_bucket",)),
     TableSpec("stg", "ordersystem_orders",
-              f"{_DOC}, _order_month STRING, _restaurant_id STRING, _user_id STRING, _bucket INT", ("_bucket",)),
-    TableSpec("stg", "api_couriers", "courier_id STRING, name STRING, fetched_at TIMESTAMP_NTZ, _bucket INT",
-              ("_bucket",)),
+              f"{_DOC}, _order_month STRING, _prev_months ARRAY<STRING>, _restaurant_id STRING, _user_id STRING, "
+              "_product_ids ARRAY<STRING>, _batch BIGINT, _bucket INT", ("_bucket",)),
+    TableSpec("stg", "api_couriers",
+              "courier_id STRING, name STRING, fetched_at TIMESTAMP_NTZ, _batch BIGINT, _bucket INT", ("_bucket",)),
     TableSpec("stg", "api_deliveries",
               "delivery_id STRING, order_id STRING, order_ts TIMESTAMP_NTZ, courier_id STRING, address STRING, "
-              "delivery_ts TIMESTAMP_NTZ, rate INT, sum INT, tip_sum INT, fetched_at TIMESTAMP_NTZ, _bucket INT",
-              ("_bucket",)),
+              "delivery_ts TIMESTAMP_NTZ, rate INT, sum INT, tip_sum INT, fetched_at TIMESTAMP_NTZ, "
+              "_order_bucket INT, _batch BIGINT, _bucket INT", ("_bucket",)),
     TableSpec("stg", "srv_quarantine",
               "reason STRING, record_key STRING, payload STRING, quarantined_at TIMESTAMP_NTZ, load STRING",
               ("load",)),
     # detail
     TableSpec("dds", "srv_wf_settings", "workflow_settings STRING, workflow_key STRING", ("workflow_key",)),
-    TableSpec("dds", "dm_users", "user_id STRING, user_name STRING, user_login STRING, _bucket INT", ("_bucket",)),
+    # Dimension rows carry ``_batch``, the run that first added their key.
+    TableSpec("dds", "dm_users", "user_id STRING, user_name STRING, user_login STRING, _batch BIGINT, _bucket INT",
+              ("_bucket",)),
     TableSpec("dds", "dm_restaurants",
               "restaurant_id STRING, restaurant_name STRING, active_from TIMESTAMP_NTZ, active_to TIMESTAMP_NTZ, "
-              "_bucket INT", ("_bucket",)),
+              "_batch BIGINT, _bucket INT", ("_bucket",)),
     TableSpec("dds", "dm_timestamps",
               "ts TIMESTAMP_NTZ, year SMALLINT, month SMALLINT, day SMALLINT, time STRING, date DATE, _month STRING",
               ("_month",)),
     TableSpec("dds", "dm_products",
               "product_id STRING, active_from TIMESTAMP_NTZ, product_name STRING, product_price DECIMAL(14,2), "
-              "restaurant_id STRING, active_to TIMESTAMP_NTZ, _bucket INT", ("_bucket",)),
+              "restaurant_id STRING, active_to TIMESTAMP_NTZ, _batch BIGINT, _bucket INT", ("_bucket",)),
     TableSpec("dds", "dm_orders",
               "order_key STRING, order_status STRING, restaurant_id STRING, user_id STRING, "
               "order_ts TIMESTAMP_NTZ, _month STRING", ("_month",)),
@@ -135,6 +143,7 @@ WAREHOUSE_TABLES: tuple[TableSpec, ...] = (
               ("_bucket",)),
     TableSpec("dds", "order_key_map", "order_key STRING, order_id BIGINT, _bucket INT", ("_bucket",)),
     # marts
+    TableSpec("cdm", "srv_wf_settings", "workflow_settings STRING, workflow_key STRING", ("workflow_key",)),
     TableSpec("cdm", "dm_settlement_report",
               "restaurant_id STRING, settlement_date DATE, restaurant_name STRING, orders_count INT, "
               "orders_total_sum DECIMAL(14,2), orders_bonus_payment_sum DECIMAL(14,2), "
@@ -150,6 +159,23 @@ WAREHOUSE_TABLES: tuple[TableSpec, ...] = (
 TABLES_BY_NAME: dict[str, TableSpec] = {spec.qualified: spec for spec in WAREHOUSE_TABLES}
 
 
+def split_columns(ddl: str) -> list[str]:
+    """Split a column list at its top-level commas (not those inside types)."""
+    parts, depth, current = [], 0, []
+    for ch in ddl:
+        if ch in "(<":
+            depth += 1
+        elif ch in ")>":
+            depth -= 1
+        if ch == "," and depth == 0:
+            parts.append("".join(current).strip())
+            current = []
+        else:
+            current.append(ch)
+    parts.append("".join(current).strip())
+    return parts
+
+
 def table_columns(spec: TableSpec) -> list[str]:
-    """Column names of a flat table DDL, in declared order."""
-    return [part.strip().split(" ", 1)[0] for part in spec.columns.split(",")]
+    """Column names of a table, in declared order."""
+    return [part.split(" ", 1)[0] for part in split_columns(spec.columns)]
