@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from tiffin.operators.keys import assign_surrogate_keys
 from tiffin.plans import analytics, audits, checks, marts, model, refresh, staging
 from tiffin.plans.pipeline import FullLoad
+from tiffin.plans.warehouse import Warehouse
+from tiffin.session import new_run_folder
 from tiffin.sources import batches
 from tiffin.sources.feeds import read_feed
+from tiffin.streaming import ingest, live
 
 
 def _load(spark: SparkSession, folder: str) -> FullLoad:
@@ -332,3 +335,60 @@ def create_warehouse_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Create every layer and table in a fresh warehouse folder; the feed
     folder is not read."""
     return refresh.create_warehouse_layers(spark)
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_ingest(spark: SparkSession, folder: str, feed: str, table: str, columns: list[str]) -> DataFrame:
+    """Stream a feed into staging, then start the stream again from its
+    checkpoint (as after a stop): the restart finds no new files and the
+    staged table stays as the first run left it."""
+    run = new_run_folder(spark, f"stream-{feed}")
+    warehouse = Warehouse(spark, f"{run}/warehouse")
+    for _ in range(2):
+        ingest.ingest_feed(warehouse, folder, feed, f"{run}/checkpoints/{feed}")
+    return warehouse.tables.read(table).select(*columns)
+
+
+def stream_order_docs_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_ingest(spark, folder, "order_docs", "stg.ordersystem_orders", staging.DOC_COLUMNS)
+
+
+def stream_bonus_events_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_ingest(spark, folder, "bonus_outbox", "stg.bonussystem_events", staging.EVENT_COLUMNS)
+
+
+def stream_delivery_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_ingest(spark, folder, "delivery_feed", "stg.api_deliveries", staging.DELIVERY_COLUMNS)
+
+
+def micro_batch_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Every feed read as a stream, each micro-batch carried through staging,
+    detail and both marts; returns the settlement mart."""
+    run = new_run_folder(spark, "micro-batch")
+    warehouse = Warehouse(spark, f"{run}/warehouse")
+    ingest.refresh_from_streams(warehouse, folder, f"{run}/checkpoints")
+    return warehouse.settlement_report()
+
+
+def _live_views(spark: SparkSession) -> tuple[live.LiveViews, str]:
+    run = new_run_folder(spark, "live")
+    return live.LiveViews(spark, f"{run}/views"), f"{run}/checkpoints"
+
+
+def restaurant_daily_sales_stream(spark: SparkSession, folder: str) -> DataFrame:
+    views, checkpoints = _live_views(spark)
+    live.run_order_sales(views, folder, f"{checkpoints}/order_docs")
+    return views.restaurant_daily_sales()
+
+
+def courier_hourly_deliveries_stream(spark: SparkSession, folder: str) -> DataFrame:
+    views, checkpoints = _live_views(spark)
+    live.run_courier_hours(views, folder, f"{checkpoints}/delivery_feed")
+    return views.courier_hourly_deliveries()
+
+
+def bonus_flow_stream(spark: SparkSession, folder: str) -> DataFrame:
+    views, checkpoints = _live_views(spark)
+    live.run_bonus_flow(views, folder, f"{checkpoints}/bonus_outbox")
+    return views.bonus_flow()

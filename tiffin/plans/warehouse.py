@@ -143,6 +143,10 @@ class Warehouse:
         self.tables.write(self._cursor_table(layer), row)
         self.cursors(layer)[workflow] = settings
 
+    def begin_batch(self) -> int:
+        """Number a new load run; staged rows it changes carry this number."""
+        return self._next_batch()
+
     def _next_batch(self) -> int:
         """Number the run; staged rows it changes carry this number."""
         self._cursor_cache.clear()

@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.schemas import TABLES_BY_NAME, WAREHOUSE_TABLES, TableSpec, split_columns, table_columns
+from tiffin.schemas import WAREHOUSE_TABLES, TableSpec, split_columns, table_columns
 from tiffin.session import apply_settings
 
 
@@ -35,10 +35,12 @@ class WarehouseTables:
     folder always maps to the same databases.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, name: str | None = None,
+                 specs: tuple[TableSpec, ...] = WAREHOUSE_TABLES):
         self.spark = spark
         self.root = root.rstrip("/")
         self.name = name or "tiffin_" + hashlib.sha1(self.root.encode()).hexdigest()[:10]
+        self.specs = {spec.qualified: spec for spec in specs}
         apply_settings(spark)
 
     def database(self, layer: str) -> str:
@@ -54,9 +56,9 @@ class WarehouseTables:
 
     def create_layers(self) -> DataFrame:
         """Create the databases and every table if missing; safe to repeat."""
-        for layer in ("stg", "dds", "cdm"):
+        for layer in sorted({spec.layer for spec in self.specs.values()}):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION '{self.root}/{layer}'")
-        for spec in WAREHOUSE_TABLES:
+        for spec in self.specs.values():
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.qualified(spec.qualified)} ({spec.columns}) USING parquet "
                 f"PARTITIONED BY ({', '.join(spec.partitions)}) LOCATION '{self.location(spec.qualified)}'")
@@ -64,7 +66,7 @@ class WarehouseTables:
 
     def describe(self) -> DataFrame:
         rows = [(spec.layer, spec.name, self.qualified(spec.qualified), ", ".join(spec.partitions),
-                 len(table_columns(spec))) for spec in WAREHOUSE_TABLES]
+                 len(table_columns(spec))) for spec in self.specs.values()]
         return self.spark.createDataFrame(
             rows, "layer string, table_name string, catalog_name string, partitioned_by string, columns int")
 
@@ -73,14 +75,14 @@ class WarehouseTables:
 
     def write(self, table: str, df: DataFrame) -> None:
         """Replace the partitions present in ``df`` with its rows."""
-        spec = TABLES_BY_NAME[table]
+        spec = self.specs[table]
         df.select(*table_columns(spec)).write.insertInto(self.qualified(table), overwrite=True)
 
     def clear(self, table: str, partitions: list[dict]) -> None:
         """Empty the given partitions (each a mapping of partition column to value)."""
         if not partitions:
             return
-        spec = TABLES_BY_NAME[table]
+        spec = self.specs[table]
         data_defs = [d for d in split_columns(spec.columns) if d.split(" ", 1)[0] not in spec.partitions]
         data_cols = [d.split(" ", 1)[0] for d in data_defs]
         empty = self.spark.createDataFrame([], ", ".join(data_defs))
@@ -99,7 +101,7 @@ class WarehouseTables:
         leaves empty are then cleared, so they are dropped rather than kept
         stale. ``df`` must not read ``table`` itself.
         """
-        spec = TABLES_BY_NAME[table]
+        spec = self.specs[table]
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             present = {tuple(r) for r in df.select(*spec.partitions).distinct().collect()}
