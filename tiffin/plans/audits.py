@@ -44,11 +44,11 @@ def deliveries_missing_from_ledger(staged_deliveries: DataFrame, couriers: DataF
     flags = (
         staged_deliveries.select("delivery_id", "order_id", "courier_id", "delivery_ts")
         .join(couriers.select("courier_id").distinct().withColumn("_courier", F.lit(True)), "courier_id", "left")
-        .join(deliveries.select(F.col("delivery_id").alias("_winner_id"), "order_id"), "order_id", "left")
-        .join(orders.select(F.col("order_key").alias("order_id")).withColumn("_order", F.lit(True)), "order_id",
-              "left")
-        .join(totals.select(F.col("order_key").alias("order_id")).withColumn("_sales", F.lit(True)), "order_id",
-              "left")
+        .join(deliveries.select(F.col("delivery_id").alias("_winner_id"), "order_id").distinct(), "order_id", "left")
+        .join(orders.select(F.col("order_key").alias("order_id")).distinct().withColumn("_order", F.lit(True)),
+              "order_id", "left")
+        .join(totals.select(F.col("order_key").alias("order_id")).distinct().withColumn("_sales", F.lit(True)),
+              "order_id", "left")
     )
     reason = (
         F.when(F.col("delivery_ts").isNull(), "no_delivery_ts")

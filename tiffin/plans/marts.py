@@ -34,7 +34,11 @@ LEDGER_COLUMNS = ["courier_id", "settlement_year", "settlement_month", "courier_
 
 
 def closed_order_sales(fact: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per CLOSED order: restaurant, time, and exact sums of its fact rows."""
+    """Per CLOSED order: restaurant, time, and exact sums of its fact rows.
+
+    Counts of orders downstream are distinct order keys: a key that occurs
+    twice in a dimension multiplies the sums, as a join does, but is one order.
+    """
     per_order = fact.groupBy("order_key").agg(
         F.sum("total_sum").alias("_t"), F.sum("bonus_payment").alias("_p"), F.sum("bonus_grant").alias("_g"),
         F.sum("count").alias("_units"))
@@ -46,7 +50,8 @@ def _settlement_groups(fact: DataFrame, orders: DataFrame, restaurants: DataFram
     sales = join_dimension(closed_order_sales(fact, orders),
                            restaurants.select("restaurant_id", "restaurant_name"), "restaurant_id")
     return sales.groupBy("restaurant_id", "restaurant_name", F.to_date("order_ts").alias("settlement_date")).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("_t").alias("_t"), F.sum("_p").alias("_p"), F.sum("_g").alias("_g"))
+        F.count_distinct("order_key").alias("_n"), F.sum("_t").alias("_t"), F.sum("_p").alias("_p"),
+        F.sum("_g").alias("_g"))
 
 
 def _long_name():

@@ -130,15 +130,17 @@ def parse_restaurants(staged_restaurants: DataFrame) -> DataFrame:
     return staged_restaurants.select("object_id", "object_value", "update_ts", doc.alias("d"))
 
 
-def dds_restaurants(staged_restaurants: DataFrame) -> DataFrame:
+def dds_restaurants(staged_restaurants: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Restaurants with a name: active from the document's own update time,
-    open-ended."""
-    parsed = parse_restaurants(staged_restaurants)
+    open-ended. ``keep`` carries extra staged columns along."""
+    doc = parse_json("object_value", RESTAURANT_DOC)
+    parsed = staged_restaurants.select(doc.alias("d"), *keep)
     return parsed.where(F.col("d.name").isNotNull()).select(
         F.col("d._id").alias("restaurant_id"),
         F.col("d.name").alias("restaurant_name"),
         parse_doc_time(F.col("d.update_ts")).alias("active_from"),
         F.lit(OPEN_END).cast("timestamp_ntz").alias("active_to"),
+        *keep,
     )
 
 

@@ -114,7 +114,10 @@ m_couriers AS (
 delivery_current AS (
   SELECT * FROM delivery_feed
   QUALIFY row_number() OVER (PARTITION BY delivery_id
-                             ORDER BY fetched_at DESC, delivery_ts DESC NULLS LAST, rate DESC) = 1),
+                             ORDER BY fetched_at DESC, delivery_ts DESC NULLS LAST, rate DESC NULLS LAST,
+                                      order_id DESC NULLS LAST, order_ts DESC NULLS LAST,
+                                      courier_id DESC NULLS LAST, address DESC NULLS LAST, "sum" DESC NULLS LAST,
+                                      tip_sum DESC NULLS LAST) = 1),
 m_deliveries AS (
   SELECT order_id, order_ts, delivery_id, courier_id, delivery_ts, rate, "sum", tip_sum FROM delivery_current
   WHERE delivery_ts IS NOT NULL AND courier_id IN (SELECT courier_id FROM m_couriers)
@@ -319,6 +322,152 @@ FROM (SELECT id, event_type, event_ts,
       FROM bonus_outbox)
 WHERE event_ts <= high_water"""
 
+
+CURRENT_MENUS_SQL = _with_model("""
+SELECT restaurant_id, product_id, product_name, price, category FROM (
+  SELECT r.object_id AS restaurant_id, json_extract_string(e.value, '$._id') AS product_id,
+         json_extract_string(e.value, '$.name') AS product_name,
+         CAST(TRY_CAST(json_extract_string(e.value, '$.price') AS DECIMAL(38,18)) AS DECIMAL(14,2)) AS price,
+         json_extract_string(e.value, '$.category') AS category,
+         row_number() OVER (PARTITION BY r.object_id, json_extract_string(e.value, '$._id')
+                            ORDER BY e.key::INT DESC) AS pick
+  FROM restaurant_docs_current r, json_each(json_extract(r.object_value, '$.menu')) e)
+WHERE pick = 1""")
+
+PAGED_COURIER_READ_SQL = _with_model("""
+SELECT courier_id, ((row_number() OVER (ORDER BY courier_id) - 1) // 50)::INT AS page_no, name
+FROM courier_current""")
+
+DUPLICATE_FACT_LINES_SQL = _with_model("""
+, f AS (SELECT order_key, product_id, count(*) AS fact_rows FROM m_fact GROUP BY 1, 2 HAVING count(*) > 1)
+SELECT f.order_key, f.product_id, f.fact_rows::BIGINT AS fact_rows,
+       (SELECT count(*) FROM all_lines l WHERE l.order_key = f.order_key AND l.product_id = f.product_id)::BIGINT
+         AS order_lines,
+       (SELECT count(*) FROM m_bonus_lines b WHERE b.order_id = f.order_key AND b.product_id = f.product_id)::BIGINT
+         AS bonus_lines
+FROM f""")
+
+DELIVERIES_MISSING_FROM_LEDGER_SQL = _with_model("""
+SELECT d.delivery_id, d.order_id, d.courier_id,
+       CASE WHEN d.delivery_ts IS NULL THEN 'no_delivery_ts'
+            WHEN NOT EXISTS (SELECT 1 FROM m_couriers c WHERE c.courier_id = d.courier_id) THEN 'unknown_courier'
+            WHEN NOT EXISTS (SELECT 1 FROM m_deliveries w WHERE w.delivery_id = d.delivery_id) THEN 'superseded'
+            WHEN NOT EXISTS (SELECT 1 FROM m_orders o WHERE o.order_key = d.order_id) THEN 'unknown_order'
+            WHEN NOT EXISTS (SELECT 1 FROM m_totals t WHERE t.order_key = d.order_id) THEN 'no_sales' END AS reason
+FROM delivery_current d
+WHERE NOT EXISTS (SELECT 1 FROM ledger_lines l JOIN m_deliveries w ON w.order_id = l.order_id
+                  WHERE w.delivery_id = d.delivery_id)""")
+
+LATE_DELIVERIES_REPORT_SQL = """
+WITH rows AS (SELECT DISTINCT delivery_id, fetched_at, delivery_ts FROM delivery_feed WHERE delivery_ts IS NOT NULL),
+per_pull AS (SELECT fetched_at, max(delivery_ts) AS m FROM rows GROUP BY fetched_at),
+marks AS (SELECT fetched_at, max(m) OVER (ORDER BY fetched_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                 AS high_water FROM per_pull)
+SELECT r.delivery_id, r.fetched_at, r.delivery_ts, k.high_water,
+       floor(epoch_us(k.high_water - r.delivery_ts) / 1e6)::BIGINT AS lag_seconds
+FROM rows r JOIN marks k USING (fetched_at)
+WHERE r.delivery_ts <= k.high_water"""
+
+RESTAURANT_DAILY_SALES_STREAM_SQL = _with_model("""
+SELECT restaurant_id, order_ts::DATE AS order_date,
+       count(*) FILTER (WHERE status = 'CLOSED')::BIGINT AS closed_orders,
+       count(*) FILTER (WHERE status = 'CANCELLED')::BIGINT AS cancelled_orders,
+       CAST(coalesce(sum(TRY_CAST(json_extract_string(o.object_value, '$.cost') AS DECIMAL(38,18)))
+                     FILTER (WHERE status = 'CLOSED'), 0) AS DECIMAL(20,2)) AS closed_cost
+FROM cur_orders c JOIN order_docs_current o USING (object_id)
+WHERE order_ts IS NOT NULL
+GROUP BY 1, 2
+HAVING count(*) FILTER (WHERE status IN ('CLOSED', 'CANCELLED')) > 0""")
+
+COURIER_HOURLY_DELIVERIES_STREAM_SQL = _with_model("""
+SELECT courier_id, date_trunc('hour', delivery_ts) AS window_start, count(*)::BIGINT AS deliveries,
+       sum(tip_sum)::BIGINT AS tips, sum(rate)::BIGINT AS rate_sum
+FROM delivery_current WHERE delivery_ts IS NOT NULL GROUP BY 1, 2""")
+
+BONUS_FLOW_STREAM_SQL = _with_model("""
+, per_event AS (
+  SELECT b.id, b.event_ts::DATE AS event_date,
+         sum(coalesce(l.bonus_payment, 0)) AS p, sum(coalesce(l.bonus_grant, 0)) AS g
+  FROM bonus_outbox b LEFT JOIN m_bonus_lines l ON l.event_id = b.id
+  WHERE json_valid(b.event_value) AND json_type(b.event_value) = 'OBJECT'
+    AND json_type(json_extract(b.event_value, '$.product_payments')) = 'ARRAY'
+  GROUP BY 1, 2)
+SELECT event_date, count(*)::BIGINT AS events, CAST(coalesce(sum(p), 0) AS DECIMAL(30,5)) AS bonus_payment,
+       CAST(coalesce(sum(g), 0) AS DECIMAL(30,5)) AS bonus_grant
+FROM per_event GROUP BY 1""")
+
+CURSOR_POSITIONS_SQL = _with_model("""
+SELECT 'stage_bonus_ranks' AS workflow, coalesce(max(id), -1)::VARCHAR AS last_loaded FROM bonus_ranks
+UNION ALL SELECT 'stage_bonus_users', coalesce(max(id), -1)::VARCHAR FROM bonus_users
+UNION ALL SELECT 'stage_bonus_events', coalesce(max(id), -1)::VARCHAR FROM bonus_outbox
+UNION ALL SELECT 'stage_restaurant_docs', strftime(coalesce(max(update_ts), TIMESTAMP '2022-01-01'),
+                                                   '%Y-%m-%d %H:%M:%S.%f') FROM restaurant_docs_valid
+UNION ALL SELECT 'stage_user_docs', strftime(coalesce(max(update_ts), TIMESTAMP '2022-01-01'),
+                                             '%Y-%m-%d %H:%M:%S.%f') FROM user_docs_current
+UNION ALL SELECT 'stage_order_docs', strftime(coalesce(max(update_ts), TIMESTAMP '2022-01-01'),
+                                              '%Y-%m-%d %H:%M:%S.%f') FROM order_docs_valid
+UNION ALL SELECT 'stage_couriers', strftime(coalesce(max(fetched_at), TIMESTAMP '2022-01-01'),
+                                            '%Y-%m-%d %H:%M:%S.%f') FROM courier_feed
+UNION ALL SELECT 'stage_deliveries', strftime(coalesce(max(fetched_at), TIMESTAMP '2022-01-01'),
+                                              '%Y-%m-%d %H:%M:%S.%f') FROM delivery_feed""")
+
+RESTART_AFTER_STOP_SQL = _with_model("""
+SELECT 'stage_bonus_ranks' AS table_name, (SELECT count(DISTINCT id) FROM bonus_ranks)::BIGINT AS rows
+UNION ALL SELECT 'stage_bonus_users', (SELECT count(DISTINCT id) FROM bonus_users)::BIGINT
+UNION ALL SELECT 'stage_bonus_events', (SELECT count(DISTINCT id) FROM bonus_outbox)::BIGINT
+UNION ALL SELECT 'stage_restaurant_docs', (SELECT count(*) FROM restaurant_docs_current)::BIGINT
+UNION ALL SELECT 'stage_user_docs', (SELECT count(*) FROM user_docs_current)::BIGINT
+UNION ALL SELECT 'stage_order_docs', (SELECT count(*) FROM order_docs_current)::BIGINT
+UNION ALL SELECT 'stage_couriers', (SELECT count(*) FROM courier_current)::BIGINT
+UNION ALL SELECT 'stage_deliveries', (SELECT count(*) FROM delivery_current)::BIGINT
+UNION ALL SELECT 'dds_users', (SELECT count(*) FROM m_users)::BIGINT
+UNION ALL SELECT 'dds_timestamps', (SELECT count(*) FROM m_timestamps)::BIGINT
+UNION ALL SELECT 'dds_restaurants', (SELECT count(*) FROM m_restaurants)::BIGINT
+UNION ALL SELECT 'dds_products', (SELECT count(*) FROM m_products)::BIGINT
+UNION ALL SELECT 'dds_orders', (SELECT count(*) FROM m_orders)::BIGINT
+UNION ALL SELECT 'dds_product_sales', (SELECT count(*) FROM m_fact)::BIGINT
+UNION ALL SELECT 'dds_couriers', (SELECT count(*) FROM m_couriers)::BIGINT
+UNION ALL SELECT 'dds_deliveries', (SELECT count(*) FROM m_deliveries)::BIGINT
+UNION ALL SELECT 'settlement_report', (SELECT count(*) FROM (
+    SELECT o.restaurant_id, r.restaurant_name, o.order_ts::DATE FROM m_fact f
+    JOIN m_orders o ON o.order_key = f.order_key AND o.order_status = 'CLOSED'
+    JOIN m_restaurants r ON r.restaurant_id = o.restaurant_id
+    WHERE length(r.restaurant_name) <= 50 GROUP BY 1, 2, 3))::BIGINT
+UNION ALL SELECT 'courier_ledger', (SELECT count(*) FROM (
+    SELECT DISTINCT courier_id, settlement_year, settlement_month FROM ledger_lines))::BIGINT""")
+
+CHECK_WIDTH_SQL = _with_model("""
+SELECT 'restaurant_name' AS rule, coalesce(json_extract_string(object_value, '$._id'), object_id) AS record_key,
+       length(json_extract_string(object_value, '$.name'))::INT AS length
+FROM restaurant_docs_current WHERE length(json_extract_string(object_value, '$.name')) > 50
+UNION ALL SELECT 'courier_id', courier_id, length(courier_id)::INT FROM courier_current WHERE length(courier_id) > 50
+UNION ALL SELECT 'courier_name', courier_id, length(name)::INT FROM courier_current WHERE length(name) > 100""")
+
+CHECK_UNIQUE_SQL = """
+SELECT 'delivery_order' AS rule, order_id AS key_value, count(DISTINCT delivery_id)::BIGINT AS copies
+FROM delivery_feed GROUP BY order_id HAVING count(DISTINCT delivery_id) > 1
+UNION ALL
+SELECT 'courier_pull', _id || '@' || strftime(fetched_at, '%Y-%m-%d %H:%M:%S.%f'),
+       (count(DISTINCT name) + max(CASE WHEN name IS NULL THEN 1 ELSE 0 END))::BIGINT
+FROM courier_feed GROUP BY _id, fetched_at
+HAVING count(DISTINCT name) + max(CASE WHEN name IS NULL THEN 1 ELSE 0 END) > 1
+UNION ALL
+SELECT 'document_version', object_id || '@' || strftime(update_ts, '%Y-%m-%d %H:%M:%S.%f'),
+       count(DISTINCT object_value)::BIGINT
+FROM order_docs GROUP BY object_id, update_ts HAVING count(DISTINCT object_value) > 1"""
+
+CHECK_FOREIGN_KEY_SQL = _with_model("""
+SELECT DISTINCT 'order_restaurant' AS link, order_key AS child_key, restaurant_id AS missing_key FROM cur_orders
+WHERE restaurant_id IS NULL OR restaurant_id NOT IN (SELECT object_id FROM restaurant_docs_current)
+UNION SELECT DISTINCT 'order_user', order_key, user_id FROM cur_orders
+WHERE user_id IS NULL OR user_id NOT IN (SELECT object_id FROM user_docs_current)
+UNION SELECT DISTINCT 'delivery_courier', delivery_id, courier_id FROM delivery_current
+WHERE courier_id IS NULL OR courier_id NOT IN (SELECT courier_id FROM courier_current)
+UNION SELECT DISTINCT 'delivery_order', delivery_id, order_id FROM delivery_current
+WHERE order_id IS NULL OR order_id NOT IN (SELECT object_id FROM order_docs_current)
+UNION SELECT DISTINCT 'bonus_order', event_id::VARCHAR, order_id FROM m_bonus_lines
+WHERE order_id IS NULL OR order_id NOT IN (SELECT object_id FROM order_docs_current)""")
+
 REFERENCE_SQL: dict[str, str] = {
     "stage_bonus_ranks": STAGE_BONUS_RANKS_SQL,
     "stage_bonus_users": STAGE_BONUS_USERS_SQL,
@@ -355,4 +504,24 @@ REFERENCE_SQL: dict[str, str] = {
     "keyset_event_batch": KEYSET_EVENT_BATCH_SQL,
     "document_batch": DOCUMENT_BATCH_SQL,
     "late_events_report": LATE_EVENTS_REPORT_SQL,
+    "current_menus": CURRENT_MENUS_SQL,
+    "paged_courier_read": PAGED_COURIER_READ_SQL,
+    "duplicate_fact_lines": DUPLICATE_FACT_LINES_SQL,
+    "deliveries_missing_from_ledger": DELIVERIES_MISSING_FROM_LEDGER_SQL,
+    "late_deliveries_report": LATE_DELIVERIES_REPORT_SQL,
+    "check_width": CHECK_WIDTH_SQL,
+    "check_unique": CHECK_UNIQUE_SQL,
+    "check_foreign_key": CHECK_FOREIGN_KEY_SQL,
+    "cursor_positions": CURSOR_POSITIONS_SQL,
+    "restart_after_stop": RESTART_AFTER_STOP_SQL,
+    "settlement_refresh_from_raw": SETTLEMENT_REPORT_SQL,
+    "ledger_refresh_from_raw": COURIER_LEDGER_SQL,
+    "incremental_ledger_refresh": COURIER_LEDGER_SQL,
+    "micro_batch_refresh": SETTLEMENT_REPORT_SQL,
+    "stream_order_docs_ingest": STAGE_ORDER_DOCS_SQL,
+    "stream_bonus_events_ingest": STAGE_BONUS_EVENTS_SQL,
+    "stream_delivery_ingest": STAGE_DELIVERIES_SQL,
+    "restaurant_daily_sales_stream": RESTAURANT_DAILY_SALES_STREAM_SQL,
+    "courier_hourly_deliveries_stream": COURIER_HOURLY_DELIVERIES_STREAM_SQL,
+    "bonus_flow_stream": BONUS_FLOW_STREAM_SQL,
 }

@@ -364,8 +364,8 @@ class Warehouse:
             doc = parse_json("object_value", USER_DOC)
             users = staged.select(doc["_id"].alias("user_id"), doc["name"].alias("user_name"),
                                   doc["login"].alias("user_login"), "_batch", "_bucket")
-            before = self.tables.read("dds.dm_users").where(F.col("_bucket").isin(touched)).select(
-                "user_id", F.col("_batch").alias("_first"))
+            before = self.tables.read("dds.dm_users").where(F.col("_bucket").isin(touched)).groupBy(
+                "user_id").agg(F.min("_batch").alias("_first"))
             users = users.join(before, "user_id", "left").withColumn("_batch", F.coalesce("_first", "_batch"))
             self.tables.write("dds.dm_users", users)
         self._commit_load(load, [source], latest)
@@ -375,10 +375,7 @@ class Warehouse:
         load, source = "dds_restaurants", "stage_restaurant_docs"
         changed = self._changed(load, source)
         self.quarantine(model.restaurants_quarantine(changed), ["dds_restaurants"])
-        candidates = changed.select("_batch", "object_id", "object_value", "update_ts")
-        rows = model.dds_restaurants(candidates).join(
-            candidates.select(parse_json("object_value", "_id STRING")["_id"].alias("restaurant_id"), "_batch"),
-            "restaurant_id")
+        rows = model.dds_restaurants(changed, keep=("_batch",))
         existing = self.tables.read("dds.dm_restaurants")
         fresh = self._bucketed(rows.join(existing.select("restaurant_id"), "restaurant_id", "left_anti"),
                                "restaurant_id").checkpoint()
@@ -398,9 +395,10 @@ class Warehouse:
         restaurants = self.tables.read("dds.dm_restaurants")
         docs = versions.select(*staging.DOC_COLUMNS)
         self.quarantine(model.products_quarantine(docs, restaurants), ["dds_products"])
-        version_batch = versions.select(F.col("update_ts").alias("active_from"),
-                                        parse_json("object_value", "_id STRING")["_id"].alias("restaurant_id"),
-                                        F.col("_batch").alias("_version_batch")).distinct()
+        version_batch = versions.groupBy(
+            F.col("update_ts").alias("active_from"),
+            parse_json("object_value", "_id STRING")["_id"].alias("restaurant_id")).agg(
+            F.min("_batch").alias("_version_batch"))
         rows = model.dds_products(docs, restaurants).join(version_batch, ["active_from", "restaurant_id"], "left")
         rows = self._bucketed(rows.withColumnRenamed("_version_batch", "_batch"), "product_id").checkpoint()
         touched = self._touched_buckets(rows)
