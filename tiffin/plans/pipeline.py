@@ -15,14 +15,23 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.timefields import micros_text
 from tiffin.plans import marts, model, staging
+from tiffin.session import shared_folder
 from tiffin.sources.feeds import Feeds
 
 
 class FullLoad:
-    """A full load of the feeds through staging, detail and marts."""
+    """A full load of the feeds through staging, detail and marts.
+
+    The parsed current orders and the restaurant dimension feed several
+    branches of the same plan (time dimension, order lookups, order lines,
+    the marts), so each is checkpointed once to the shared folder instead of
+    re-reading and re-parsing the documents in every branch.
+    """
 
     def __init__(self, feeds: Feeds):
         self.feeds = feeds
+        if feeds.order_docs is not None:
+            shared_folder(feeds.order_docs.sparkSession)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "FullLoad":
@@ -64,7 +73,7 @@ class FullLoad:
     # ------------------------------------------------------------ detail
     @cached_property
     def parsed_orders(self) -> DataFrame:
-        return model.parse_orders(self.staged_orders)
+        return model.parse_orders(self.staged_orders).checkpoint(eager=True)
 
     @cached_property
     def users(self) -> DataFrame:
@@ -72,7 +81,7 @@ class FullLoad:
 
     @cached_property
     def restaurants(self) -> DataFrame:
-        return model.dds_restaurants(self.staged_restaurants)
+        return model.dds_restaurants(self.staged_restaurants).checkpoint(eager=True)
 
     @cached_property
     def timestamps(self) -> DataFrame:
