@@ -468,6 +468,130 @@ WHERE order_id IS NULL OR order_id NOT IN (SELECT object_id FROM order_docs_curr
 UNION SELECT DISTINCT 'bonus_order', event_id::VARCHAR, order_id FROM m_bonus_lines
 WHERE order_id IS NULL OR order_id NOT IN (SELECT object_id FROM order_docs_current)""")
 
+ORDER_PRICE_AUDIT_SQL = _with_model("""
+, lines AS (SELECT * FROM all_lines WHERE order_key IN (SELECT order_key FROM m_orders) AND product_id IS NOT NULL),
+first_version AS (SELECT product_id, min(active_from) AS first_from FROM m_products GROUP BY product_id)
+SELECT DISTINCT l.order_key, l.line_no, l.product_id, l.price AS order_price, p.product_price AS menu_price,
+       p.active_from AS menu_from
+FROM lines l
+JOIN m_products p ON p.product_id = l.product_id
+JOIN first_version f ON f.product_id = l.product_id
+WHERE ((p.active_from <= l.order_ts AND l.order_ts < p.active_to)
+       OR (l.order_ts < f.first_from AND p.active_from = f.first_from))
+  AND l.price <> p.product_price""")
+
+WINDOWED_DELIVERY_READ_SQL = """
+WITH bound AS (SELECT max(fetched_at) AS as_of FROM delivery_feed),
+pulled AS (
+  SELECT d.* FROM delivery_feed d, bound WHERE d.fetched_at <= bound.as_of
+  QUALIFY row_number() OVER (PARTITION BY delivery_id
+                             ORDER BY fetched_at DESC, delivery_ts DESC NULLS LAST, rate DESC NULLS LAST,
+                                      order_id DESC NULLS LAST, order_ts DESC NULLS LAST,
+                                      courier_id DESC NULLS LAST, address DESC NULLS LAST, "sum" DESC NULLS LAST,
+                                      tip_sum DESC NULLS LAST) = 1)
+SELECT delivery_id, order_id, order_ts, courier_id, address, delivery_ts, rate, "sum", tip_sum
+FROM pulled, bound
+WHERE order_ts >= bound.as_of - INTERVAL 7 DAY AND order_ts < bound.as_of"""
+
+QUARANTINE_REPORT_SQL = _with_model("""
+, malformed AS (
+  SELECT 'stage_restaurant_docs' AS load FROM (SELECT DISTINCT * FROM restaurant_docs
+    WHERE NOT CASE WHEN json_valid(object_value) THEN json_type(object_value) = 'OBJECT' ELSE false END)
+  UNION ALL SELECT 'stage_user_docs' FROM (SELECT DISTINCT * FROM user_docs
+    WHERE NOT CASE WHEN json_valid(object_value) THEN json_type(object_value) = 'OBJECT' ELSE false END)
+  UNION ALL SELECT 'stage_order_docs' FROM (SELECT DISTINCT * FROM order_docs
+    WHERE NOT CASE WHEN json_valid(object_value) THEN json_type(object_value) = 'OBJECT' ELSE false END)),
+settlement_groups AS (
+  SELECT o.restaurant_id, r.restaurant_name, o.order_ts::DATE FROM m_fact f
+  JOIN m_orders o ON o.order_key = f.order_key AND o.order_status = 'CLOSED'
+  JOIN m_restaurants r ON r.restaurant_id = o.restaurant_id
+  GROUP BY 1, 2, 3),
+flagged AS (
+  SELECT load, 'malformed_json' AS reason FROM malformed
+  UNION ALL SELECT 'dds_restaurants', 'null_name' FROM restaurant_docs_current
+    WHERE json_extract_string(object_value, '$.name') IS NULL
+  UNION ALL SELECT 'dds_products', 'bad_menu_item' FROM menu_elements
+    WHERE product_id IS NULL OR product_price IS NULL OR product_price < 0
+  UNION ALL SELECT 'dds_product_sales', 'non_whole_quantity' FROM all_lines
+    WHERE order_key IN (SELECT order_key FROM m_orders) AND (quantity IS NULL OR quantity <> floor(quantity))
+  UNION ALL SELECT 'dds_couriers', 'null_or_long_name' FROM courier_current
+    WHERE name IS NULL OR length(name) > 100
+  UNION ALL SELECT 'dds_deliveries', 'unknown_courier' FROM delivery_current
+    WHERE delivery_ts IS NOT NULL AND NOT EXISTS (SELECT 1 FROM m_couriers c WHERE c.courier_id = delivery_current.courier_id)
+  UNION ALL SELECT 'settlement_report', 'long_restaurant_name' FROM settlement_groups
+    WHERE length(restaurant_name) > 50)
+SELECT load, reason, count(*)::BIGINT AS rows FROM flagged GROUP BY 1, 2""")
+
+CHECK_NOT_NULL_SQL = _with_model("""
+, versions AS (SELECT DISTINCT object_id, object_value, update_ts FROM restaurant_docs_valid),
+items AS (
+  SELECT coalesce(json_extract_string(v.object_value, '$._id'), v.object_id) || '/' || (e.key::INT + 1)::VARCHAR
+           || '@' || strftime(v.update_ts, '%Y-%m-%d %H:%M:%S.%f') AS record_key,
+         json_extract_string(e.value, '$._id') AS item_id, json_extract_string(e.value, '$.price') AS price
+  FROM versions v, json_each(json_extract(v.object_value, '$.menu')) e)
+SELECT 'restaurant_name' AS rule, coalesce(json_extract_string(object_value, '$._id'), object_id) AS record_key
+FROM restaurant_docs_current WHERE json_extract_string(object_value, '$.name') IS NULL
+UNION SELECT 'courier_name', courier_id FROM courier_current WHERE name IS NULL
+UNION SELECT 'menu_item_id', record_key FROM items WHERE item_id IS NULL
+UNION SELECT 'menu_item_price', record_key FROM items WHERE price IS NULL
+UNION SELECT 'closed_order_date', order_key FROM cur_orders WHERE status = 'CLOSED' AND date_text IS NULL""")
+
+CHECK_RANGE_SQL = _with_model("""
+, fact_values AS (
+  SELECT order_key || '/' || product_id AS record_key, unnest([CAST(count AS DECIMAL(20,2)),
+         CAST(price AS DECIMAL(20,2)), CAST(total_sum AS DECIMAL(20,2)), CAST(bonus_payment AS DECIMAL(20,2)),
+         CAST(bonus_grant AS DECIMAL(20,2))]) AS v FROM m_fact)
+SELECT 'rank_percent' AS rule, id::VARCHAR AS record_key, bonus_percent::VARCHAR AS value FROM bonus_ranks
+WHERE bonus_percent < 0
+UNION SELECT 'rank_threshold', id::VARCHAR, min_payment_threshold::VARCHAR FROM bonus_ranks
+WHERE min_payment_threshold < 0
+UNION SELECT 'product_price', product_id || '@' || strftime(active_from, '%Y-%m-%d %H:%M:%S.%f'),
+             product_price::VARCHAR FROM m_products WHERE product_price < 0
+UNION SELECT 'fact_measure', record_key, v::VARCHAR FROM fact_values WHERE v < 0
+UNION SELECT 'ts_year', strftime(ts, '%Y-%m-%d %H:%M:%S'), year(ts)::VARCHAR FROM m_timestamps
+WHERE year(ts) NOT BETWEEN 2022 AND 2499""")
+
+CHECK_ROW_TYPES_SQL = r"""
+WITH docs AS (
+  SELECT 'restaurant_docs' AS table_name, * FROM (SELECT DISTINCT * FROM restaurant_docs)
+  UNION ALL SELECT 'user_docs', * FROM (SELECT DISTINCT * FROM user_docs)
+  UNION ALL SELECT 'order_docs', * FROM (SELECT DISTINCT * FROM order_docs)),
+checked AS (
+  SELECT table_name, object_id || '@' || strftime(update_ts, '%Y-%m-%d %H:%M:%S.%f') AS row_key, object_value,
+         CASE WHEN json_valid(object_value) THEN json_type(object_value) = 'OBJECT' ELSE false END AS ok
+  FROM docs),
+bad_numbers AS (
+  SELECT c.table_name, c.row_key
+  FROM (SELECT * FROM checked WHERE ok) c, json_each(json_extract(c.object_value, '$.menu')) e
+  WHERE c.table_name = 'restaurant_docs'
+    AND json_extract_string(e.value, '$.price') IS NOT NULL
+    AND TRY_CAST(json_extract_string(e.value, '$.price') AS DECIMAL(38,18)) IS NULL
+  UNION SELECT c.table_name, c.row_key
+  FROM (SELECT * FROM checked WHERE ok) c, json_each(json_extract(c.object_value, '$.order_items')) e
+  WHERE c.table_name = 'order_docs'
+    AND ((json_extract_string(e.value, '$.price') IS NOT NULL
+          AND TRY_CAST(json_extract_string(e.value, '$.price') AS DECIMAL(38,18)) IS NULL)
+      OR (json_extract_string(e.value, '$.quantity') IS NOT NULL
+          AND TRY_CAST(json_extract_string(e.value, '$.quantity') AS DECIMAL(38,18)) IS NULL))),
+events AS (
+  SELECT id::VARCHAR AS row_key, event_value,
+         CASE WHEN json_valid(event_value) THEN json_type(event_value) = 'OBJECT' ELSE false END AS ok
+  FROM bonus_outbox),
+event_numbers AS (
+  SELECT DISTINCT v.row_key
+  FROM (SELECT * FROM events WHERE ok) v, json_each(json_extract(v.event_value, '$.product_payments')) e
+  WHERE ((json_extract_string(e.value, '$.bonus_payment') IS NOT NULL
+          AND TRY_CAST(json_extract_string(e.value, '$.bonus_payment') AS DECIMAL(38,18)) IS NULL)
+      OR (json_extract_string(e.value, '$.bonus_grant') IS NOT NULL
+          AND TRY_CAST(json_extract_string(e.value, '$.bonus_grant') AS DECIMAL(38,18)) IS NULL)))
+SELECT table_name, row_key, 'malformed' AS error FROM checked WHERE NOT ok
+UNION SELECT table_name, row_key, 'bad_number' FROM bad_numbers
+UNION SELECT 'bonus_outbox', row_key, 'malformed' FROM events WHERE NOT ok
+UNION SELECT 'bonus_outbox', row_key, 'bad_number' FROM event_numbers
+UNION SELECT 'bonus_outbox', row_key, 'bad_user_id' FROM events
+WHERE CASE WHEN ok THEN json_type(json_extract(event_value, '$.user_id')) NOT IN ('NULL', 'BIGINT', 'UBIGINT')
+           ELSE false END"""
+
 REFERENCE_SQL: dict[str, str] = {
     "stage_bonus_ranks": STAGE_BONUS_RANKS_SQL,
     "stage_bonus_users": STAGE_BONUS_USERS_SQL,
@@ -524,4 +648,10 @@ REFERENCE_SQL: dict[str, str] = {
     "restaurant_daily_sales_stream": RESTAURANT_DAILY_SALES_STREAM_SQL,
     "courier_hourly_deliveries_stream": COURIER_HOURLY_DELIVERIES_STREAM_SQL,
     "bonus_flow_stream": BONUS_FLOW_STREAM_SQL,
+    "order_price_audit": ORDER_PRICE_AUDIT_SQL,
+    "windowed_delivery_read": WINDOWED_DELIVERY_READ_SQL,
+    "quarantine_report": QUARANTINE_REPORT_SQL,
+    "check_not_null": CHECK_NOT_NULL_SQL,
+    "check_range": CHECK_RANGE_SQL,
+    "check_row_types": CHECK_ROW_TYPES_SQL,
 }
