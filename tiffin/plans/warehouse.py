@@ -254,52 +254,71 @@ class Warehouse:
                          "tip_sum"])
             self._save_stage_cursor("stage_deliveries", self._high_water(feeds.delivery_feed, "fetched_at"))
 
-    def _quarantine_malformed(self, docs: DataFrame, load: str) -> None:
-        bad = staging.malformed_documents(docs)
+    def _flagged(self, docs: DataFrame) -> DataFrame:
+        """The batch with its JSON validity worked out once and kept, since
+        quarantine, merge and cursor all read it."""
+        return docs.select(*staging.DOC_COLUMNS, is_json_object("object_value").alias("_valid")).persist(
+            StorageLevel.MEMORY_AND_DISK)
+
+    def _quarantine_malformed(self, flagged: DataFrame, load: str) -> None:
+        bad = flagged.where(~F.col("_valid")).select(*staging.DOC_COLUMNS).distinct()
         key = F.concat_ws("@", "object_id", micros_text(F.col("update_ts")))
         self.quarantine(model.quarantine_rows(bad, load, "malformed_json", key, F.col("object_value")), [load])
 
+    @staticmethod
+    def _latest_valid(flagged: DataFrame) -> DataFrame:
+        valid = flagged.where(F.col("_valid")).select(*staging.DOC_COLUMNS)
+        return latest_by_key(valid, ["object_id"], ["update_ts", "object_value"]).select(*staging.DOC_COLUMNS)
+
     def _stage_documents(self, docs: DataFrame, load: str, table: str, stamp: Column,
                          versions_table: str | None = None) -> None:
-        self._quarantine_malformed(docs, load)
-        latest = self._bucketed(staging.stage_documents(docs).select("*", stamp), "object_id")
-        self._merge(table, latest, ["object_id"], ["update_ts", "object_value"])
-        if versions_table is not None:
-            versions = staging.valid_documents(docs).select(*staging.DOC_COLUMNS).distinct()
-            self._merge(versions_table, self._bucketed(versions.select("*", stamp), "object_id"),
-                        ["object_id", "update_ts", "object_value"], [])
-        self._save_stage_cursor(load, self._high_water(staging.valid_documents(docs), "update_ts"))
+        flagged = self._flagged(docs)
+        try:
+            self._quarantine_malformed(flagged, load)
+            latest = self._bucketed(self._latest_valid(flagged).select("*", stamp), "object_id")
+            self._merge(table, latest, ["object_id"], ["update_ts", "object_value"])
+            if versions_table is not None:
+                versions = flagged.where(F.col("_valid")).select(*staging.DOC_COLUMNS).distinct()
+                self._merge(versions_table, self._bucketed(versions.select("*", stamp), "object_id"),
+                            ["object_id", "update_ts", "object_value"], [])
+            self._save_stage_cursor(load, self._high_water(flagged.where(F.col("_valid")), "update_ts"))
+        finally:
+            flagged.unpersist()
 
     def _stage_orders(self, docs: DataFrame, batch: int, stamp: Column) -> None:
         """Stage order documents with the lookup columns the detail loads use
         to find touched months, and the months a changed order left."""
         load, table = "stage_order_docs", "stg.ordersystem_orders"
-        self._quarantine_malformed(docs, load)
-        latest = staging.stage_documents(docs)
-        doc = parse_json("object_value", ORDER_DOC)
-        rows = self._bucketed(latest.select(
-            *staging.DOC_COLUMNS,
-            month_key(parse_doc_time(doc["date"])).alias("_order_month"),
-            F.array().cast("array<string>").alias("_prev_months"),
-            doc["restaurant"]["id"].alias("_restaurant_id"),
-            doc["user"]["id"].alias("_user_id"),
-            F.transform(doc["order_items"], lambda i: i["id"]).alias("_product_ids"),
-            stamp), "object_id")
-        touched = [r[0] for r in rows.select("_bucket").distinct().collect()]
-        if touched:
-            current = self.tables.read(table).where(F.col("_bucket").isin(touched))
-            cols = current.columns
-            merged = latest_by_key(current.unionByName(rows.select(*cols)), ["object_id"],
-                                   ["update_ts", "object_value", "_batch"])
-            before = current.select("object_id", F.col("_order_month").alias("_old_month"),
-                                    F.col("_prev_months").alias("_old_prev"))
-            moved = merged.join(before, "object_id", "left")
-            changed = (F.col("_batch") == F.lit(batch)) & F.col("_old_month").isNotNull()
-            prev = F.when(changed, F.array_distinct(F.concat(
-                F.coalesce("_old_prev", F.array().cast("array<string>")), F.array("_old_month")))).otherwise(
-                F.col("_prev_months"))
-            self.tables.write(table, moved.withColumn("_prev_months", prev).select(*cols))
-        self._save_stage_cursor(load, self._high_water(staging.valid_documents(docs), "update_ts"))
+        flagged = self._flagged(docs)
+        try:
+            self._quarantine_malformed(flagged, load)
+            doc = parse_json("object_value", ORDER_DOC)
+            rows = self._bucketed(self._latest_valid(flagged).select(
+                *staging.DOC_COLUMNS,
+                month_key(parse_doc_time(doc["date"])).alias("_order_month"),
+                F.array().cast("array<string>").alias("_prev_months"),
+                doc["restaurant"]["id"].alias("_restaurant_id"),
+                doc["user"]["id"].alias("_user_id"),
+                F.transform(doc["order_items"], lambda i: i["id"]).alias("_product_ids"),
+                stamp), "object_id").persist(StorageLevel.MEMORY_AND_DISK)
+            touched = [r[0] for r in rows.select("_bucket").distinct().collect()]
+            if touched:
+                current = self.tables.read(table).where(F.col("_bucket").isin(touched))
+                cols = current.columns
+                merged = latest_by_key(current.unionByName(rows.select(*cols)), ["object_id"],
+                                       ["update_ts", "object_value", "_batch"])
+                before = current.select("object_id", F.col("_order_month").alias("_old_month"),
+                                        F.col("_prev_months").alias("_old_prev"))
+                moved = merged.join(before, "object_id", "left")
+                changed = (F.col("_batch") == F.lit(batch)) & F.col("_old_month").isNotNull()
+                prev = F.when(changed, F.array_distinct(F.concat(
+                    F.coalesce("_old_prev", F.array().cast("array<string>")), F.array("_old_month")))).otherwise(
+                    F.col("_prev_months"))
+                self.tables.write(table, moved.withColumn("_prev_months", prev).select(*cols))
+            rows.unpersist()
+            self._save_stage_cursor(load, self._high_water(flagged.where(F.col("_valid")), "update_ts"))
+        finally:
+            flagged.unpersist()
 
     # ------------------------------------------------------------ detail
     def _consumed(self, load: str, source: str) -> int:
