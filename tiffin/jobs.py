@@ -129,6 +129,11 @@ def courier_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return _load(spark, folder).ledger
 
 
+def settlement_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Settlement days whose rounded fee, reward and bonuses do not add up to sales."""
+    return marts.settlement_reconciliation(_load(spark, folder).settlement)
+
+
 def courier_ledger_detail(spark: SparkSession, folder: str) -> DataFrame:
     load = _load(spark, folder)
     return marts.courier_ledger_detail(load.deliveries, load.couriers, load.orders, load.totals)

@@ -87,6 +87,20 @@ def settlement_quarantine(fact: DataFrame, orders: DataFrame, restaurants: DataF
     return quarantine_rows(long_rows, "settlement_report", "long_restaurant_name", key, F.col("restaurant_name"))
 
 
+def settlement_reconciliation(report: DataFrame) -> DataFrame:
+    """Settlement rows whose stored parts do not add back to the sales.
+
+    Sales split exactly into fee, reward and bonuses paid, but each figure is
+    rounded on its own when stored, so a day can be a cent out. Lists those
+    days with the sum of the parts and the difference.
+    """
+    parts = F.col("order_processing_fee") + F.col("restaurant_reward_sum") + F.col("orders_bonus_payment_sum")
+    return report.select(
+        "restaurant_id", "settlement_date", "orders_total_sum", parts.cast("decimal(16,2)").alias("parts_sum"),
+        (F.col("orders_total_sum") - parts).cast("decimal(16,2)").alias("difference"),
+    ).where(F.col("difference") != 0)
+
+
 def negative_settlement_sums(report: DataFrame) -> DataFrame:
     """Settlement rows with a negative figure (each must be >= 0)."""
     measures = SETTLEMENT_COLUMNS[4:]

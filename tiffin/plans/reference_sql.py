@@ -199,6 +199,22 @@ JOIN m_restaurants r ON r.restaurant_id = o.restaurant_id
 WHERE length(r.restaurant_name) <= 50
 GROUP BY o.restaurant_id, r.restaurant_name, o.order_ts::DATE""")
 
+SETTLEMENT_RECONCILIATION_SQL = _with_model("""
+, report AS (
+  SELECT o.restaurant_id, o.order_ts::DATE AS settlement_date,
+         CAST(sum(f.total_sum) AS DECIMAL(14,2)) AS total,
+         CAST(sum(f.bonus_payment) AS DECIMAL(14,2)) AS paid,
+         CAST(sum(f.total_sum) * 0.25 AS DECIMAL(14,2)) AS fee,
+         CAST(sum(f.total_sum) - sum(f.total_sum) * 0.25 - sum(f.bonus_payment) AS DECIMAL(14,2)) AS reward
+  FROM m_fact f
+  JOIN m_orders o ON o.order_key = f.order_key AND o.order_status = 'CLOSED'
+  JOIN m_restaurants r ON r.restaurant_id = o.restaurant_id
+  WHERE length(r.restaurant_name) <= 50
+  GROUP BY o.restaurant_id, r.restaurant_name, o.order_ts::DATE)
+SELECT restaurant_id, settlement_date, total AS orders_total_sum, CAST(fee + reward + paid AS DECIMAL(16,2)) AS parts_sum,
+       CAST(total - (fee + reward + paid) AS DECIMAL(16,2)) AS difference
+FROM report WHERE total <> fee + reward + paid""")
+
 COURIER_LEDGER_SQL = _with_model("""
 SELECT courier_id, settlement_year, settlement_month, courier_name,
        sum(units)::INT AS orders_count,
@@ -613,6 +629,7 @@ REFERENCE_SQL: dict[str, str] = {
     "order_lines": ORDER_LINES_SQL,
     "bonus_payment_lines": BONUS_PAYMENT_LINES_SQL,
     "settlement_report": SETTLEMENT_REPORT_SQL,
+    "settlement_reconciliation": SETTLEMENT_RECONCILIATION_SQL,
     "courier_ledger": COURIER_LEDGER_SQL,
     "courier_ledger_detail": COURIER_LEDGER_DETAIL_SQL,
     "restaurant_monthly_revenue": RESTAURANT_MONTHLY_REVENUE_SQL,
