@@ -11,6 +11,20 @@ from pyspark.sql import functions as F
 OPEN_END = dt.datetime(2099, 12, 31, 0, 0, 0)
 
 
+def ntz_literal(value) -> Column:
+    """A zoneless timestamp literal built from text, so neither the Python
+    process's nor the session's time zone can shift it. Other values (ids,
+    text) pass through as plain literals."""
+    if isinstance(value, dt.datetime):
+        return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    return F.lit(value)
+
+
+def open_end() -> Column:
+    """The open end of a validity interval as a zoneless timestamp."""
+    return ntz_literal(OPEN_END)
+
+
 def parse_doc_time(text: Column) -> Column:
     """Document time text ``yyyy-MM-dd HH:mm:ss[.fraction]`` as a zoneless
     timestamp with the fraction dropped; NULL when it does not parse."""
@@ -32,13 +46,25 @@ def seconds_text(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
 
 
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from ``start`` to ``end`` on the zoneless clock (no
+    session time zone, so no daylight-saving jumps)."""
+    return F.timestamp_diff("MICROSECOND", start, end)
+
+
 def whole_seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end``, rounded down."""
-    micros = F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))
-    return F.floor(micros / F.lit(1_000_000)).cast("bigint")
+    return F.floor(micros_between(start, end) / F.lit(1_000_000)).cast("bigint")
 
 
 def minutes_between(start: Column, end: Column) -> Column:
     """Minutes from ``start`` to ``end`` as a double (seconds / 60)."""
-    micros = F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))
-    return (micros / F.lit(1_000_000.0)) / F.lit(60.0)
+    return (micros_between(start, end) / F.lit(1_000_000.0)) / F.lit(60.0)
+
+
+EPOCH = dt.datetime(1970, 1, 1)
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zoneless timestamp."""
+    return micros_between(F.lit(EPOCH).cast("timestamp_ntz"), ts)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.operators.keys import assign_surrogate_keys
+from tiffin.functions.timefields import ntz_literal
 from tiffin.plans import analytics, audits, checks, marts, model, refresh, staging
 from tiffin.plans.pipeline import FullLoad
 from tiffin.plans.warehouse import Warehouse
@@ -296,7 +297,7 @@ def windowed_delivery_read(spark: SparkSession, folder: str, as_of: dt.datetime
     feed = read_feed(spark, folder, "delivery_feed")
     if as_of is None:
         as_of = feed.agg(F.max("fetched_at")).first()[0] or batches.TIME_CURSOR_START
-    pulled = feed.where(F.col("fetched_at") <= F.lit(as_of))
+    pulled = feed.where(F.col("fetched_at") <= ntz_literal(as_of))
     latest = staging.stage_deliveries_with_pull(pulled)
     return batches.look_back_window(latest, as_of, "order_ts").select(*staging.DELIVERY_COLUMNS)
 

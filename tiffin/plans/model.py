@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.functions.jsonfields import (is_json_object, is_integer_text, parse_json, to_bonus_2, to_bonus_5,
+from tiffin.functions.jsonfields import (is_json_object, is_integer_text, parse_json, to_bonus_5,
                                          to_number, to_price)
 from tiffin.functions.money import processing_fee
-from tiffin.functions.timefields import OPEN_END, micros_text, month_key, parse_doc_time
+from tiffin.functions.timefields import micros_text, month_key, open_end, parse_doc_time
 from tiffin.operators.joins import small_side
 from tiffin.operators.latest import latest_by_key
 from tiffin.schemas import BONUS_PAYLOAD, ORDER_DOC, RESTAURANT_DOC, USER_DOC
@@ -139,7 +139,7 @@ def dds_restaurants(staged_restaurants: DataFrame, keep: tuple[str, ...] = ()) -
         F.col("d._id").alias("restaurant_id"),
         F.col("d.name").alias("restaurant_name"),
         parse_doc_time(F.col("d.update_ts")).alias("active_from"),
-        F.lit(OPEN_END).cast("timestamp_ntz").alias("active_to"),
+        open_end().alias("active_to"),
         *keep,
     )
 
@@ -195,7 +195,7 @@ def dds_products(restaurant_docs: DataFrame, restaurants: DataFrame) -> DataFram
         "product_name",
         "product_price",
         "restaurant_id",
-        F.coalesce(F.lead("update_ts").over(nxt), F.lit(OPEN_END).cast("timestamp_ntz")).alias("active_to"),
+        F.coalesce(F.lead("update_ts").over(nxt), open_end()).alias("active_to"),
     )
 
 

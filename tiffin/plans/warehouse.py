@@ -37,7 +37,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.jsonfields import is_json_object, parse_json
-from tiffin.functions.timefields import micros_text, month_key, parse_doc_time
+from tiffin.functions.timefields import micros_text, month_key, ntz_literal, open_end, parse_doc_time
 from tiffin.operators.keys import assign_surrogate_keys
 from tiffin.operators.latest import latest_by_key
 from tiffin.plans import marts, model, staging
@@ -171,7 +171,7 @@ class Warehouse:
                 value = TIME_CURSOR_START if _is_time_cursor(field) else ID_CURSOR_START
             elif _is_time_cursor(field):
                 value = dt.datetime.strptime(value, "%Y-%m-%d %H:%M:%S.%f")
-            picked[feed] = df.where(F.col(column) > F.lit(value))
+            picked[feed] = df.where(F.col(column) > ntz_literal(value))
         return Feeds(**picked)
 
     def load(self, feeds: Feeds) -> None:
@@ -430,7 +430,7 @@ class Warehouse:
             nxt = Window.partitionBy("product_id").orderBy("active_from")
             rebuilt = merged.select(
                 "product_id", "active_from", "product_name", "product_price", "restaurant_id",
-                F.coalesce(F.lead("active_from").over(nxt), F.lit(model.OPEN_END).cast("timestamp_ntz")).alias(
+                F.coalesce(F.lead("active_from").over(nxt), open_end()).alias(
                     "active_to"),
                 F.min("_batch").over(first_batch).alias("_batch"))
             self.tables.write("dds.dm_products", self._bucketed(rebuilt, "product_id"))
@@ -592,15 +592,9 @@ class Warehouse:
             fresh.unpersist()
             return
         current = self.tables.read(table).where(F.col("load").isin(loads))
-        merged = latest_by_key(
-            current.select("load", "reason", "record_key", "payload",
-                           (-F.unix_micros(F.col("quarantined_at").cast("timestamp"))).alias("_first")).unionByName(
-                fresh.select("load", "reason", "record_key", "payload",
-                             (-F.unix_micros(F.col("quarantined_at").cast("timestamp"))).alias("_first"))),
-            ["load", "reason", "record_key"], ["_first"], ["payload"])
-        out = merged.select("reason", "record_key", "payload",
-                            F.timestamp_micros(-F.col("_first")).cast("timestamp_ntz").alias("quarantined_at"),
-                            "load")
+        merged = current.unionByName(fresh.select(*current.columns)).groupBy("load", "reason", "record_key").agg(
+            F.min_by("payload", "quarantined_at").alias("payload"), F.min("quarantined_at").alias("quarantined_at"))
+        out = merged.select("reason", "record_key", "payload", "quarantined_at", "load")
         self.tables.write(table, out)
         fresh.unpersist()
 

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.functions.timefields import ntz_literal
 from tiffin.operators.latest import latest_by_key
 from tiffin.operators.ordering import global_positions
 
@@ -29,7 +30,7 @@ def keyset_batch(df: DataFrame, threshold: int = ID_CURSOR_START, limit: int | N
 
     Selection is by id only, so late rows (old times, new ids) are included.
     """
-    batch = df.where(F.col(id_col) > F.lit(threshold))
+    batch = df.where(F.col(id_col) > ntz_literal(threshold))
     if limit is None:
         return batch
     # The cap is the feature here: a bounded batch, taken as a top-k by id.
@@ -45,7 +46,7 @@ def time_cursor_batch(df: DataFrame, threshold: dt.datetime = TIME_CURSOR_START,
     are never split across batches (a split would lose or repeat them when
     the next batch starts after that time).
     """
-    candidates = df.where(F.col(ts_col) > F.lit(threshold)).distinct()
+    candidates = df.where(F.col(ts_col) > ntz_literal(threshold)).distinct()
     if cap is None:
         return candidates
     # The time of the last row a plain cap would take: a distributed top-k
@@ -53,7 +54,7 @@ def time_cursor_batch(df: DataFrame, threshold: dt.datetime = TIME_CURSOR_START,
     last = candidates.select(ts_col).orderBy(ts_col).limit(cap).agg(F.max(ts_col)).first()[0]
     if last is None:
         return candidates.limit(0)
-    return candidates.where(F.col(ts_col) <= F.lit(last))
+    return candidates.where(F.col(ts_col) <= ntz_literal(last))
 
 
 def api_pages(served: DataFrame, key: str, page_size: int = API_PAGE_SIZE) -> DataFrame:
@@ -72,4 +73,4 @@ def latest_pull(feed: DataFrame, key: str, order: list[str]) -> DataFrame:
 def look_back_window(df: DataFrame, as_of: dt.datetime, ts_col: str, days: int = LOOK_BACK_DAYS) -> DataFrame:
     """Rows with ``as_of - days <= ts < as_of``; the bounds are fixed once per run."""
     start = as_of - dt.timedelta(days=days)
-    return df.where((F.col(ts_col) >= F.lit(start)) & (F.col(ts_col) < F.lit(as_of)))
+    return df.where((F.col(ts_col) >= ntz_literal(start)) & (F.col(ts_col) < ntz_literal(as_of)))

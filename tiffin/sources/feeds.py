@@ -7,11 +7,13 @@ stand in for a feed, so a connector to a live system can replace the files.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.functions.timefields import ntz_literal
 from tiffin.schemas import ARRIVAL_COLUMN, RAW_FEEDS
 
 
@@ -65,9 +67,9 @@ class Feeds:
                 # Reference tables carry no arrival time: all of it arrives first.
                 out[name] = df if start is None else df.limit(0)
                 continue
-            cond = col < F.lit(end)
+            cond = col < _as_literal(end)
             if start is not None:
-                cond = cond & (col >= F.lit(start))
+                cond = cond & (col >= _as_literal(start))
             out[name] = df.where(cond)
         return replace(self, **out)
 
@@ -75,4 +77,10 @@ class Feeds:
         return self.between(None, cut) if before else self.between(cut, _FAR_FUTURE)
 
 
-_FAR_FUTURE = "9999-12-31 23:59:59"
+_FAR_FUTURE = dt.datetime(9999, 12, 31, 23, 59, 59)
+
+
+def _as_literal(value):
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    return ntz_literal(value)
