@@ -30,11 +30,11 @@ class Training:
     """``sample_rows`` bounds the labelled documents that are read for training."""
 
     sample_rows: int = 12_000
-    passes: int = 3
-    alpha: float = 0.1
+    passes: int = 8
+    alpha: float = 5.0
     beta: float = 1.0
-    l1: float = 1.0
-    l2: float = 1.0
+    l1: float = 4.0
+    l2: float = 0.0
 
 
 def fit_ftrl(examples: list[np.ndarray], labels: np.ndarray, options: Training) -> tuple[np.ndarray, float]:
