@@ -59,6 +59,8 @@ def sample():
 @pytest.mark.parametrize("size, percent, tile", [(3, 90, 2048), (5, 80, 2048), (3, 90, 3), (3, 50, 2048)])
 def test_components_equal_all_pairs(spark, monkeypatch, size, percent, tile):
     monkeypatch.setattr(shingles, "TILE_ROWS", tile)
+    # Small batches, so that runs of equal keys also cross their borders.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10_000 if tile > 3 else 9)
     rows = sample()
     df = spark.createDataFrame([(*row, 3) for row in rows], "doc_id long, text string, n_shingles int")
     got = link_shingles(df.repartition(5), size, percent).collect()
@@ -68,7 +70,7 @@ def test_components_equal_all_pairs(spark, monkeypatch, size, percent, tile):
 
 def test_one_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(100))
-    rows = [(4, text), (2, text + " x"), (9, text.replace("w50", "y")), (7, "other words"), (8, None), (None, text)]
+    rows = [(4, text), (2, text + " x"), (9, text.replace("w50", "y")), (7, "other words"), (8, None), (None, text), (2, text + " x"), (7, "other words")]
     df = spark.createDataFrame(rows, "doc_id long, text string")
-    assert {r.doc_id for r in keep_one_of_each(df).collect()} == {2, 7, 8, None}
+    assert sorted(str(r.doc_id) for r in keep_one_of_each(df).collect()) == ["2", "7", "8", "None"]
     assert keep_one_of_each(df.limit(0)).count() == 0

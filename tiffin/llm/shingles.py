@@ -325,8 +325,10 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_of_each(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` with only the smallest doc_id of each group of near copies.
 
-    Rows without a doc_id, and one row of each repeated doc_id, stay too.
+    Rows that repeat a doc_id are one document, of which one row stays. Rows
+    without a doc_id all stay.
     """
     groups = link_shingles(documents, size, percent)
-    extra = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return documents.join(extra, "doc_id", "left_anti")
+    kept = groups.where("component_id = doc_id").select("doc_id").distinct()
+    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(documents.columns).union(
+        documents.where(F.col("doc_id").isNull()))
