@@ -1,19 +1,10 @@
 """Remove passages that a corpus has already held, by a compacted De Bruijn graph.
 
 Every window of words is an edge of the graph, from its first words to its last
-ones. Listing each edge of a large corpus would multiply its size, so edges are
-compacted first:
-
-* The lowest-hashed short word run inside a window is its anchor. Neighbouring
-  windows mostly share an anchor and form a path, which is one row. Equal windows
-  have equal anchors wherever they stand, so equal text gives equal paths.
-* Paths meet by anchor. A path seen before at smaller coordinates is a repeat as
-  a whole. Where all paths of an anchor agree, nothing branches and that is all.
-* Where paths of one anchor differ, only their first occurrences are opened into
-  single edges, which then meet by content.
-
-Coordinates are (doc_id, text, first word), so the earliest source stays and all
-later words under a repeated window go.
+ones. Edges that follow each other without a branch are compacted into paths,
+which meet through one shuffle (see ``repeats``). Only where paths branch are they
+opened into single edges, which then meet by content. The earliest source of an
+edge stays, and all later words under a repeated edge go.
 """
 
 from __future__ import annotations
@@ -26,173 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm.tokens import BLANK_SEPARATED, Words, mix, prefix_sums, signed, slices, span_hashes, words_of
-from tiffin.session import shared_folder
+from tiffin.llm.repeats import later_windows, met_paths, spans_by_text, with_coordinates
+from tiffin.llm.tokens import BLANK_SEPARATED, Texts, Words, words_of
 
 WINDOW = 20
 ANCHOR = 8
-NO_ID = -(1 << 63)
-
-
-def window_paths(words: Words, window: int, anchor: int) -> tuple[np.ndarray, ...]:
-    """(anchor hash, path hash, first window, windows) of every path of a slice."""
-    n = len(words.hashes)
-    row_end = np.repeat(words.rows[1:], words.counts())
-    starts = np.flatnonzero(np.arange(window, n + window) <= row_end)
-    if not len(starts):
-        none = np.zeros(0, np.int64)
-        return none.astype(np.uint64), none.astype(np.uint64), none, none
-    sums = prefix_sums(words.hashes)
-    at = np.arange(n - anchor + 1)
-    runs = span_hashes(sums, at, at + anchor)
-    # Hash and place in one number: its minimum over a window names the anchor, the first of equal ones.
-    bits = np.uint64(max(n.bit_length(), 1))
-    lowest = (mix(runs) >> bits << bits) | at.astype(np.uint64)
-    width, reach = window - anchor + 1, 1
-    while reach < width:
-        step = min(reach, width - reach)
-        lowest = np.minimum(lowest[:-step], lowest[step:])
-        reach += step
-    owner = (lowest[starts] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-    fresh = np.append(True, (owner[1:] != owner[:-1]) | (np.diff(starts) != 1))
-    first = np.flatnonzero(fresh)
-    count = np.diff(np.append(first, len(starts)))
-    begin = starts[first]
-    return runs[owner[first]], span_hashes(sums, begin, begin + count + window - 1), begin, count
-
-
-def _table(**columns: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(signed(c) if c.dtype == np.uint64 else c) for c in columns.values()],
-                                      list(columns))
-
-
-def _rows_of(words: Words, starts: np.ndarray) -> np.ndarray:
-    return np.searchsorted(words.rows, starts, "right") - 1
-
-
-def _places(version: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """A text's version and a word number as one sortable number."""
-    return (version << 32) | start
-
-
-def _new_runs(values: np.ndarray, last) -> np.ndarray:
-    """Where a new value begins in sorted values that go on from ``last``."""
-    fresh = np.ones(len(values), bool)
-    fresh[1:] = values[1:] != values[:-1]
-    fresh[:1] = last is None or values[:1] != last
-    return fresh
-
-
-def _later(fresh: np.ndarray, id_: np.ndarray, place: np.ndarray, source: tuple | None) -> tuple[np.ndarray, tuple | None]:
-    """Which rows stand at other coordinates than the first of their run, and the
-    last run's first coordinates. ``source`` has those of the run that goes on from
-    before. Equal coordinates are one text given twice, not a repeat."""
-    if not len(fresh):
-        return fresh, source
-    at = np.maximum.accumulate(np.where(fresh, np.arange(len(fresh)), -1))
-    first_id, first_place = id_[at], place[at]
-    if source is not None:
-        first_id, first_place = np.where(at < 0, source[0], first_id), np.where(at < 0, source[1], first_place)
-    return (id_ != first_id) | (place != first_place), (first_id[-1], first_place[-1])
-
 
-def _paths(window: int, anchor: int):
-    """Rows (anchor, path, id, place, size) of all texts.
 
-    Of equal paths in one batch only the earliest competes with other batches;
-    the later ones are known repeats, marked by a negative size and spread evenly.
-    So a passage in very many texts meets in few rows.
-    """
-
-    def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, versions = batch.column("id").to_numpy(), batch.column("version").to_numpy()
-            parts = []
-            for lo, _, texts in slices(batch.column("text")):
-                words = words_of(texts, BLANK_SEPARATED)
-                key, path, start, size = window_paths(words, window, anchor)
-                row = _rows_of(words, start)
-                parts.append((key, path, ids[lo + row], _places(versions[lo + row], start - words.rows[row]), size))
-            if parts:
-                key, path, id_, place, size = (np.concatenate(part) for part in zip(*parts))
-                order = np.lexsort((place, id_, path))
-                again = np.zeros(len(order), bool)
-                again[order], _ = _later(_new_runs(path[order], None), id_[order], place[order], None)
-                key = np.where(again, mix(place.astype(np.uint64) + mix(id_.astype(np.uint64))), key)
-                yield _table(anchor=key, path=path, id=id_, place=place, size=np.where(again, -size, size))
-
-    return paths
-
-
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From paths sorted by (anchor, path, id, place): repeats (size < 0) and the
-    first occurrences that must be opened because their anchor branches."""
-    last_anchor = last_path = source = None
-    alone = None  # (id, place, size) of the last path while it is the only one of its anchor
-    for batch in batches:
-        if not len(batch):
-            continue
-        anchor, path, id_, place, size = (batch.column(at).to_numpy() for at in range(5))
-        new_anchor = _new_runs(anchor, last_anchor)
-        new_path = new_anchor | _new_runs(path, last_path)
-        later, source = _later(new_path, id_, place, source)
-        repeat = later | (size < 0)
-        # A second path shows that an anchor branches: it is opened, and so is the first.
-        opened = new_path & ~new_anchor
-        firsts = np.flatnonzero(new_path)
-        if len(firsts):
-            before = firsts[:-1][new_anchor[firsts[:-1]] & opened[firsts[1:]]]
-            found = [(id_[opened], place[opened], size[opened]), (id_[before], place[before], size[before])]
-            if opened[firsts[0]] and alone:
-                found.append(tuple(np.array([value]) for value in alone))
-            last = firsts[-1]
-            alone = (id_[last], place[last], size[last]) if new_anchor[last] else None
-        else:
-            found = []
-        last_anchor, last_path = anchor[-1], path[-1]
-        found.append((id_[repeat], place[repeat], -np.abs(size[repeat])))
-        id_, place, size = (np.concatenate(part) for part in zip(*found))
-        yield _table(id=id_, place=place, size=size)
-
-
-def _edges(window: int):
-    """Single windows (edge, id, place) of the opened paths listed with each text."""
-
-    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, versions = batch.column("id").to_numpy(), batch.column("version").to_numpy()
-            spans = batch.column("spans")
-            for lo, hi, texts in slices(batch.column("text")):
-                words = words_of(texts, BLANK_SEPARATED)
-                listed = spans[lo:hi]
-                row = np.repeat(np.arange(hi - lo), listed.value_lengths().to_numpy())
-                span = listed.flatten().to_numpy()
-                begin, size = (span >> 16) + words.rows[row], span & 0xFFFF
-                start = np.repeat(begin, size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-                row = np.repeat(row, size)
-                edge = span_hashes(prefix_sums(words.hashes), start, start + window)
-                yield _table(edge=edge, id=ids[lo + row], place=_places(versions[lo + row], start - words.rows[row]))
-
-    return edges
-
-
-def _later_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From windows sorted by (edge, id, place): all but the first of each."""
-    last = source = None
-    for batch in batches:
-        if not len(batch):
-            continue
-        edge, id_, place = (batch.column(at).to_numpy() for at in range(3))
-        later, source = _later(_new_runs(edge, last), id_, place, source)
-        last = edge[-1]
-        yield _table(id=id_[later], place=place[later], size=np.full(later.sum(), -1))
-
-
-def _spans(found: DataFrame) -> DataFrame:
-    """Per text, its listed paths as start * 65536 + windows."""
-    start, size = F.col("place").bitwiseAND(0xFFFFFFFF), F.abs("size")
-    return found.groupBy("id", F.shiftright("place", 32).alias("version")).agg(
-        F.collect_list(F.shiftleft(start, 16) + size).alias("spans"))
+def _words(texts: Texts) -> Words:
+    return words_of(texts, BLANK_SEPARATED)
 
 
 def _cut(window: int):
@@ -228,26 +61,13 @@ def find_repeats(documents: DataFrame, window: int = WINDOW, anchor: int = ANCHO
     are separate texts in an order of their own; an exact repeat of a row is the
     same text and gets the same result. Other columns stay.
     """
-    shared_folder(documents.sparkSession)
-    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = documents.withColumns({
-        "id": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)),
-        # 31 bits of the text's checksum tell texts of one doc_id apart.
-        "version": F.shiftright(F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")), 1)})
+    keyed = with_coordinates(documents.drop("repeats"))
     texts = keyed.select("id", "version", "text")
-    paths = texts.mapInArrow(_paths(window, anchor), "anchor long, path long, id long, place long, size long")
-    met = (paths.repartition(parts, "anchor").sortWithinPartitions("anchor", "path", "id", "place")
-           .mapInArrow(_meet, "id long, place long, size long").checkpoint())
-    opened = texts.join(_spans(met.where("size > 0")), ["id", "version"]).select("id", "version", "text", "spans")
-    edges = opened.mapInArrow(_edges(window), "edge long, id long, place long")
-    later = (edges.repartition(parts, "edge").sortWithinPartitions("edge", "id", "place")
-             .mapInArrow(_later_edges, "id long, place long, size long"))
-    repeated = _spans(met.where("size < 0").union(later))
-    joined = keyed.join(repeated, ["id", "version"], "left")
+    met = met_paths(texts, _words, window, anchor)
+    edges = later_windows(texts, met.where("size > 0"), _words, window)
+    repeated = spans_by_text(met.where("size < 0").union(edges))
     cut = F.arrow_udf(_cut(window), "n_words long, n_removed long, kept string")
-    return joined.withColumn("repeats", cut("text", "spans")).drop("id", "version", "spans")
-
-
+    return keyed.join(repeated, ["id", "version"], "left").select("row.*", cut("text", "spans").alias("repeats"))
 
 
 def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
