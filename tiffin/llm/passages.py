@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm.repeats import later_windows, met_paths, spans_by_text, with_coordinates
+from tiffin.llm.repeats import later_windows, met_paths, with_coordinates, with_spans
 from tiffin.llm.tokens import BLANK_SEPARATED, Texts, Words, words_of
 
 WINDOW = 20
@@ -64,10 +64,10 @@ def find_repeats(documents: DataFrame, window: int = WINDOW, anchor: int = ANCHO
     keyed = with_coordinates(documents.drop("repeats"))
     texts = keyed.select("id", "version", "text")
     met = met_paths(texts, _words, window, anchor)
-    edges = later_windows(texts, met.where("size > 0"), _words, window)
-    repeated = spans_by_text(met.where("size < 0").union(edges))
+    edges = later_windows(texts, met.where("size > 0"), _words, window).checkpoint()
+    repeated = met.where("size < 0").union(edges)
     cut = F.arrow_udf(_cut(window), "n_words long, n_removed long, kept string")
-    return keyed.join(repeated, ["id", "version"], "left").select("row.*", cut("text", "spans").alias("repeats"))
+    return with_spans(keyed, repeated).select("row.*", cut("text", "spans").alias("repeats"))
 
 
 def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:

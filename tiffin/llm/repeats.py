@@ -21,13 +21,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.tokens import Texts, Words, mix, prefix_sums, signed, slices, span_hashes
 from tiffin.session import shared_folder
 
 NO_ID = -(1 << 63)
+FILTER_BITS = 1 << 26
 COORDINATES = "id long, place long, size long"
 
 
@@ -162,12 +163,53 @@ def spans_by_text(found: DataFrame) -> DataFrame:
 def with_coordinates(documents: DataFrame) -> DataFrame:
     """Each document as ``row``, its ``text``, and the ``id`` and ``version`` that tell texts apart.
 
-    A null doc_id comes first. 31 bits of the text's checksum separate texts that
-    share a doc_id; an exact repeat of a row is the same text.
+    A null doc_id comes first. Where doc_ids repeat, 31 bits of the text's checksum
+    separate their texts; an exact repeat of a row is the same text.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
+    unique = documents.groupBy("doc_id").count().where("count > 1").isEmpty()
+    version = F.lit(0).cast("long") if unique else F.shiftright(F.crc32(text.cast("binary")), 1)
     return documents.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"),
-                            F.shiftright(F.crc32(text.cast("binary")), 1).alias("version"), text.alias("text"))
+                            version.alias("version"), text.alias("text"))
+
+
+def _slot(id_: Column) -> Column:
+    return F.pmod(F.xxhash64(id_), F.lit(FILTER_BITS))
+
+
+def may_hold(rows: DataFrame) -> Column:
+    """A condition on ``id`` that holds for every id in ``rows`` and few others.
+
+    It spares texts that a join has nothing for the shuffle. The ids are marked in
+    a bit table of fixed size, so what is broadcast does not grow with them.
+    """
+    page = 1 << 15  # bits of one aggregated piece
+    slot = _slot(F.col("id"))
+    pieces = rows.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / page).alias("piece")).agg(
+        F.bitmap_construct_agg(F.col("slot") % page).alias("bits")).collect()
+    table = np.zeros(FILTER_BITS // 8, np.uint8)
+    for piece in pieces:
+        table[piece.piece * page // 8:(piece.piece + 1) * page // 8] = np.frombuffer(piece.bits, np.uint8)
+    shared = rows.sparkSession.sparkContext.broadcast(table)
+
+    def marked(slots: pa.Array) -> pa.Array:
+        place = slots.to_numpy()
+        return pa.array((shared.value[place >> 3] >> (place & 7) & 1).astype(bool))
+
+    return F.arrow_udf(marked, "boolean")(slot)
+
+
+def with_opened(texts: DataFrame, opened: DataFrame) -> DataFrame:
+    """The texts that have ``opened`` paths, with these as ``spans``."""
+    return texts.where(may_hold(opened)).join(spans_by_text(opened), ["id", "version"]).select("id", "version", "text", "spans")
+
+
+def with_spans(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """``texts`` with the ``spans`` that ``found`` has for them, null for the others."""
+    spans = spans_by_text(found)
+    listed = may_hold(found)
+    return texts.where(listed).join(spans, ["id", "version"], "left").unionByName(
+        texts.where(~listed).withColumn("spans", F.lit(None).cast("array<bigint>")))
 
 
 def _windows(units: Callable[[Texts], Words], window: int):
@@ -219,7 +261,7 @@ def met_paths(texts: DataFrame, units: Callable[[Texts], Words], window: int, an
 def later_windows(texts: DataFrame, opened: DataFrame, units: Callable[[Texts], Words], window: int) -> DataFrame:
     """Repeats among the single windows of ``opened`` paths, which meet by content."""
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    listed = texts.join(spans_by_text(opened), ["id", "version"]).select("id", "version", "text", "spans")
+    listed = with_opened(texts, opened)
     return (listed.mapInArrow(_windows(units, window), "content long, id long, place long")
             .repartition(parts, "content").sortWithinPartitions("content", "id", "place")
             .mapInArrow(_later_windows, COORDINATES))

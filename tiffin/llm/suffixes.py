@@ -25,8 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm.repeats import (COORDINATES, later_windows, later_than_first, met_paths, places, rows_of, spans_by_text,
-                                table, window_paths, with_coordinates)
+from tiffin.llm.repeats import (COORDINATES, later_windows, later_than_first, met_paths, places, rows_of, table,
+                                window_paths, with_coordinates, with_opened, with_spans)
 from tiffin.llm.tokens import BYTE_CODES, Texts, Words, slices
 
 WINDOW = 100
@@ -226,17 +226,15 @@ def find_repeated_bytes(documents: DataFrame, window: int = WINDOW, anchor: int
     keyed = with_coordinates(documents.drop("repeats"))
     texts = keyed.select("id", "version", "text")
     met = met_paths(texts, _bytes, window, anchor)
-    opened = texts.join(spans_by_text(met.where("size > 0")), ["id", "version"])
-    fragments = opened.mapInArrow(_fragments(window, anchor), "anchor long, id long, place long, size long, text binary")
+    fragments = with_opened(texts, met.where("size > 0")).mapInArrow(_fragments(window, anchor), "anchor long, id long, place long, size long, text binary")
     found = (fragments.repartition(parts, "anchor").sortWithinPartitions("anchor")
              .mapInArrow(_sort_classes(window, CLASS_ROWS), COORDINATES).checkpoint())
     repeated = met.where("size < 0").union(found.where("size < 0"))
     crowded = found.where("size > 0")
     if not crowded.isEmpty():
-        repeated = repeated.union(later_windows(texts, crowded, _bytes, window))
+        repeated = repeated.union(later_windows(texts, crowded, _bytes, window)).checkpoint()
     cut = F.arrow_udf(_cut(window), "n_bytes long, n_removed long, n_spans long, kept binary")
-    return keyed.join(spans_by_text(repeated), ["id", "version"], "left").select(
-        "row.*", cut("text", "spans").alias("repeats"))
+    return with_spans(keyed, repeated).select("row.*", cut("text", "spans").alias("repeats"))
 
 
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
