@@ -12,7 +12,10 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tiffin import jobs
+from tiffin.functions.jsonfields import is_json_object
 from tiffin.operators.keys import assign_surrogate_keys
+from tiffin.plans.analytics import product_price_history
+from tiffin.plans.audits import canonical_documents
 from tiffin.plans.pipeline import FullLoad
 from tiffin.sources.feeds import read_feed
 
@@ -54,7 +57,6 @@ def test_equal_documents_get_equal_text(spark):
     df = spark.createDataFrame([("a", '{"b": 1, "a": {"y": "2024-01-01 10:00:00.123", "x": [2, 1]}}', None),
                                 ("a", '{"a":{"x":[2,1],"y":"2024-01-01 10:00:00"},"b":1}', None)],
                                "object_id string, object_value string, update_ts timestamp_ntz")
-    from tiffin.plans.audits import canonical_documents
     texts = {r[0] for r in canonical_documents(df).select("canonical").collect()}
     assert texts == {'{"a":{"x":[2,1],"y":"2024-01-01 10:00:00"},"b":1}'}
 
@@ -126,3 +128,31 @@ def test_user_current_rank(spark, small_folder):
     expected = {u: (rank, ranks[rank]["name"] if rank in ranks else None, key[0])
                 for u, (key, rank) in latest.items()}
     assert got == expected
+
+
+def test_only_whole_json_objects_are_valid(spark):
+    # Text that a lenient parser accepts up to some point; made up for the test.
+    texts = {'{"a":1}': True, ' {"a":"it\'s"} ': True, '{"a":1} x': False, '{"a":1}{"b":2}': False, "{'a':1}": False,
+             "[1]": False, "null": False, "": False, '{"a":': False}
+    df = spark.createDataFrame([(text,) for text in texts], "t string")
+    assert {r[0]: r[1] for r in df.select("t", is_json_object("t")).collect()} == texts
+
+
+def test_canonical_text_keeps_the_spelling_of_numbers(spark):
+    text = '{"z": 100.0, "b": [60.50, -1e3, 1E-2], "a": "7.10 or \\"8.0\\"", "c": null, "d": true, "n1": 12345678901234567890}'
+    df = spark.createDataFrame([("a", text, None)], "object_id string, object_value string, update_ts timestamp_ntz")
+    assert canonical_documents(df).first().canonical == (
+        '{"a":"7.10 or \\"8.0\\"","b":[60.50,-1e3,1E-2],"c":null,"d":true,"n1":12345678901234567890,"z":100.0}')
+
+
+def test_price_history_lists_changes_only(spark):
+    day = "2024-01-0{} 00:00:00".format
+    versions = [(1, "soup", 5), (2, "soup", 5), (3, "hot soup", 6), (5, "soup", 5)]
+    df = spark.createDataFrame([("p", day(d), name, Decimal(price), "r", None) for d, name, price in versions],
+                               "product_id string, at string, product_name string, product_price decimal(14,2), "
+                               "restaurant_id string, active_to timestamp_ntz").withColumn(
+        "active_from", F.col("at").cast("timestamp_ntz"))
+    got = [(str(r.valid_from), str(r.valid_to), r.previous_price, r.price, r.product_name)
+           for r in product_price_history(df).orderBy("valid_from").collect()]
+    assert got == [(day(1), day(3), None, 5, "soup"), (day(3), day(5), 5, 6, "hot soup"),
+                   (day(5), "2099-12-31 00:00:00", 6, 5, "soup")]

@@ -6,16 +6,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WIDE_DECIMAL = "decimal(38,18)"
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def is_json_object(text: Column | str) -> Column:
     """True when the text parses as a JSON object.
 
     ``json_object_keys`` is NULL for malformed text, for an empty string and
-    for any JSON value that is not an object (array, scalar, ``null``).
+    for any JSON value that is not an object (array, scalar, ``null``). It stops at
+    the object's end and accepts single quotes, so both are checked as well.
     """
     col = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(F.json_object_keys(col).isNotNull(), F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), col, F.lit("]"))) == 1
+    quoted = col.contains("'") & F.regexp_replace(col, JSON_STRING, "").contains("'")
+    return F.coalesce(F.json_object_keys(col).isNotNull() & alone & ~quoted, F.lit(False))
 
 
 def parse_json(text: Column | str, schema: str) -> Column:
@@ -44,11 +48,6 @@ def to_bonus_5(text: Column) -> Column:
     return to_number(text).cast("decimal(19,5)")
 
 
-def to_bonus_2(text: Column) -> Column:
-    """A bonus rounded to 5 places and then to 2 (as it is stored in the fact)."""
-    return to_bonus_5(text).cast("decimal(14,2)")
-
-
 def is_integer_text(text: Column) -> Column:
     """Text holding a whole number that fits a bigint (JSON ints arrive as text)."""
     return text.try_cast("bigint").isNotNull() & text.rlike(r"^\s*-?[0-9]+\s*$")

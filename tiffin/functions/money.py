@@ -27,11 +27,6 @@ COURIER_TIERS: tuple[tuple[Decimal, Decimal, Decimal], ...] = (
 )
 
 
-def dec(value: str | Decimal) -> Column:
-    """An exact decimal literal (a Python float would make the column double)."""
-    return F.lit(Decimal(str(value)))
-
-
 def money(col: Column, precision: int = 14, scale: int = 2) -> Column:
     """Round half away from zero into ``decimal(precision, scale)``."""
     return col.cast(f"decimal({precision},{scale})")
@@ -47,12 +42,11 @@ def restaurant_reward(total: Column, bonus_payment: Column, share: Decimal = PRO
 
 
 def _tier_pick(rate: Column, pick: int, tiers=COURIER_TIERS) -> Column:
-    expr = None
-    for bound, share, floor in reversed(tiers):
-        value = F.lit((bound, share, floor)[pick])
-        expr = F.when(rate.cast("decimal(10,4)") >= F.lit(bound), value) if expr is None else expr.when(
-            rate.cast("decimal(10,4)") >= F.lit(bound), value)
-    return expr
+    """The picked value of a rate's tier; the first tier also holds every lower rate."""
+    value = F.when(rate.isNotNull(), F.lit(tiers[0][pick]))
+    for tier in tiers[1:]:
+        value = F.when(rate.cast("decimal(10,4)") >= F.lit(tier[0]), F.lit(tier[pick])).otherwise(value)
+    return value
 
 
 def tier_share(rate: Column, tiers=COURIER_TIERS) -> Column:

@@ -27,8 +27,9 @@ def open_end() -> Column:
 
 def parse_doc_time(text: Column) -> Column:
     """Document time text ``yyyy-MM-dd HH:mm:ss[.fraction]`` as a zoneless
-    timestamp with the fraction dropped; NULL when it does not parse."""
-    return F.substring(text, 1, 19).try_cast("timestamp_ntz")
+    timestamp with the fraction dropped; NULL when it does not parse or goes on
+    with anything else."""
+    return F.when(text.rlike(r"^.{19}(\.[0-9]+)?$"), F.substring(text, 1, 19).try_cast("timestamp_ntz"))
 
 
 def month_key(ts: Column) -> Column:
@@ -61,10 +62,3 @@ def minutes_between(start: Column, end: Column) -> Column:
     """Minutes from ``start`` to ``end`` as a double (seconds / 60)."""
     return (micros_between(start, end) / F.lit(1_000_000.0)) / F.lit(60.0)
 
-
-EPOCH = dt.datetime(1970, 1, 1)
-
-
-def epoch_micros(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 00:00 of a zoneless timestamp."""
-    return micros_between(F.lit(EPOCH).cast("timestamp_ntz"), ts)

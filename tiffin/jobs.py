@@ -13,14 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.operators.keys import assign_surrogate_keys
 from tiffin.functions.timefields import ntz_literal
 from tiffin.plans import analytics, audits, checks, marts, model, refresh, staging
-from tiffin.plans.pipeline import FullLoad
+from tiffin.plans.pipeline import FullLoad, malformed_rows
 from tiffin.plans.warehouse import Warehouse
 from tiffin.session import new_run_folder
 from tiffin.sources import batches
-from tiffin.sources.feeds import read_feed
+from tiffin.sources.feeds import Feeds, read_feed
 from tiffin.streaming import ingest, live
 
 
@@ -28,72 +27,93 @@ def _load(spark: SparkSession, folder: str) -> FullLoad:
     return FullLoad.from_folder(spark, folder)
 
 
+def _warehouse(spark: SparkSession, folder: str, feeds: tuple[str, ...], loads: tuple[str, ...] = ()) -> Warehouse:
+    """A new warehouse that has staged the named feeds and run the named loads."""
+    warehouse = refresh.new_warehouse(spark, "load")
+    warehouse.load(Feeds(**{feed: read_feed(spark, folder, feed) for feed in feeds}), loads)
+    return warehouse
+
+
+def _written(warehouse: Warehouse, table: str) -> DataFrame:
+    """A warehouse table without its bookkeeping columns."""
+    rows = warehouse.tables.read(table)
+    return rows.select(*[name for name in rows.columns if not name.startswith("_")])
+
+
+SALES_FEEDS = ("order_docs", "bonus_outbox", "user_docs", "restaurant_docs")
+SALES_LOADS = ("dds_users", "dds_restaurants", "dds_products", "dds_sales")
+LEDGER_FEEDS = SALES_FEEDS + ("courier_feed", "delivery_feed")
+LEDGER_LOADS = SALES_LOADS + ("dds_couriers", "dds_deliveries", "courier_ledger")
+
+
 # ------------------------------------------------------------------ staging
+# Each job runs its load into a new warehouse and returns the table it wrote.
 
 def stage_bonus_ranks(spark: SparkSession, folder: str) -> DataFrame:
-    return _load(spark, folder).staged_ranks
+    return _written(_warehouse(spark, folder, ("bonus_ranks",)), "stg.bonussystem_ranks")
 
 
 def stage_bonus_users(spark: SparkSession, folder: str) -> DataFrame:
-    return _load(spark, folder).staged_bonus_users
+    return _written(_warehouse(spark, folder, ("bonus_users",)), "stg.bonussystem_users")
 
 
 def stage_bonus_events(spark: SparkSession, folder: str) -> DataFrame:
-    return _load(spark, folder).staged_events
+    return _written(_warehouse(spark, folder, ("bonus_outbox",)), "stg.bonussystem_events")
 
 
 def stage_restaurant_docs(spark: SparkSession, folder: str) -> DataFrame:
-    return _load(spark, folder).staged_restaurants
+    return _written(_warehouse(spark, folder, ("restaurant_docs",)), "stg.ordersystem_restaurants")
 
 
 def stage_user_docs(spark: SparkSession, folder: str) -> DataFrame:
-    return _load(spark, folder).staged_users
+    return _written(_warehouse(spark, folder, ("user_docs",)), "stg.ordersystem_users")
 
 
 def stage_order_docs(spark: SparkSession, folder: str) -> DataFrame:
-    return _load(spark, folder).staged_orders
+    return _written(_warehouse(spark, folder, ("order_docs",)), "stg.ordersystem_orders")
 
 
 def stage_couriers(spark: SparkSession, folder: str) -> DataFrame:
-    return _load(spark, folder).staged_couriers.select(*staging.COURIER_COLUMNS)
+    return _written(_warehouse(spark, folder, ("courier_feed",)), "stg.api_couriers").select(*staging.COURIER_COLUMNS)
 
 
 def stage_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    return _load(spark, folder).staged_deliveries.select(*staging.DELIVERY_COLUMNS)
+    return _written(_warehouse(spark, folder, ("delivery_feed",)), "stg.api_deliveries").select(*staging.DELIVERY_COLUMNS)
 
 
 # ------------------------------------------------------------------- detail
 
 def dds_users(spark: SparkSession, folder: str) -> DataFrame:
-    return _load(spark, folder).users
+    return _written(_warehouse(spark, folder, ("user_docs",), ("dds_users",)), "dds.dm_users")
 
 
 def dds_timestamps(spark: SparkSession, folder: str) -> DataFrame:
-    return _load(spark, folder).timestamps
+    return _written(_warehouse(spark, folder, SALES_FEEDS, SALES_LOADS), "dds.dm_timestamps")
 
 
 def dds_restaurants(spark: SparkSession, folder: str) -> DataFrame:
-    return _load(spark, folder).restaurants
+    return _written(_warehouse(spark, folder, ("restaurant_docs",), ("dds_restaurants",)), "dds.dm_restaurants")
 
 
 def dds_products(spark: SparkSession, folder: str) -> DataFrame:
-    return _load(spark, folder).products
+    return _written(_warehouse(spark, folder, ("restaurant_docs",), ("dds_restaurants", "dds_products")), "dds.dm_products")
 
 
 def dds_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return _load(spark, folder).orders
+    return _written(_warehouse(spark, folder, SALES_FEEDS, SALES_LOADS), "dds.dm_orders")
 
 
 def dds_product_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return _load(spark, folder).fact
+    return _written(_warehouse(spark, folder, SALES_FEEDS, SALES_LOADS), "dds.fct_product_sales")
 
 
 def dds_couriers(spark: SparkSession, folder: str) -> DataFrame:
-    return _load(spark, folder).couriers
+    return _written(_warehouse(spark, folder, ("courier_feed",), ("dds_couriers",)), "dds.dm_couriers")
 
 
 def dds_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    return _load(spark, folder).deliveries
+    loaded = _warehouse(spark, folder, ("courier_feed", "delivery_feed"), ("dds_couriers", "dds_deliveries"))
+    return _written(loaded, "dds.dm_deliveries").select(*model.DELIVERY_COLUMNS)
 
 
 def order_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,19 +135,17 @@ def current_menus(spark: SparkSession, folder: str) -> DataFrame:
 
 def surrogate_key_assign(spark: SparkSession, folder: str) -> DataFrame:
     """Integer ids for the order dimension, in order of (order_ts, order_key)."""
-    keys = assign_surrogate_keys(None, _load(spark, folder).orders, "order_key", ["order_ts", "order_key"],
-                                 "order_id")
-    return keys.select("order_key", "order_id")
+    return _written(_warehouse(spark, folder, SALES_FEEDS, SALES_LOADS), "dds.order_key_map")
 
 
 # -------------------------------------------------------------------- marts
 
 def settlement_report(spark: SparkSession, folder: str) -> DataFrame:
-    return _load(spark, folder).settlement
+    return _warehouse(spark, folder, SALES_FEEDS, SALES_LOADS + ("settlement_report",)).settlement_report()
 
 
 def courier_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    return _load(spark, folder).ledger
+    return _warehouse(spark, folder, LEDGER_FEEDS, LEDGER_LOADS).courier_ledger()
 
 
 def settlement_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,6 +209,11 @@ def courier_rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.courier_rating_distribution(_load(spark, folder).deliveries)
 
 
+def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every price change of each product, to explain what the price audit finds."""
+    return analytics.product_price_history(_load(spark, folder).products)
+
+
 def order_price_audit(spark: SparkSession, folder: str) -> DataFrame:
     load = _load(spark, folder)
     return analytics.order_price_audit(model.fact_lines(load.parsed_orders, load.orders), load.products)
@@ -229,13 +252,22 @@ def late_deliveries_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def canonical_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.canonical_documents(read_feed(spark, folder, "order_docs"))
+    """Canonical text of every valid order document; malformed ones are set aside."""
+    docs = read_feed(spark, folder, "order_docs")
+    refresh.new_warehouse(spark, "canonical").quarantine(
+        malformed_rows(docs, "stage_order_docs"), ["stage_order_docs"])
+    return audits.canonical_documents(docs)
 
 
 def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows each load of a full load sets aside, counted by load and reason."""
-    return _load(spark, folder).quarantine().groupBy("load", "reason").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"))
+    """Rows each load of a full load sets aside, counted by load and reason.
+
+    The rows themselves go to the quarantine table with the time.
+    """
+    rows = _load(spark, folder).quarantine().checkpoint()
+    counts = rows.groupBy("load", "reason").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    refresh.new_warehouse(spark, "quarantine").quarantine(rows, [row.load for row in counts.select("load").distinct().collect()])
+    return counts
 
 
 # ------------------------------------------------------------------- checks

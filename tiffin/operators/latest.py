@@ -31,22 +31,3 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     winner = df.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("_winner"))
     return winner.select(*keys, *[F.col(f"_winner.{c}").alias(c) for c in fields])
 
-
-def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Merge a batch into a table: per key the greatest row by ``order`` wins."""
-    cols = target.columns
-    return latest_by_key(target.unionByName(batch.select(*cols)), keys, order).select(*cols)
-
-
-def replace_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Last write wins: batch rows replace target rows with the same key."""
-    cols = target.columns
-    kept = target.join(batch.select(*keys).distinct(), list(keys), "left_anti")
-    return kept.unionByName(batch.select(*cols))
-
-
-def insert_if_absent(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """First write wins: only keys the target lacks are added."""
-    cols = target.columns
-    fresh = batch.select(*cols).join(target.select(*keys), list(keys), "left_anti")
-    return target.unionByName(fresh)

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.functions.jsonfields import JSON_STRING
 from tiffin.functions.timefields import whole_seconds_between
 from tiffin.operators.ordering import prior_high_water
 from tiffin.plans.staging import valid_documents
@@ -84,13 +85,23 @@ def late_deliveries_report(delivery_feed: DataFrame) -> DataFrame:
 # A string value that is a time with a fraction of a second, as it appears in
 # serialised JSON: the quote, the time to the second, the fraction, the quote.
 _FRACTIONAL_TIME = r'"(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})\.\d+"'
+# A JSON string, or a number outside strings.
+_STRING_OR_NUMBER = f"({JSON_STRING})|(-?[0-9][0-9.eE+-]*)"
+# Control characters never stand unescaped in JSON, so they can mark numbers.
+_OPEN, _CLOSE = "\x01", "\x02"
 
 
 def canonical_documents(docs: DataFrame) -> DataFrame:
     """Every distinct valid document version as canonical JSON text: keys
     sorted at every depth, no white space, non-ASCII text unescaped, and time
-    strings cut to whole seconds. Equal documents get equal text."""
+    strings cut to whole seconds. Equal documents get equal text.
+
+    Numbers travel through the parser as marked strings, so 100.0 and 1e3 keep their
+    spelling. A document that repeats a key cannot be sorted and stays as sent.
+    """
     valid = valid_documents(docs).select("object_id", "update_ts", "object_value").distinct()
-    canonical = F.to_json(F.try_parse_json("object_value"))
+    marked = F.regexp_replace("object_value", _STRING_OR_NUMBER, f"$1{_OPEN}$2{_CLOSE}")
+    marked = F.regexp_replace(F.replace(marked, F.lit(_OPEN + _CLOSE)), f"{_OPEN}([^{_CLOSE}]*){_CLOSE}", r'"\\u0001$1"')
+    canonical = F.regexp_replace(F.to_json(F.try_parse_json(marked)), r'"\\u0001([^"]*)"', "$1")
     return valid.select("object_id", "update_ts",
-                        F.regexp_replace(canonical, _FRACTIONAL_TIME, '"$1"').alias("canonical"))
+                        F.regexp_replace(F.coalesce(canonical, "object_value"), _FRACTIONAL_TIME, '"$1"').alias("canonical"))

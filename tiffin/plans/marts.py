@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from tiffin.functions.money import (COURIER_TIP_SHARE, courier_order_pay, money, processing_fee, restaurant_reward,
                                     tier_floor, tier_share)
 from tiffin.functions.timefields import month_key
-from tiffin.operators.joins import join_dimension
 from tiffin.plans.model import CLOSED, quarantine_rows
 
 RESTAURANT_NAME_WIDTH = 50
@@ -36,8 +35,7 @@ LEDGER_COLUMNS = ["courier_id", "settlement_year", "settlement_month", "courier_
 def closed_order_sales(fact: DataFrame, orders: DataFrame) -> DataFrame:
     """Per CLOSED order: restaurant, time, and exact sums of its fact rows.
 
-    Counts of orders downstream are distinct order keys: a key that occurs
-    twice in a dimension multiplies the sums, as a join does, but is one order.
+    One row per order, so counting rows downstream counts orders.
     """
     per_order = fact.groupBy("order_key").agg(
         F.sum("total_sum").alias("_t"), F.sum("bonus_payment").alias("_p"), F.sum("bonus_grant").alias("_g"),
@@ -47,10 +45,10 @@ def closed_order_sales(fact: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def _settlement_groups(fact: DataFrame, orders: DataFrame, restaurants: DataFrame) -> DataFrame:
-    sales = join_dimension(closed_order_sales(fact, orders),
-                           restaurants.select("restaurant_id", "restaurant_name"), "restaurant_id")
+    sales = closed_order_sales(fact, orders).join(
+        restaurants.select("restaurant_id", "restaurant_name"), "restaurant_id")
     return sales.groupBy("restaurant_id", "restaurant_name", F.to_date("order_ts").alias("settlement_date")).agg(
-        F.count_distinct("order_key").alias("_n"), F.sum("_t").alias("_t"), F.sum("_p").alias("_p"),
+        F.count(F.lit(1)).alias("_n"), F.sum("_t").alias("_t"), F.sum("_p").alias("_p"),
         F.sum("_g").alias("_g"))
 
 
@@ -119,7 +117,7 @@ def ledger_lines(deliveries: DataFrame, couriers: DataFrame, orders: DataFrame,
     with_totals = with_order.join(
         totals.select(F.col("order_key").alias("order_id"), "units", F.col("total_sum").alias("order_total")),
         "order_id")
-    lines = join_dimension(with_totals, couriers.select("courier_id", "courier_name"), "courier_id")
+    lines = with_totals.join(couriers.select("courier_id", "courier_name"), "courier_id")
     return lines.select(
         "order_id", "courier_id", "courier_name",
         F.year("order_ts").cast("int").alias("settlement_year"),

@@ -14,7 +14,6 @@ from tiffin.functions.jsonfields import (is_json_object, is_integer_text, parse_
                                          to_number, to_price)
 from tiffin.functions.money import processing_fee
 from tiffin.functions.timefields import micros_text, month_key, open_end, parse_doc_time
-from tiffin.operators.joins import small_side
 from tiffin.operators.latest import latest_by_key
 from tiffin.schemas import BONUS_PAYLOAD, ORDER_DOC, RESTAURANT_DOC, USER_DOC
 
@@ -68,10 +67,9 @@ def dds_orders(parsed_orders: DataFrame, restaurants: DataFrame, users: DataFram
     """Orders whose restaurant, user and timestamp are all in the dimensions.
 
     Lookups are semi-joins, so a repeated dimension key never multiplies an
-    order. The restaurant dimension is broadcast only when proven small; users
-    and timestamps grow with the business and are joined by shuffle.
+    order. Adaptive execution broadcasts a side that turns out small.
     """
-    rest_keys = small_side(restaurants.select("restaurant_id").distinct())
+    rest_keys = restaurants.select("restaurant_id").distinct()
     matched = (
         parsed_orders
         .join(rest_keys, "restaurant_id", "left_semi")
@@ -84,7 +82,7 @@ def dds_orders(parsed_orders: DataFrame, restaurants: DataFrame, users: DataFram
 def orders_waiting(parsed_orders: DataFrame, orders: DataFrame, restaurants: DataFrame, users: DataFrame,
                    timestamps: DataFrame) -> DataFrame:
     """Current orders absent from the order dimension, with the lookups they fail."""
-    rest = small_side(restaurants.select("restaurant_id").distinct()).withColumn("_r", F.lit(True))
+    rest = restaurants.select("restaurant_id").distinct().withColumn("_r", F.lit(True))
     usr = users.select("user_id").distinct().withColumn("_u", F.lit(True))
     tss = timestamps.select(F.col("ts").alias("order_ts")).distinct().withColumn("_t", F.lit(True))
     absent = parsed_orders.join(orders.select("order_key"), "order_key", "left_anti")
@@ -132,11 +130,14 @@ def parse_restaurants(staged_restaurants: DataFrame) -> DataFrame:
 
 def dds_restaurants(staged_restaurants: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Restaurants with a name: active from the document's own update time,
-    open-ended. ``keep`` carries extra staged columns along."""
+    open-ended. Documents that share a restaurant id are one restaurant, as its
+    latest document has it. ``keep`` carries extra staged columns along."""
     doc = parse_json("object_value", RESTAURANT_DOC)
-    parsed = staged_restaurants.select(doc.alias("d"), *keep)
+    named = staged_restaurants.select(doc["_id"].alias("restaurant_id"), "update_ts", "object_value", *keep)
+    latest = latest_by_key(named, ["restaurant_id"], ["update_ts", "object_value"])
+    parsed = latest.select("restaurant_id", doc.alias("d"), *keep)
     return parsed.where(F.col("d.name").isNotNull()).select(
-        F.col("d._id").alias("restaurant_id"),
+        "restaurant_id",
         F.col("d.name").alias("restaurant_name"),
         parse_doc_time(F.col("d.update_ts")).alias("active_from"),
         open_end().alias("active_to"),
@@ -160,7 +161,7 @@ def _restaurant_versions(restaurant_docs: DataFrame) -> DataFrame:
 def _menu_elements(restaurant_docs: DataFrame, restaurants: DataFrame) -> DataFrame:
     versions = _restaurant_versions(restaurant_docs)
     parsed = versions.select("object_id", "update_ts", parse_json("object_value", RESTAURANT_DOC).alias("d"))
-    known = small_side(restaurants.select(F.col("restaurant_id").alias("_rid")).distinct())
+    known = restaurants.select(F.col("restaurant_id").alias("_rid")).distinct()
     parsed = parsed.join(known, F.col("d._id") == F.col("_rid"), "left_semi")
     elements = parsed.select("object_id", "update_ts", F.col("d._id").alias("restaurant_id"),
                              F.posexplode("d.menu").alias("pos", "item"))
@@ -326,7 +327,7 @@ def dds_deliveries_with_pull(staged_deliveries: DataFrame, couriers: DataFrame)
     """Finished deliveries of known couriers, one per order: the delivery of
     the latest pull wins, ties to the greater delivery id."""
     done = staged_deliveries.where(F.col("delivery_ts").isNotNull())
-    known = done.join(small_side(couriers.select("courier_id").distinct()), "courier_id", "left_semi")
+    known = done.join(couriers.select("courier_id").distinct(), "courier_id", "left_semi")
     return latest_by_key(known, ["order_id"], ["fetched_at", "delivery_id"],
                          ["order_ts", "courier_id", "delivery_ts", "rate", "sum", "tip_sum"])
 

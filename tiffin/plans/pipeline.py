@@ -136,12 +136,9 @@ class FullLoad:
     def quarantine(self) -> DataFrame:
         """Every row a full load sets aside, with its load and reason."""
         parts = [
-            model.quarantine_rows(staging.malformed_documents(self.feeds.restaurant_docs), "stage_restaurant_docs",
-                                  "malformed_json", _doc_key(), _col("object_value")),
-            model.quarantine_rows(staging.malformed_documents(self.feeds.user_docs), "stage_user_docs",
-                                  "malformed_json", _doc_key(), _col("object_value")),
-            model.quarantine_rows(staging.malformed_documents(self.feeds.order_docs), "stage_order_docs",
-                                  "malformed_json", _doc_key(), _col("object_value")),
+            malformed_rows(self.feeds.restaurant_docs, "stage_restaurant_docs"),
+            malformed_rows(self.feeds.user_docs, "stage_user_docs"),
+            malformed_rows(self.feeds.order_docs, "stage_order_docs"),
             model.restaurants_quarantine(self.staged_restaurants),
             model.products_quarantine(self.feeds.restaurant_docs, self.restaurants),
             model.product_sales_quarantine(self.parsed_orders, self.orders),
@@ -152,10 +149,7 @@ class FullLoad:
         return reduce(DataFrame.unionByName, parts)
 
 
-def _col(name: str):
-    return F.col(name)
-
-
-def _doc_key():
-    """Quarantine key of a document row: its id and change time."""
-    return F.concat_ws("@", "object_id", micros_text(F.col("update_ts")))
+def malformed_rows(docs: DataFrame, load: str) -> DataFrame:
+    """Documents that are no JSON object, as quarantine rows keyed by id and change time."""
+    key = F.concat_ws("@", "object_id", micros_text(F.col("update_ts")))
+    return model.quarantine_rows(staging.malformed_documents(docs), load, "malformed_json", key, F.col("object_value"))

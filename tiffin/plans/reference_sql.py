@@ -48,7 +48,9 @@ m_restaurants AS (
          json_extract_string(object_value, '$.name') AS restaurant_name,
          TRY_CAST(substr(json_extract_string(object_value, '$.update_ts'), 1, 19) AS TIMESTAMP) AS active_from,
          TIMESTAMP '2099-12-31 00:00:00' AS active_to
-  FROM restaurant_docs_current
+  FROM (SELECT * FROM restaurant_docs_current
+        QUALIFY row_number() OVER (PARTITION BY json_extract_string(object_value, '$._id')
+                                   ORDER BY update_ts DESC, object_value DESC) = 1)
   WHERE json_extract_string(object_value, '$.name') IS NOT NULL),
 m_timestamps AS (
   SELECT DISTINCT order_ts AS ts FROM cur_orders WHERE status = 'CLOSED' AND order_ts IS NOT NULL),
@@ -163,6 +165,15 @@ DDS_RESTAURANTS_SQL = _with_model("SELECT restaurant_id, restaurant_name, active
 DDS_PRODUCTS_SQL = _with_model("""
 SELECT product_id, active_from, product_name, product_price, restaurant_id, active_to FROM m_products""")
 
+PRODUCT_PRICE_HISTORY_SQL = _with_model("""
+, priced AS (
+  SELECT *, lag(product_price) OVER (PARTITION BY product_id ORDER BY active_from) AS before FROM m_products)
+SELECT product_id, active_from AS valid_from,
+       coalesce(lead(active_from) OVER (PARTITION BY product_id ORDER BY active_from),
+                TIMESTAMP '2099-12-31 00:00:00') AS valid_to,
+       restaurant_id, product_name, before AS previous_price, product_price AS price
+FROM priced WHERE before IS DISTINCT FROM product_price""")
+
 DDS_ORDERS_SQL = _with_model("SELECT order_key, order_status, restaurant_id, user_id, order_ts FROM m_orders")
 
 DDS_PRODUCT_SALES_SQL = _with_model("""
@@ -621,6 +632,7 @@ REFERENCE_SQL: dict[str, str] = {
     "dds_timestamps": DDS_TIMESTAMPS_SQL,
     "dds_restaurants": DDS_RESTAURANTS_SQL,
     "dds_products": DDS_PRODUCTS_SQL,
+    "product_price_history": PRODUCT_PRICE_HISTORY_SQL,
     "dds_orders": DDS_ORDERS_SQL,
     "dds_product_sales": DDS_PRODUCT_SALES_SQL,
     "dds_couriers": DDS_COURIERS_SQL,

@@ -29,7 +29,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -38,12 +38,11 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.jsonfields import is_json_object, parse_json
 from tiffin.functions.timefields import micros_text, month_key, ntz_literal, open_end, parse_doc_time
-from tiffin.operators.keys import assign_surrogate_keys
+from tiffin.operators.keys import assign_surrogate_keys, duplicate_ids
 from tiffin.operators.latest import latest_by_key
 from tiffin.plans import marts, model, staging
-from tiffin.schemas import BONUS_PAYLOAD, ORDER_DOC, TABLES_BY_NAME, USER_DOC
+from tiffin.schemas import BONUS_PAYLOAD, ORDER_DOC, USER_DOC
 from tiffin.session import shared_folder
-from tiffin.sources.batches import ID_CURSOR_START, TIME_CURSOR_START
 from tiffin.sources.catalog import WarehouseTables, bucket_of
 from tiffin.sources.feeds import Feeds, read_feed
 
@@ -99,23 +98,34 @@ class Warehouse:
     """The warehouse under ``root``; see the module docstring for the flow.
 
     ``buckets`` sets how many key buckets the upserted tables are split into
-    (more for larger tables, so a batch rewrites a smaller share of each).
+    (more for larger tables, so a batch rewrites a smaller share of each). The
+    number is kept with a new warehouse; an existing one can't be opened with another.
     ``stop_after_write`` names loads that should stop once, after writing
     their rows and before saving their cursor, as a crash would.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS, name: str | None = None,
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None, name: str | None = None,
                  stop_after_write: Iterable[str] = ()):
         self.spark = spark
         self.tables = WarehouseTables(spark, root, name)
         self.tables.create_layers()
-        self.buckets = buckets
         self.stop_after_write = set(stop_after_write)
         self._check_counts: dict[str, dict[str, int]] = {}
         self._cursor_cache: dict[str, dict[str, dict]] = {}
         self._months_cache: dict[tuple, set[str]] = {}
+        self.buckets = self._settle_buckets(buckets)
         shared_folder(spark)
 
+    def _settle_buckets(self, wanted: int | None) -> int:
+        """The bucket count the tables were made with; rows would double under another."""
+        saved = self.cursor("stg", "warehouse").get("buckets")
+        if saved is None:
+            saved = wanted or DEFAULT_BUCKETS
+            self._save_cursor("stg", "warehouse", {"buckets": saved})
+        if wanted not in (None, saved):
+            raise ValueError(f"this warehouse has {saved} buckets, not {wanted}")
+        return saved
+
     # ------------------------------------------------------------ cursors
     def _cursor_table(self, layer: str) -> str:
         return f"{layer}.srv_wf_settings"
@@ -167,37 +177,50 @@ class Warehouse:
         for load, (feed, field, column) in STAGE_SOURCES.items():
             df = read_feed(self.spark, folder, feed)
             value = saved.get(load, {}).get(field)
-            if value is None:
-                value = TIME_CURSOR_START if _is_time_cursor(field) else ID_CURSOR_START
-            elif _is_time_cursor(field):
-                value = dt.datetime.strptime(value, "%Y-%m-%d %H:%M:%S.%f")
-            picked[feed] = df.where(F.col(column) > ntz_literal(value))
+            if value is not None:
+                if _is_time_cursor(field):
+                    value = dt.datetime.strptime(value, "%Y-%m-%d %H:%M:%S.%f")
+                df = df.where(F.col(column) > ntz_literal(value))
+            picked[feed] = df
         return Feeds(**picked)
 
-    def load(self, feeds: Feeds) -> None:
-        """Carry one batch of feed rows through staging, detail and marts."""
+    def load(self, feeds: Feeds, loads: Collection[str] = DETAIL_LOADS + MART_LOADS) -> None:
+        """Carry one batch of feed rows through staging and the named detail and mart loads."""
         batch = self._next_batch()
         self.stage(feeds, batch)
-        self.model()
+        self.model(loads)
 
     # ----------------------------------------------------------- staging
     def _bucketed(self, df: DataFrame, key: str) -> DataFrame:
         return df.withColumn("_bucket", bucket_of(F.col(key), self.buckets))
 
     def _merge(self, table: str, batch_rows: DataFrame, keys: list[str], order: list[str]) -> None:
-        """Merge batch rows into the touched buckets of a staging table."""
-        batch_rows = batch_rows.persist(StorageLevel.MEMORY_AND_DISK)
+        """Merge batch rows into the touched buckets of a staging table.
+
+        Rows the table already holds are left out first, so what is sent again
+        rewrites nothing and does not count as a change.
+        """
+        batch_rows = self._unseen(table, batch_rows).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             touched = [r[0] for r in batch_rows.select("_bucket").distinct().collect()]
             if not touched:
                 return
             current = self.tables.read(table).where(F.col("_bucket").isin(touched))
             cols = current.columns
-            merged = latest_by_key(current.unionByName(batch_rows.select(*cols)), keys, order + ["_batch"])
+            merged = latest_by_key(current.unionByName(batch_rows.select(*cols)), keys, order)
             self.tables.write(table, merged.select(*cols))
         finally:
             batch_rows.unpersist()
 
+    def _unseen(self, table: str, batch_rows: DataFrame) -> DataFrame:
+        """Batch rows that differ from every row of the table."""
+        held = self.tables.read(table)
+        given = [c for c in held.columns if c not in ("_batch", "_bucket", "_prev_months", "_prev_orders")]
+        # The bucket prunes the scan; a digest compares the rest, nulls included.
+        digest = F.sha2(F.to_json(F.struct(*given), {"ignoreNullFields": "false"}), 256)
+        return batch_rows.withColumn("_digest", digest).join(
+            held.select("_bucket", digest.alias("_digest")), ["_bucket", "_digest"], "left_anti").drop("_digest")
+
     def _high_water(self, df: DataFrame, column: str):
         return df.agg(F.max(column)).first()[0]
 
@@ -220,18 +243,18 @@ class Warehouse:
         stamp = F.lit(batch).cast("bigint").alias("_batch")
         if feeds.bonus_ranks is not None:
             rows = self._bucketed(staging.stage_bonus_ranks(feeds.bonus_ranks).select("*", stamp), "id")
-            self._merge("stg.bonussystem_ranks", rows, ["id"], staging.RANK_COLUMNS[1:])
+            self._merge("stg.bonussystem_ranks", rows, ["id"], ["_batch"])
             self._save_stage_cursor("stage_bonus_ranks", self._high_water(feeds.bonus_ranks, "id"))
         if feeds.bonus_users is not None:
             rows = self._bucketed(staging.stage_bonus_users(feeds.bonus_users).select("*", stamp), "id")
-            self._merge("stg.bonussystem_users", rows, ["id"], ["order_user_id"])
+            self._merge("stg.bonussystem_users", rows, ["id"], ["_batch"])
             self._save_stage_cursor("stage_bonus_users", self._high_water(feeds.bonus_users, "id"))
         if feeds.bonus_outbox is not None:
             events = staging.stage_bonus_events(feeds.bonus_outbox)
             order_id = F.when(is_json_object("event_value"),
                               parse_json("event_value", BONUS_PAYLOAD)["order_id"]).alias("_order_id")
             rows = self._bucketed(events.select("*", order_id, stamp), "id")
-            self._merge("stg.bonussystem_events", rows, ["id"], staging.EVENT_COLUMNS[1:])
+            self._merge("stg.bonussystem_events", rows, ["id"], ["_batch"])
             self._save_stage_cursor("stage_bonus_events", self._high_water(feeds.bonus_outbox, "id"))
         if feeds.restaurant_docs is not None:
             self._stage_documents(feeds.restaurant_docs, "stage_restaurant_docs", "stg.ordersystem_restaurants",
@@ -248,7 +271,12 @@ class Warehouse:
         if feeds.delivery_feed is not None:
             latest = staging.stage_deliveries_with_pull(feeds.delivery_feed)
             rows = self._bucketed(latest.select(
-                "*", bucket_of(F.col("order_id"), self.buckets).alias("_order_bucket"), stamp), "delivery_id")
+                "*", F.array().cast("array<string>").alias("_prev_orders"), stamp), "delivery_id")
+            # A delivery that moves to another order still has to be taken from the old one.
+            held = self.tables.read("stg.api_deliveries").select("delivery_id", "_bucket", F.array_union(
+                F.coalesce("_prev_orders", F.array().cast("array<string>")), F.array("order_id")).alias("_held"))
+            rows = rows.join(held, ["delivery_id", "_bucket"], "left").withColumn(
+                "_prev_orders", F.coalesce("_held", "_prev_orders")).drop("_held")
             self._merge("stg.api_deliveries", rows, ["delivery_id"],
                         ["fetched_at", "delivery_ts", "rate", "order_id", "order_ts", "courier_id", "address", "sum",
                          "tip_sum"])
@@ -300,13 +328,14 @@ class Warehouse:
                 doc["restaurant"]["id"].alias("_restaurant_id"),
                 doc["user"]["id"].alias("_user_id"),
                 F.transform(doc["order_items"], lambda i: i["id"]).alias("_product_ids"),
-                stamp), "object_id").persist(StorageLevel.MEMORY_AND_DISK)
+                stamp), "object_id")
+            rows = self._unseen(table, rows).persist(StorageLevel.MEMORY_AND_DISK)
             touched = [r[0] for r in rows.select("_bucket").distinct().collect()]
             if touched:
                 current = self.tables.read(table).where(F.col("_bucket").isin(touched))
                 cols = current.columns
                 merged = latest_by_key(current.unionByName(rows.select(*cols)), ["object_id"],
-                                       ["update_ts", "object_value", "_batch"])
+                                       ["update_ts", "object_value"])
                 before = current.select("object_id", F.col("_order_month").alias("_old_month"),
                                         F.col("_prev_months").alias("_old_prev"))
                 moved = merged.join(before, "object_id", "left")
@@ -349,22 +378,22 @@ class Warehouse:
             _LOG.warning("%s: %d rows break rule %s", load, found, rule)
             self._check_counts.setdefault(load, {})[rule] = found
 
-    def model(self) -> None:
-        """Bring the detail layer and both marts up to date with staging.
+    def model(self, loads: Collection[str] = DETAIL_LOADS + MART_LOADS) -> None:
+        """Bring the named detail and mart loads up to date with staging.
 
         Every load works from the staged rows changed since its own cursor and
         from the current tables, so a run stopped anywhere is completed by the
         next one.
         """
+        if not loads:
+            return
         latest = {s: self._latest_batch(s) for s in STAGED_TABLE}
-        self._users(latest)
-        self._restaurants(latest)
-        self._products(latest)
-        self._couriers(latest)
-        self._deliveries(latest)
-        self._sales(latest)
-        self._settlement(latest)
-        self._ledger(latest)
+        steps = {"dds_users": self._users, "dds_restaurants": self._restaurants, "dds_products": self._products,
+                 "dds_couriers": self._couriers, "dds_deliveries": self._deliveries, "dds_sales": self._sales,
+                 "settlement_report": self._settlement, "courier_ledger": self._ledger}
+        for load, step in steps.items():
+            if load in loads:
+                step(latest)
 
     @staticmethod
     def _keys(values) -> list:
@@ -408,9 +437,10 @@ class Warehouse:
         """Rebuild the product versions of every restaurant with a changed
         document, from all of that restaurant's staged versions."""
         load, source = "dds_products", "stage_restaurant_docs"
-        changed_ids = self._changed(load, source).select("object_id").distinct()
-        versions = self.tables.read("stg.ordersystem_restaurant_versions").join(changed_ids, "object_id",
-                                                                                "left_semi")
+        # An older version that arrives late is no change of the latest document, but has products too.
+        every = self.tables.read("stg.ordersystem_restaurant_versions")
+        changed_ids = every.where(F.col("_batch") > self._consumed(load, source)).select("object_id").distinct()
+        versions = every.join(changed_ids, "object_id", "left_semi")
         restaurants = self.tables.read("dds.dm_restaurants")
         docs = versions.select(*staging.DOC_COLUMNS)
         self.quarantine(model.products_quarantine(docs, restaurants), ["dds_products"])
@@ -442,29 +472,32 @@ class Warehouse:
         if touched:
             staged = self.tables.read(STAGED_TABLE[source]).where(F.col("_bucket").isin(touched))
             self.quarantine(model.couriers_quarantine(staged), ["dds_couriers"])
-            self.tables.write("dds.dm_couriers", model.dds_couriers(staged).withColumn(
-                "_bucket", bucket_of(F.col("courier_id"), self.buckets)))
+            self.tables.rewrite("dds.dm_couriers", self._bucketed(model.dds_couriers(staged), "courier_id"),
+                                [{"_bucket": bucket} for bucket in touched])
         self._commit_load(load, [source], latest)
 
     def _changed_delivery_orders(self, load: str) -> DataFrame:
-        """Orders whose staged delivery, or whose courier, changed since the cursor."""
+        """Orders whose staged delivery, or whose courier, changed since the cursor,
+        with the orders a changed delivery belonged to before."""
         staged = self.tables.read(STAGED_TABLE["stage_deliveries"])
         couriers = self._changed(load, "stage_couriers").select("courier_id").distinct()
         by_courier = staged.join(couriers, "courier_id", "left_semi")
+        orders = F.array_union(F.array("order_id"), F.coalesce("_prev_orders", F.array().cast("array<string>")))
         return self._changed(load, "stage_deliveries").unionByName(by_courier).select(
-            "order_id", "_order_bucket").distinct()
+            F.explode(orders).alias("order_id")).distinct()
 
     def _deliveries(self, latest) -> None:
         """Rebuild the delivery buckets of orders whose deliveries or couriers changed."""
         load = "dds_deliveries"
-        touched = self._touched_buckets(self._changed_delivery_orders(load), "_order_bucket")
+        order_bucket = bucket_of(F.col("order_id"), self.buckets)
+        touched = self._touched_buckets(self._changed_delivery_orders(load).select(order_bucket.alias("_bucket")))
         if touched:
-            rows = self.tables.read(STAGED_TABLE["stage_deliveries"]).where(F.col("_order_bucket").isin(touched))
+            rows = self.tables.read(STAGED_TABLE["stage_deliveries"]).where(order_bucket.isin(touched))
             couriers = self.tables.read("dds.dm_couriers")
             self.quarantine(model.deliveries_quarantine(rows, couriers), ["dds_deliveries"])
             winners = model.dds_deliveries_with_pull(rows, couriers)
-            self.tables.write("dds.dm_deliveries", winners.withColumn(
-                "_bucket", bucket_of(F.col("order_id"), self.buckets)))
+            self.tables.rewrite("dds.dm_deliveries", self._bucketed(winners, "order_id"),
+                                [{"_bucket": bucket} for bucket in touched])
         self._commit_load(load, ["stage_deliveries", "stage_couriers"], latest)
 
     def _months_of(self, order_ids: DataFrame) -> DataFrame:
@@ -549,6 +582,8 @@ class Warehouse:
         if touched:
             kept = existing.where(F.col("_bucket").isin(touched))
             self.tables.write("dds.order_key_map", kept.unionByName(added.select(*kept.columns)))
+        if not duplicate_ids(self.tables.read("dds.order_key_map"), "order_id").isEmpty():
+            raise ValueError("two orders have the same id")
 
     def _settlement(self, latest) -> None:
         load = "settlement_report"
@@ -614,6 +649,3 @@ def _negative_measures(fact: DataFrame) -> DataFrame:
     measures = ["count", "price", "total_sum", "bonus_payment", "bonus_grant"]
     return fact.where(reduce(lambda a, b: a | b, [F.col(c) < 0 for c in measures]))
 
-
-def table_spec(name: str):
-    return TABLES_BY_NAME[name]

@@ -112,7 +112,7 @@ WAREHOUSE_TABLES: tuple[TableSpec, ...] = (
     TableSpec("stg", "api_deliveries",
               "delivery_id STRING, order_id STRING, order_ts TIMESTAMP_NTZ, courier_id STRING, address STRING, "
               "delivery_ts TIMESTAMP_NTZ, rate INT, sum INT, tip_sum INT, fetched_at TIMESTAMP_NTZ, "
-              "_order_bucket INT, _batch BIGINT, _bucket INT", ("_bucket",)),
+              "_prev_orders ARRAY<STRING>, _batch BIGINT, _bucket INT", ("_bucket",)),
     TableSpec("stg", "srv_quarantine",
               "reason STRING, record_key STRING, payload STRING, quarantined_at TIMESTAMP_NTZ, load STRING",
               ("load",)),

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.timefields import ntz_literal
-from tiffin.operators.latest import latest_by_key
 from tiffin.operators.ordering import global_positions
 
 ID_CURSOR_START = -1
@@ -65,11 +64,6 @@ def api_pages(served: DataFrame, key: str, page_size: int = API_PAGE_SIZE) -> Da
     return positioned.withColumn("page_no", F.floor((F.col("_pos") - 1) / F.lit(page_size)).cast("int")).drop("_pos")
 
 
-def latest_pull(feed: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """Per key, the row of the latest pull (``order`` breaks ties)."""
-    return latest_by_key(feed, [key], order)
-
-
 def look_back_window(df: DataFrame, as_of: dt.datetime, ts_col: str, days: int = LOOK_BACK_DAYS) -> DataFrame:
     """Rows with ``as_of - days <= ts < as_of``; the bounds are fixed once per run."""
     start = as_of - dt.timedelta(days=days)

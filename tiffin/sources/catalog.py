@@ -55,15 +55,28 @@ class WarehouseTables:
         return f"{self.root}/{layer}/{name}"
 
     def create_layers(self) -> DataFrame:
-        """Create the databases and every table if missing; safe to repeat."""
+        """Create the databases and every table if missing; safe to repeat.
+
+        A table whose files another session has written is opened with all its rows.
+        """
         for layer in sorted({spec.layer for spec in self.specs.values()}):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION '{self.root}/{layer}'")
         for spec in self.specs.values():
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.qualified(spec.qualified)} ({spec.columns}) USING parquet "
-                f"PARTITIONED BY ({', '.join(spec.partitions)}) LOCATION '{self.location(spec.qualified)}'")
+            name = self.qualified(spec.qualified)
+            if self.spark.catalog.tableExists(name):
+                continue
+            self.spark.sql(f"CREATE TABLE {name} ({spec.columns}) USING parquet "
+                           f"PARTITIONED BY ({', '.join(spec.partitions)}) LOCATION '{self.location(spec.qualified)}'")
+            if self._is_on_disk(spec.qualified):
+                # Another process wrote this table; its catalog may not be ours.
+                self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         return self.describe()
 
+    def _is_on_disk(self, table: str) -> bool:
+        context = self.spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(self.location(table))
+        return path.getFileSystem(context._jsc.hadoopConfiguration()).exists(path)
+
     def describe(self) -> DataFrame:
         rows = [(spec.layer, spec.name, self.qualified(spec.qualified), ", ".join(spec.partitions),
                  len(table_columns(spec))) for spec in self.specs.values()]
@@ -118,7 +131,3 @@ def bucket_of(col, buckets: int):
     """The bucket of a key: a stable hash modulo the bucket count."""
     return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
 
-
-def partitions_of(df: DataFrame, spec: TableSpec) -> list[dict]:
-    """Distinct partition values of ``df`` (at most one row per partition)."""
-    return [r.asDict() for r in df.select(*spec.partitions).distinct().collect()]

@@ -50,6 +50,3 @@ def refresh_from_streams(warehouse: Warehouse, folder: str, checkpoint_root: str
         stream = feed_stream(warehouse.spark, folder, feed, max_files_per_trigger)
         run_batches(stream, refresh, f"{checkpoint_root}/{feed}")
 
-
-def staged_table(spark: SparkSession, warehouse: Warehouse, table: str, columns: list[str]) -> DataFrame:
-    return warehouse.tables.read(table).select(*columns)
