@@ -21,14 +21,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.tokens import Texts, Words, mix, prefix_sums, signed, slices, span_hashes
 from tiffin.session import shared_folder
 
 NO_ID = -(1 << 63)
-FILTER_BITS = 1 << 26
+FILTER_BITS = 1 << 25
 COORDINATES = "id long, place long, size long"
 
 
@@ -173,43 +173,33 @@ def with_coordinates(documents: DataFrame) -> DataFrame:
                             version.alias("version"), text.alias("text"))
 
 
-def _slot(id_: Column) -> Column:
-    return F.pmod(F.xxhash64(id_), F.lit(FILTER_BITS))
-
-
-def may_hold(rows: DataFrame) -> Column:
-    """A condition on ``id`` that holds for every id in ``rows`` and few others.
+def split_by_ids(texts: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``texts`` that may have an ``id`` of ``rows`` (few others among them), and the rest.
 
     It spares texts that a join has nothing for the shuffle. The ids are marked in
     a bit table of fixed size, so what is broadcast does not grow with them.
     """
-    page = 1 << 15  # bits of one aggregated piece
-    slot = _slot(F.col("id"))
+    page = 1 << 15  # bits of one piece of the table
+    slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
     pieces = rows.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / page).alias("piece")).agg(
-        F.bitmap_construct_agg(F.col("slot") % page).alias("bits")).collect()
-    table = np.zeros(FILTER_BITS // 8, np.uint8)
-    for piece in pieces:
-        table[piece.piece * page // 8:(piece.piece + 1) * page // 8] = np.frombuffer(piece.bits, np.uint8)
-    shared = rows.sparkSession.sparkContext.broadcast(table)
-
-    def marked(slots: pa.Array) -> pa.Array:
-        place = slots.to_numpy()
-        return pa.array((shared.value[place >> 3] >> (place & 7) & 1).astype(bool))
-
-    return F.arrow_udf(marked, "boolean")(slot)
+        F.bitmap_construct_agg(F.col("slot") % page).alias("bits")).checkpoint()
+    marked = texts.join(F.broadcast(pieces), F.floor(slot / page) == F.col("piece"), "left")
+    byte = F.conv(F.hex(F.substring("bits", (slot % page / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    held = F.coalesce(F.getbit(byte, (slot % 8).cast("int")) == 1, F.lit(False))
+    return marked.where(held).select(texts.columns), marked.where(~held).select(texts.columns)
 
 
 def with_opened(texts: DataFrame, opened: DataFrame) -> DataFrame:
     """The texts that have ``opened`` paths, with these as ``spans``."""
-    return texts.where(may_hold(opened)).join(spans_by_text(opened), ["id", "version"]).select("id", "version", "text", "spans")
+    held, _ = split_by_ids(texts, opened)
+    return held.join(spans_by_text(opened), ["id", "version"]).select("id", "version", "text", "spans")
 
 
 def with_spans(texts: DataFrame, found: DataFrame) -> DataFrame:
     """``texts`` with the ``spans`` that ``found`` has for them, null for the others."""
-    spans = spans_by_text(found)
-    listed = may_hold(found)
-    return texts.where(listed).join(spans, ["id", "version"], "left").unionByName(
-        texts.where(~listed).withColumn("spans", F.lit(None).cast("array<bigint>")))
+    held, others = split_by_ids(texts, found)
+    return held.join(spans_by_text(found), ["id", "version"], "left").unionByName(
+        others.withColumn("spans", F.lit(None).cast("array<bigint>")))
 
 
 def _windows(units: Callable[[Texts], Words], window: int):
