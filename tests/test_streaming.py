@@ -6,8 +6,10 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+import feeds as fx
 from tiffin.plans import staging
 from tiffin.plans.warehouse import Warehouse
 from tiffin.sources.feeds import read_feed
@@ -51,3 +53,17 @@ def test_bonus_flow_stream_over_several_files(spark, small_folder):
     total = views.bonus_flow().agg(F.sum("events")).first()[0]
     payloads = events.where(F.get_json_object("event_value", "$.product_payments").isNotNull()).count()
     assert total == payloads
+
+
+def test_a_view_stopped_before_its_rebuild_is_completed_by_the_replay(spark, monkeypatch):
+    # A made-up order that moves from December to January; the first try stops after the state is saved.
+    views = LiveViews(spark, tempfile.mkdtemp(prefix="tiffin-live-"), buckets=2)
+    old, new = (fx.make_feeds(spark, order_docs=[fx.order("o1", "r1", "u1", f"{day} 10:00:00", "CLOSED", [("p1", 1, 1)], f"{day} 11:00:00")]
+                              ).order_docs for day in ("2023-12-31", "2024-01-02"))
+    views.apply_orders(old)
+    with monkeypatch.context() as patch:
+        patch.setattr(views, "_rebuild", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            views.apply_orders(new)
+    views.apply_orders(new)
+    assert [str(r.order_date) for r in views.restaurant_daily_sales().collect()] == ["2024-01-02"]

@@ -45,6 +45,8 @@ LIVE_TABLES: tuple[TableSpec, ...] = (
     TableSpec("live", "bonus_flow",
               "events BIGINT, bonus_payment DECIMAL(30,5), bonus_grant DECIMAL(30,5), event_date DATE",
               ("event_date",)),
+    # Months of a view that a batch has touched and not finished rebuilding.
+    TableSpec("live", "pending_months", "month STRING, view STRING", ("view",)),
 )
 
 
@@ -58,25 +60,36 @@ class LiveViews:
         self.tables = WarehouseTables(spark, self.root, specs=LIVE_TABLES)
         self.tables.create_layers()
 
-    def _merge_state(self, table: str, rows: DataFrame, key: str, order: list[str],
-                     group_cols: list[str]) -> DataFrame:
-        """Merge rows into a state table; return the groups (by
-        ``group_cols``) of every replaced and every new version."""
+    def _merge_state(self, table: str, rows: DataFrame, key: str, order: list[str], time: str, view: str) -> list[str]:
+        """Merge rows into a state table; return the months of ``view`` to rebuild:
+        those of every replaced and every new version, by ``time``.
+
+        The months are written down before the state changes. A batch that is
+        replayed after a stop no longer sees the replaced versions, but finds these.
+        """
+        months = {r.month for r in self.tables.read("live.pending_months").where(F.col("view") == view).collect()}
         rows = rows.withColumn("_bucket", bucket_of(F.col(key), self.buckets)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             touched = [r[0] for r in rows.select("_bucket").distinct().collect()]
             if not touched:
-                return self.spark.createDataFrame([], rows.select(*group_cols).schema)
+                return sorted(months)
             current = self.tables.read(table).where(F.col("_bucket").isin(touched))
-            before = current.join(rows.select(key), key, "left_semi").select(*group_cols)
-            groups = before.unionByName(rows.select(*group_cols)).distinct().checkpoint()
+            before = current.join(rows.select(key), key, "left_semi").select(month_key(F.col(time)))
+            months |= {r[0] for r in before.union(rows.select(month_key(F.col(time)))).distinct().collect() if r[0] is not None}
+            self.tables.write("live.pending_months", self.spark.createDataFrame(
+                [(month, view) for month in sorted(months)], "month string, view string"))
             cols = current.columns
             merged = latest_by_key(current.unionByName(rows.select(*cols)), [key], order)
             self.tables.write(table, merged.select(*cols))
-            return groups
+            return sorted(months)
         finally:
             rows.unpersist()
 
+    def _rebuild(self, view: str, rows: DataFrame, months: list[str]) -> None:
+        """Replace the months of a view and forget that they were pending."""
+        self.tables.rewrite(view, rows, [{"_month": month} for month in months])
+        self.tables.clear("live.pending_months", [{"view": view}])
+
     # -------------------------------------------------- restaurant sales
     def apply_orders(self, docs: DataFrame) -> None:
         latest = staging.stage_documents(docs)
@@ -87,15 +100,12 @@ class LiveViews:
             F.to_date(parse_doc_time(doc["date"])).alias("order_date"),
             doc["final_status"].alias("status"),
             to_number(doc["cost"]).alias("cost"))
-        groups = self._merge_state("live.order_state", rows, "object_id", ["update_ts", "object_value"],
-                                   ["order_date"])
-        months = sorted({r[0] for r in groups.select(month_key(F.col("order_date"))).distinct().collect()
-                         if r[0] is not None})
+        view = "live.restaurant_daily_sales"
+        months = self._merge_state("live.order_state", rows, "object_id", ["update_ts", "object_value"], "order_date", view)
         if not months:
             return
         state = self.tables.read("live.order_state").where(month_key(F.col("order_date")).isin(months))
-        self.tables.rewrite("live.restaurant_daily_sales", restaurant_daily_sales(state),
-                            [{"_month": m} for m in months])
+        self._rebuild(view, restaurant_daily_sales(state), months)
 
     def restaurant_daily_sales(self) -> DataFrame:
         return self.tables.read("live.restaurant_daily_sales").drop("_month")
@@ -104,17 +114,15 @@ class LiveViews:
     def apply_deliveries(self, feed: DataFrame) -> None:
         latest = staging.stage_deliveries_with_pull(feed).withColumn(
             "_month", month_key(F.col("delivery_ts")))
-        groups = self._merge_state(
+        view = "live.courier_hourly_deliveries"
+        months = self._merge_state(
             "live.delivery_state", latest.drop("_month"), "delivery_id",
             ["fetched_at", "delivery_ts", "rate", "order_id", "order_ts", "courier_id", "address", "sum", "tip_sum"],
-            ["delivery_ts"])
-        months = sorted({r[0] for r in groups.select(month_key(F.col("delivery_ts"))).distinct().collect()
-                         if r[0] is not None})
+            "delivery_ts", view)
         if not months:
             return
         state = self.tables.read("live.delivery_state").where(month_key(F.col("delivery_ts")).isin(months))
-        self.tables.rewrite("live.courier_hourly_deliveries", courier_hourly_deliveries(state),
-                            [{"_month": m} for m in months])
+        self._rebuild(view, courier_hourly_deliveries(state), months)
 
     def courier_hourly_deliveries(self) -> DataFrame:
         return self.tables.read("live.courier_hourly_deliveries").drop("_month")
