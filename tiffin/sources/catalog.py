@@ -87,9 +87,14 @@ class WarehouseTables:
         return self.spark.table(self.qualified(table))
 
     def write(self, table: str, df: DataFrame) -> None:
-        """Replace the partitions present in ``df`` with its rows."""
+        """Replace the partitions present in ``df`` with its rows.
+
+        Rows of a partition come together first, so that not every task writes a file
+        into each; Spark splits a partition that is large.
+        """
         spec = self.specs[table]
-        df.select(*table_columns(spec)).write.insertInto(self.qualified(table), overwrite=True)
+        rows = df.select(*table_columns(spec)).hint("rebalance", *[F.col(name) for name in spec.partitions])
+        rows.write.insertInto(self.qualified(table), overwrite=True)
 
     def clear(self, table: str, partitions: list[dict]) -> None:
         """Empty the given partitions (each a mapping of partition column to value)."""
