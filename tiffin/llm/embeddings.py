@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm.components import connected_components
-from tiffin.llm.tiles import linked_sets, tile_pairs
+from tiffin.llm.tiles import linked_sets, tile_pairs, with_tiles
 from tiffin.session import shared_folder
 
 THRESHOLD = 0.93
@@ -120,7 +120,7 @@ def link_embeddings(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFra
     copies = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")).checkpoint()
     distinct = copies.select(F.struct("label", F.size("embedding").alias("size")).alias("class"),
                              F.col("first").alias("vec_id"), "copies", "embedding")
-    tiles = tile_pairs(distinct, "class", "vec_id", TILE_ROWS)
+    tiles = tile_pairs(with_tiles(distinct, "class", "vec_id", TILE_ROWS))
     found = tiles.groupBy("class", "tile_a", "tile_b").applyInArrow(_tile_links(threshold), TILE_RESULT).checkpoint()
     links = found.groupBy(F.col("vec_id").alias("first")).agg(F.sum("links").alias("links"))
     parts = connected_components(found.select(F.col("vec_id").alias("a"), F.col("near").alias("b")))

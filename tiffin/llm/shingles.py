@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm.components import connected_components
-from tiffin.llm.tiles import tile_pairs
+from tiffin.llm.repeats import split_by_ids
+from tiffin.llm.tiles import tile_pairs, with_tiles
 from tiffin.llm.tokens import (BLANK_SEPARATED, LOWER_CODES, Texts, mix, prefix_sums, signed, slices, span_hashes,
                                words_of)
 from tiffin.session import shared_folder
@@ -60,8 +61,9 @@ class Bands:
     """Size classes of sets, and into how many parts each class cuts its sets.
 
     ``percent`` is the threshold. Sets of sizes a <= b that reach it differ in at
-    most (100 - percent) / (100 + percent) * (a + b) shingles. A few spare parts
-    make it rare that only empty parts agree.
+    most (100 - percent) / (100 + percent) * (a + b) shingles. Spare parts, three
+    times as many as are expected to be empty in the smallest sets of a class, make
+    it rare that only empty parts agree.
     """
 
     def __init__(self, percent: int):
@@ -78,7 +80,10 @@ class Bands:
         """(parts, parts that can differ); no parts where only equal sets are linked."""
         largest = self.starts[band + 1] - 1
         differ = (100 - self.percent) * 2 * largest // (100 + self.percent)
-        return (differ + 4 + differ // 200, differ) if differ else (0, 0)
+        if not differ:
+            return 0, 0
+        smallest = self.starts[band] * self.percent / 100
+        return differ + 4 + int(3 * differ * np.exp(-smallest / differ)), differ
 
     def keys(self, hashes: np.ndarray) -> np.ndarray:
         """Keys of a set's parts, for each band a linked set of at least its size can have."""
@@ -277,8 +282,9 @@ def _sets(size: int):
             for lo, hi, texts in slices(batch.column("text")):
                 hashes, rows = shingle_sets(texts, size)
                 sets = [hashes[a:b].tobytes() for a, b in zip(rows[:-1].tolist(), rows[1:].tolist())]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[lo:hi], batch.column("block")[lo:hi],
-                                                  pa.array(sets, pa.binary())], ["doc_id", "block", "shingles"])
+                names = ["doc_id", "block", "tile", "tiles"]
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(name)[lo:hi] for name in names), pa.array(sets, pa.binary())], [*names, "shingles"])
 
     return shingles
 
@@ -306,12 +312,12 @@ def link_shingles(documents: DataFrame, size: int, percent: int) -> DataFrame:
     blocks = connected_components(sharing).select(F.col("node").alias("doc_id"), F.col("component").alias("block"))
     distinct = blocks.join(firsts.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
     crowded = distinct.groupBy("block").count().where("count > 1").select("block")
-    chosen = distinct.join(crowded, "block", "left_semi").checkpoint()
+    chosen = with_tiles(distinct.join(crowded, "block", "left_semi"), "block", "doc_id", TILE_ROWS).checkpoint()
 
-    sets = texts.join(chosen, "doc_id").select("doc_id", "block", "text").mapInArrow(
-        _sets(size), "doc_id long, block long, shingles binary")
-    tiles = tile_pairs(sets.checkpoint(), "block", "doc_id", TILE_ROWS)
-    links = tiles.groupBy("block", "tile_a", "tile_b").applyInArrow(_tile_links(percent), "a long, b long")
+    held, _ = split_by_ids(texts.withColumnRenamed("doc_id", "id"), chosen.select(F.col("doc_id").alias("id")))
+    sets = (held.join(chosen, held["id"] == chosen["doc_id"]).select("doc_id", "block", "tile", "tiles", "text")
+            .mapInArrow(_sets(size), "doc_id long, block long, tile int, tiles int, shingles binary"))
+    links = tile_pairs(sets).groupBy("block", "tile_a", "tile_b").applyInArrow(_tile_links(percent), "a long, b long")
     joined = connected_components(links.union(copies))
     return profiles.join(joined, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
@@ -328,7 +334,13 @@ def keep_one_of_each(documents: DataFrame, size: int = 5, percent: int = 80) ->
     Rows that repeat a doc_id are one document, of which one row stays. Rows
     without a doc_id all stay.
     """
-    groups = link_shingles(documents, size, percent)
-    kept = groups.where("component_id = doc_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(documents.columns).union(
-        documents.where(F.col("doc_id").isNull()))
+    groups = link_shingles(documents, size, percent).select(F.col("doc_id").alias("id"), "component_id").checkpoint()
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"))
+    extra = groups.where("component_id <> id").select("id")
+    held, others = split_by_ids(rows, extra)
+    kept = held.join(extra, "id", "left_anti").select(rows.columns).union(others)
+    repeated = groups.where("id is not null").groupBy("id").count().where("count > 1")
+    if not repeated.isEmpty():
+        held, others = split_by_ids(kept, repeated)
+        kept = (held.where("id is not null").dropDuplicates(["id"]).union(held.where("id is null")).union(others))
+    return kept.select("row.*")

@@ -7,15 +7,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def tile_pairs(rows: DataFrame, group: str, key: str, tile_rows: int) -> DataFrame:
-    """Copy rows so that any two rows of a group meet in one (group, tile_a, tile_b).
+def with_tiles(rows: DataFrame, group: str, key: str, tile_rows: int) -> DataFrame:
+    """Rows with their ``tile`` and the number of ``tiles`` of their group.
 
-    A group is cut into tiles of about ``tile_rows`` rows, however large it is, and
-    a row is sent to each pair of tiles that includes its own, ``tile``. Rows of
-    one tile meet only where ``tile_a = tile_b``.
+    A group is cut into tiles of about ``tile_rows`` rows, however large it is.
     """
     counts = rows.groupBy(group).agg((F.floor(F.count("*") / tile_rows) + 1).cast("int").alias("tiles"))
-    placed = rows.join(counts, group).withColumn("tile", F.pmod(F.xxhash64(key), F.col("tiles")).cast("int"))
+    return rows.join(counts, group).withColumn("tile", F.pmod(F.xxhash64(key), F.col("tiles")).cast("int"))
+
+
+def tile_pairs(placed: DataFrame) -> DataFrame:
+    """Copy rows so that any two rows of a group meet in one (group, tile_a, tile_b).
+
+    A row is sent to each pair of tiles that includes its own. Rows of one tile
+    meet only where ``tile_a = tile_b``.
+    """
     other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     return (placed.withColumn("other", other)
             .withColumn("tile_a", F.least("tile", "other")).withColumn("tile_b", F.greatest("tile", "other"))
