@@ -16,10 +16,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm.tokens import LETTERS_AND_DIGITS, LOWER_CODES, Words, mix, slices, words_of
+from tiffin.llm.tokens import LETTERS_AND_DIGITS, LOWER_CODES, Words, mix, scored_once, slices, words_of
 from tiffin.session import shared_folder
 
 WINDOW = 10
@@ -216,24 +216,19 @@ def find_overlaps(documents: DataFrame, items: DataFrame, window: int = WINDOW)
         if number:
             shared_folder(documents.sparkSession)
             documents = documents.checkpoint()
-        scan = F.arrow_udf(_scanner(context.broadcast(block), window), OVERLAP)
+        scan = scored_once(_scanner(context.broadcast(block), window), OVERLAP)
         documents = documents.withColumn("overlaps", scan(F.col("text"), found))
         found = F.col("overlaps")
     return documents
 
 
-def _cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for texts, overlaps in batches:
-        out = []
-        for text, overlap in zip(texts.to_pylist(), overlaps.to_pylist()):
-            if overlap["starts"]:
-                data, at, kept = text.encode(), 0, []
-                for start, end in zip(overlap["starts"], overlap["ends"]):
-                    kept.append(data[at:start])
-                    at = end
-                text = b"".join([*kept, data[at:]]).decode()
-            out.append(text)
-        yield pa.array(out, pa.string())
+def _without_overlaps() -> Column:
+    """The text between the byte spans of its overlaps; spans end at whole words."""
+    data = F.col("text").cast("binary")
+    gaps = F.arrays_zip(F.concat(F.array(F.lit(0).cast("long")), "overlaps.ends").alias("lo"),
+                        F.concat("overlaps.starts", F.array(F.octet_length("text").cast("long"))).alias("hi"))
+    kept = F.transform(gaps, lambda gap: F.substring(data, (gap["lo"] + 1).cast("int"), (gap["hi"] - gap["lo"]).cast("int")).cast("string"))
+    return F.when(F.col("overlaps.n_hit") > 0, F.array_join(kept, "")).otherwise(F.col("text"))
 
 
 def remove_contamination(documents: DataFrame, items: DataFrame, window: int = WINDOW,
@@ -245,7 +240,7 @@ def remove_contamination(documents: DataFrame, items: DataFrame, window: int = W
     """
     found = find_overlaps(documents, items, window)
     kept = found.where(F.col("overlaps.n_hit") <= most_of_text * F.col("overlaps.n_words"))
-    return kept.withColumn("text", F.arrow_udf(_cut, "string")("text", "overlaps")).drop("overlaps")
+    return kept.withColumn("text", _without_overlaps()).drop("overlaps")
 
 
 def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm.repeats import later_windows, met_paths, with_coordinates, with_spans
-from tiffin.llm.tokens import BLANK_SEPARATED, Texts, Words, words_of
+from tiffin.llm.tokens import BLANK_SEPARATED, Texts, Words, scored_once, words_of
 
 WINDOW = 20
 ANCHOR = 8
@@ -66,7 +66,7 @@ def find_repeats(documents: DataFrame, window: int = WINDOW, anchor: int = ANCHO
     met = met_paths(texts, _words, window, anchor)
     edges = later_windows(texts, met.where("size > 0"), _words, window).checkpoint()
     repeated = met.where("size < 0").union(edges)
-    cut = F.arrow_udf(_cut(window), "n_words long, n_removed long, kept string")
+    cut = scored_once(_cut(window), "n_words long, n_removed long, kept string")
     return with_spans(keyed, repeated).select("row.*", cut("text", "spans").alias("repeats"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm.features import fold, gram_features, labelled_sample
-from tiffin.llm.tokens import slices
+from tiffin.llm.tokens import scored_once, slices
 
 SHAPES = [(0,), (0, 1)]
 BITS = 20
@@ -138,7 +138,7 @@ def score_quality(documents: DataFrame, model: np.ndarray) -> DataFrame:
                 chances.append(1 / (1 + np.exp(-np.clip(slope * margin + offset, -35, 35))))
             yield pa.array(np.concatenate(chances))
 
-    return documents.withColumn("quality", F.arrow_udf(score, "double")(F.col("text")))
+    return documents.withColumn("quality", scored_once(score, "double")(F.col("text")))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tiffin.llm.repeats import (COORDINATES, later_windows, later_than_first, met_paths, places, rows_of, table,
                                 window_paths, with_coordinates, with_opened, with_spans)
-from tiffin.llm.tokens import BYTE_CODES, Texts, Words, slices
+from tiffin.llm.tokens import BYTE_CODES, Texts, Words, scored_once, slices
 
 WINDOW = 100
 ANCHOR = 24
@@ -233,7 +233,7 @@ def find_repeated_bytes(documents: DataFrame, window: int = WINDOW, anchor: int
     crowded = found.where("size > 0")
     if not crowded.isEmpty():
         repeated = repeated.union(later_windows(texts, crowded, _bytes, window)).checkpoint()
-    cut = F.arrow_udf(_cut(window), "n_bytes long, n_removed long, n_spans long, kept binary")
+    cut = scored_once(_cut(window), "n_bytes long, n_removed long, n_spans long, kept binary")
     return with_spans(keyed, repeated).select("row.*", cut("text", "spans").alias("repeats"))
 
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
 
@@ -177,6 +178,15 @@ def window_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return starts, span_hashes(prefix_sums(words.hashes), starts, starts + size)
 
 
+def scored_once(function, result: str):
+    """A column function over Arrow batches that runs once per row.
+
+    Spark copies a deterministic function into every filter and column that reads
+    its result, and would go over each text again for each.
+    """
+    return F.arrow_udf(function, result).asNondeterministic()
+
+
 def signed(values: np.ndarray) -> np.ndarray:
     """64-bit hashes as Spark's long."""
     return np.ascontiguousarray(values).view(np.int64)

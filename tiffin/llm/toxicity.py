@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm.features import fold, gram_features, labelled_sample
-from tiffin.llm.tokens import slices
+from tiffin.llm.tokens import scored_once, slices
 
 SHAPES = [(0,), (0, 1), (0, 2)]
 BITS = 20
@@ -104,7 +104,7 @@ def score_toxicity(documents: DataFrame, model: tuple[np.ndarray, np.ndarray, fl
                 totals.append(np.bincount(row, weights[found], len(texts)))
             yield pa.array(1 / (1 + np.exp(-np.clip(bias + np.concatenate(totals), -35, 35))))
 
-    return documents.withColumn("toxicity", F.arrow_udf(score, "double")(F.col("text")))
+    return documents.withColumn("toxicity", scored_once(score, "double")(F.col("text")))
 
 
 def toxicity_model(spark: SparkSession, folder: str, options: Training = Training()) -> tuple:
