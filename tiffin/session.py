@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -43,14 +44,17 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written intermediate tables.
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder). Only when neither is set, as in a local test session, a fresh
-    local folder is made and registered.
+    folder). Only when neither is set in a local session, as in tests, a fresh
+    local folder is made and registered; on a cluster that is an error, since the
+    executors would not see the driver's disk.
     """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir()
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder:
+            if not re.fullmatch(r"local(\[.*\])?", sc.master):
+                raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
             folder = tempfile.mkdtemp(prefix="tiffin-ckpt-")
         sc.setCheckpointDir(folder)
         folder = sc.getCheckpointDir() or folder
