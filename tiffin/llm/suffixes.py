@@ -160,8 +160,7 @@ def _sort_classes(window: int, limit: int):
                 continue
             anchor = waiting["anchor"].to_numpy()
             # The last anchor may go on in the next batch.
-            open_from = int(np.searchsorted(anchor != anchor[-1], False)) if anchor[0] == anchor[-1] else int(
-                len(anchor) - np.argmax(anchor[::-1] != anchor[-1]))
+            open_from = len(anchor) - int(np.argmin(np.append(anchor[::-1] == anchor[-1], False)))
             done, waiting = waiting[:open_from], waiting[open_from:]
             if len(done):
                 if done["anchor"][0].as_py() == crowded:
@@ -226,7 +225,8 @@ def find_repeated_bytes(documents: DataFrame, window: int = WINDOW, anchor: int
     keyed = with_coordinates(documents.drop("repeats"))
     texts = keyed.select("id", "version", "text")
     met = met_paths(texts, _bytes, window, anchor)
-    fragments = with_opened(texts, met.where("size > 0")).mapInArrow(_fragments(window, anchor), "anchor long, id long, place long, size long, text binary")
+    fragments = with_opened(texts, met.where("size > 0")).mapInArrow(
+        _fragments(window, anchor), "anchor long, id long, place long, size long, text binary")
     found = (fragments.repartition(parts, "anchor").sortWithinPartitions("anchor")
              .mapInArrow(_sort_classes(window, CLASS_ROWS), COORDINATES).checkpoint())
     repeated = met.where("size < 0").union(found.where("size < 0"))
