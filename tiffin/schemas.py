@@ -37,11 +37,6 @@ ARRIVAL_COLUMN: dict[str, str] = {
 }
 
 
-def feed_schema(name: str) -> str:
-    """The declared DDL schema of a raw feed, for batch and stream readers."""
-    return RAW_FEEDS[name]
-
-
 # ----------------------------------------------------------- JSON payloads
 # Numbers inside documents arrive either as JSON numbers or as numeric text
 # ("60.5", "2"), so they are read as text and converted with try_cast. A bad
@@ -156,8 +151,6 @@ WAREHOUSE_TABLES: tuple[TableSpec, ...] = (
               "settlement_month INT", ("settlement_year", "settlement_month")),
 )
 
-TABLES_BY_NAME: dict[str, TableSpec] = {spec.qualified: spec for spec in WAREHOUSE_TABLES}
-
 
 def split_columns(ddl: str) -> list[str]:
     """Split a column list at its top-level commas (not those inside types)."""
