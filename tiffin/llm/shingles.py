@@ -31,7 +31,7 @@ from tiffin.llm.tokens import (BLANK_SEPARATED, LOWER_CODES, Texts, mix, prefix_
                                words_of)
 from tiffin.session import shared_folder
 
-TILE_ROWS = 2048
+TILE_ROWS = 8192
 FAN_OUT = 8
 BAND_GROWTH = 1.2
 
@@ -119,10 +119,11 @@ def _profiles(size: int):
 
 
 def _part_keys(size: int, percent: int):
-    """(key, low, high) rows: texts ``low`` and ``high`` share a part, ``low`` stands for both.
+    """(key, doc_id) rows: texts with a key in common share a part.
 
-    Texts of one batch that share a part are reduced to one row for the key, so a
-    part that very many texts share meets in few rows.
+    Of the texts of one batch that share a part, the lowest stands for all. The
+    others get a key with it alone, so a part that very many texts share meets in
+    few rows.
     """
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,26 +145,25 @@ def _part_keys(size: int, percent: int):
             again = np.unique(np.stack([low, owner])[:, ~first & (low != owner)], axis=1)
             spread = mix(again[0].astype(np.uint64) ^ mix(again[1].astype(np.uint64)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(signed(np.concatenate([key[first], spread]))), pa.array(np.concatenate([owner[first], again[0]])),
-                 pa.array(np.concatenate([owner[first], again[1]]))], ["key", "low", "high"])
+                [pa.array(signed(np.concatenate([key[first], spread, spread]))),
+                 pa.array(np.concatenate([owner[first], again[0], again[1]]))], ["key", "doc_id"])
 
     return keys
 
 
 def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Edges between texts of one key, from rows sorted by key and low."""
+    """Edges from each text of a key to the lowest one, from rows sorted by key and doc_id."""
     last_key, last_low = None, None
     for batch in batches:
-        key, low, high = (batch.column(at).to_numpy() for at in range(3))
+        key, ids = (batch.column(at).to_numpy() for at in range(2))
         if not len(key):
             continue
         first = np.append(key[0] != last_key, key[1:] != key[:-1])
-        lows = np.append(last_low if not first[0] else low[0], low)
+        lows = np.append(last_low if not first[0] else ids[0], ids)
         at = np.maximum.accumulate(np.where(first, np.arange(1, len(key) + 1), 0))
         lowest = lows[at]
         last_key, last_low = key[-1], lowest[-1]
-        a, b = np.concatenate([low, high]), np.concatenate([lowest, low])
-        pairs = np.unique(np.stack([a, b])[:, a != b], axis=1)
+        pairs = np.unique(np.stack([ids, lowest])[:, ids != lowest], axis=1)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
 
@@ -306,8 +306,8 @@ def link_shingles(documents: DataFrame, size: int, percent: int) -> DataFrame:
     copies = known.join(firsts, ["set_a", "set_b", "n_shingles"]).select("doc_id", "first").checkpoint()
 
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = texts.where("doc_id is not null").mapInArrow(_part_keys(size, percent), "key long, low long, high long")
-    sharing = (keys.repartition(parts, "key").sortWithinPartitions("key", "low")
+    keys = texts.where("doc_id is not null").mapInArrow(_part_keys(size, percent), "key long, doc_id long")
+    sharing = (keys.repartition(parts, "key").sortWithinPartitions("key", "doc_id")
                .mapInArrow(_shared_keys, "a long, b long"))
     blocks = connected_components(sharing).select(F.col("node").alias("doc_id"), F.col("component").alias("block"))
     distinct = blocks.join(firsts.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
