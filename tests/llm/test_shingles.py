@@ -56,7 +56,7 @@ def sample():
     return rows
 
 
-@pytest.mark.parametrize("size, percent, tile", [(3, 90, 2048), (5, 80, 2048), (3, 90, 3), (3, 50, 2048)])
+@pytest.mark.parametrize("size, percent, tile", [(3, 90, 8192), (5, 80, 8192), (3, 90, 3), (3, 50, 8192)])
 def test_components_equal_all_pairs(spark, monkeypatch, size, percent, tile):
     monkeypatch.setattr(shingles, "TILE_ROWS", tile)
     # Small batches, so that runs of equal keys also cross their borders.
