@@ -67,3 +67,20 @@ def test_repeated_rows_and_ids(spark):
     got = sorted((r.doc_id, r.text or "") for r in remove_repeats(df).collect())
     assert got == [(1, "other words"), (1, text), (1, text), (2, "new end"), (3, "")]
     assert remove_repeats(df.limit(0)).count() == 0
+
+
+def test_white_space_of_what_stays_is_kept(spark):
+    passage = " ".join(f"w{i}" for i in range(25))
+    wrapped = passage.replace("w9 ", "w9\n\t")
+    texts = {
+        f"def f():\n    one\n\n    {wrapped}\n\ttwo  three\n": "def f():\n    one\n\n\ttwo  three\n",
+        f"é five {wrapped} six\n\nseven\teight": "é five six\n\nseven\teight",
+        f"{wrapped}\n  nine\n  ten": "  nine\n  ten",
+        f"red\n  blue {wrapped}\n\n{wrapped}\n": "red\n  blue\n",
+        f"green {wrapped}\n\nwhite\n": "green\n\nwhite\n",
+        f"\n{wrapped} ": "",
+        "one\n  two\n": "one\n  two\n",
+    }
+    rows = [(0, passage), *enumerate(texts, 1)]
+    got = {r.doc_id: r.text for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == dict(enumerate([passage, *texts.values()]))
