@@ -50,3 +50,18 @@ def test_stronger_and_longer_rules_suppress_what_they_contain(spark):
 def test_rules_number_in_the_hundreds_and_empty_table(spark):
     assert len(signature_rules()) > 200
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_wrapped_and_hyphenated_names_are_found(spark):
+    texts = {
+        "Creative\nCommons Attribution-ShareAlike": "cc-by-sa",
+        "Server-Side Public License v1": "sspl-1.0",
+        "GNU General\n  Public License, version 3": "gpl,gpl-3.0",
+        "MIT-No-Attribution": "mit-0",
+        "placed in the public\ndomain": "public-domain",
+        "All\trights_reserved": "proprietary",
+        "under the NCSA Open-Source License": "ncsa",
+        "permission is hereby granted, free\nof charge, to any person obtaining a copy": "mit",
+    }
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in scan_licenses(df).collect()} == dict(enumerate(texts.values()))

@@ -79,7 +79,7 @@ php-3.01 | php | php licen[cs]e(?: v(?:ersion)? ?3\.01)?
 ruby | ruby | ruby licen[cs]e
 openssl | openssl | openssl licen[cs]e
 x11 | x11 | x11 licen[cs]e
-ncsa | illinois | (?:university of illinois/)?ncsa open source licen[cs]e
+ncsa | ncsa | (?:university of illinois/)?ncsa open source licen[cs]e
 afl-3.0 | academic free | academic free licen[cs]e(?: v(?:ersion)?\.? ?3\.0)?
 osl-3.0 | open software | open software licen[cs]e(?: v(?:ersion)?\.? ?3\.0)?
 ms-pl | microsoft public | microsoft public licen[cs]e
@@ -109,8 +109,8 @@ public-domain | public domain | (?:released|dedicated|placed|is) (?:in|into|to)
 proprietary | all rights | all rights reserved
 """
 
-# One of these stands in every text that any rule or base phrase can match.
-HINTS = ("licen", "spdx", "gpl", "cc", "domain", "rights", "bsd", "apache", "mpl", "no attribution", "permission",
+# One of these words or parts of words stands in every text that any rule or base phrase can match.
+HINTS = ("licen", "spdx", "gpl", "cc", "domain", "rights", "bsd", "apache", "mpl", "attribution", "permission",
          "redistribution", "creative")
 
 # Rule strengths: a stronger rule (lower number) suppresses weaker ones inside it.
@@ -158,6 +158,13 @@ def _rules_literal() -> Column:
                      for label, keyword, strength, pattern in signature_rules()])
 
 
+def _relevant_rules(lowered: Column) -> Column:
+    """The rules whose keyword the text holds, with any separator that names allow between its words."""
+    # As the element of an array, the text is brought into this form once and not for every rule.
+    plain = F.array(F.regexp_replace(lowered, SPACE, " "))
+    return F.transform(plain, lambda body: F.filter(_rules_literal(), lambda rule: body.contains(rule["keyword"])))[0]
+
+
 def _spans(text: Column, rule: Column) -> Column:
     """Every match of one rule as (start, -end, strength, label), from the lengths
     of what lies between matches and of the matches."""
@@ -219,9 +226,8 @@ def scan_licenses(documents: DataFrame, text: str = "text", key: str = "doc_id")
         hinted = hinted | lowered.contains(hint)
     found = narrow.withColumn("hinted", hinted)
     none = F.array().cast("array<struct<start:int,back:int,strength:int,label:string>>")
-    relevant = F.filter(_rules_literal(), lambda rule: lowered.contains(rule["keyword"]))
     spans = F.when(F.col("hinted"),
-                   F.flatten(F.transform(relevant, lambda rule: _spans(F.col("body"), rule)))).otherwise(none)
+                   F.flatten(F.transform(_relevant_rules(lowered), lambda rule: _spans(F.col("body"), rule)))).otherwise(none)
     places = F.when(F.col("hinted"), F.regexp_extract_all(F.col("body"), base, F.lit(0))).otherwise(
         F.array().cast("array<string>"))
     counted = found.select(
