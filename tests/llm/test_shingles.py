@@ -74,3 +74,13 @@ def test_one_of_each_group_stays(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(str(r.doc_id) for r in keep_one_of_each(df).collect()) == ["2", "7", "8", "None"]
     assert keep_one_of_each(df.limit(0)).count() == 0
+
+
+def test_different_texts_of_one_id_are_separate(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(100))
+    rows = [(3, text("a")), (3, text("b")), (3, text("b")), (3, text("c")), (3, text("c") + " x"), (3, None),
+            (1, text("d")), (5, text("a") + " x"), (5, text("e")), (2, text("b") + " x"), (None, text("a"))]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = [(r.doc_id, (r.text or "-")[0]) for r in keep_one_of_each(df).collect()]
+    assert sorted(got, key=str) == sorted(
+        [(3, "a"), (2, "b"), (3, "c"), (3, "-"), (1, "d"), (5, "e"), (None, "a")], key=str)

@@ -331,16 +331,25 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_of_each(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` with only the smallest doc_id of each group of near copies.
 
-    Rows that repeat a doc_id are one document, of which one row stays. Rows
-    without a doc_id all stay.
+    Different texts that share a doc_id are separate documents; of rows that repeat
+    both, one stays. Rows without a doc_id all stay.
     """
-    groups = link_shingles(documents, size, percent).select(F.col("doc_id").alias("id"), "component_id").checkpoint()
-    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"))
-    extra = groups.where("component_id <> id").select("id")
+    doc_id = F.col("doc_id").cast("long")
+    unique = documents.where(doc_id.isNotNull()).groupBy("doc_id").count().where("count > 1").isEmpty()
+    own = doc_id if unique else F.when(doc_id.isNotNull(), F.xxhash64(doc_id, F.coalesce("text", F.lit(""))))
+    rows = documents.select(F.struct("*").alias("row"), own.alias("id"))
+    groups = link_shingles(documents.select(own.alias("doc_id"), "text"), size, percent).select(
+        F.col("doc_id").alias("id"), "component_id").checkpoint()
+    if unique:
+        extra = groups.where("component_id <> id").select("id")
+    else:
+        named = groups.distinct().join(rows.select("id", F.col("row.doc_id").cast("long").alias("doc_id")).distinct(), "id")
+        first = named.groupBy("component_id").agg(F.min(F.struct("doc_id", "id"))["id"].alias("first"))
+        extra = named.join(first, "component_id").where("id <> first").select("id").checkpoint()
     held, others = split_by_ids(rows, extra)
     kept = held.join(extra, "id", "left_anti").select(rows.columns).union(others)
-    repeated = groups.where("id is not null").groupBy("id").count().where("count > 1")
-    if not repeated.isEmpty():
+    if not unique:
+        repeated = groups.where("id is not null").groupBy("id").count().where("count > 1")
         held, others = split_by_ids(kept, repeated)
         kept = (held.where("id is not null").dropDuplicates(["id"]).union(held.where("id is null")).union(others))
     return kept.select("row.*")
