@@ -1,10 +1,10 @@
-"""Remove passages that a corpus has already held, by a compacted De Bruijn graph.
+"""Remove passages that a corpus has already held.
 
-Every window of words is an edge of the graph, from its first words to its last
-ones. Edges that follow each other without a branch are compacted into paths,
-which meet through one shuffle (see ``repeats``). Only where paths branch are they
-opened into single edges, which then meet by content. The earliest source of an
-edge stays, and all later words under a repeated edge go.
+Neighbouring windows of words with the same lowest-hashed short run form a path,
+and paths meet by that run through one shuffle (see ``repeats``). Only where the
+paths of a run differ are they opened into single windows, which then meet by
+content. Content is compared by 64-bit hashes. The earliest source of a window
+stays, and all later words under a repeated window go.
 """
 
 from __future__ import annotations
@@ -104,8 +104,8 @@ def _with_repeats(documents: DataFrame, window: int, anchor: int) -> DataFrame:
     keyed = with_coordinates(documents)
     texts = keyed.select("id", "version", "text")
     met = met_paths(texts, _words, window, anchor)
-    edges = later_windows(texts, met.where("size > 0"), _words, window).checkpoint()
-    return with_spans(keyed, met.where("size < 0").union(edges))
+    opened = later_windows(texts, met.where("size > 0"), _words, window).checkpoint()
+    return with_spans(keyed, met.where("size < 0").union(opened))
 
 
 def find_repeats(documents: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
