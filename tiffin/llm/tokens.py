@@ -190,3 +190,29 @@ def scored_once(function, result: str):
 def signed(values: np.ndarray) -> np.ndarray:
     """64-bit hashes as Spark's long."""
     return np.ascontiguousarray(values).view(np.int64)
+
+
+def bounded_slices(column: pa.Array, breaks: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, Texts]]:
+    """``slices`` that also cut a longer text, behind a byte for which ``breaks`` holds.
+
+    The parts of such a text come one after another with its row number. Memory
+    is bounded unless a text has no such byte for very long.
+    """
+    for lo, hi, texts in slices(column, limit):
+        if hi - lo > 1 or len(texts.data) <= limit:
+            yield lo, hi, texts
+            continue
+        places = np.flatnonzero(breaks[texts.data]) + 1
+        start = 0
+        while start < len(texts.data):
+            at = int(np.searchsorted(places, start + limit))
+            stop = int(places[at]) if at < len(places) else len(texts.data)
+            yield lo, hi, Texts(texts.data[start:stop], np.array([0, stop - start]))
+            start = stop
+
+
+def runs_within(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``counts[i]`` consecutive numbers from ``starts[i]`` on for each i: (i, number) pairs."""
+    owner = np.repeat(np.arange(len(starts)), counts)
+    before = np.cumsum(counts) - counts
+    return owner, np.arange(len(owner)) + (starts - before)[owner]
