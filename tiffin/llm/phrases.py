@@ -30,7 +30,7 @@ LISTED = 2000
 COVERED_PERCENT = 80
 SHARDS = 5
 TABLE_BITS = 26
-RUNS_AT_ONCE = 1 << 22   # word runs that a task holds before it passes them on
+RUNS_AT_ONCE = 1 << 21   # word runs that a task holds before it passes them on
 CHARS_PER_BIN = 50_000_000
 
 PIECE_ENDS = np.zeros(256, bool)
@@ -135,9 +135,11 @@ def _spelled(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    offsets = np.append(0, np.cumsum(ends - starts))
-    _, places = runs_within(starts, ends - starts)
-    return pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[places])])
+    sizes = ends - starts
+    parts = np.array_split(np.arange(len(starts)), len(starts) // 65_536 + 1)  # the places of all bytes at once would be large
+    spelled = np.concatenate([data[runs_within(starts[part], sizes[part])[1]] for part in parts])
+    offsets = np.append(0, np.cumsum(sizes)).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(spelled)])
 
 
 def _marked_counts(shared: Broadcast):
