@@ -30,7 +30,7 @@ LISTED = 2000
 COVERED_PERCENT = 80
 SHARDS = 5
 TABLE_BITS = 26
-RUNS_AT_ONCE = 1 << 21   # word runs that a task holds before it passes them on
+RUNS_AT_ONCE = 1 << 20   # word runs that a task holds before it passes them on
 CHARS_PER_BIN = 50_000_000
 
 PIECE_ENDS = np.zeros(256, bool)
@@ -147,7 +147,7 @@ def _marked_counts(shared: Broadcast):
 
     def summed(held: list[tuple]) -> pa.RecordBatch:
         names, words, hashes, data, starts, ends, name = held
-        base = np.cumsum([0, *(len(part) for part in data[:-1])])
+        base = np.cumsum([0, *(len(part) for part in data[:-1])], dtype=np.int32)
         starts, ends = (np.concatenate([part + at for part, at in zip(column, base)]) for column in (starts, ends))
         _, first, counts = np.unique(np.concatenate(hashes), return_index=True, return_counts=True)
         phrase = _strings(np.concatenate(data), starts[first], ends[first]).cast(pa.string())
@@ -171,7 +171,7 @@ def _marked_counts(shared: Broadcast):
                 single = words_of(texts, WORD_BYTES).counts()
                 words += np.bincount(name[lo:hi], single, len(names)).astype(np.int64)
                 data, moved = _spelled(texts)
-                held.append((hashes[marked], data, moved[start[marked]], moved[end[marked]], name[lo:hi][row[marked]]))
+                held.append((hashes[marked], data, *(column.astype(np.int32) for column in (moved[start[marked]], moved[end[marked]], name[lo:hi][row[marked]]))))
                 total += len(held[-1][0])
                 if total >= RUNS_AT_ONCE:
                     yield summed((names, words, *zip(*held)))
