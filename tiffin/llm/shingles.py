@@ -3,9 +3,10 @@
 Two texts are linked when the Jaccard similarity of their sets of word
 shingles reaches a threshold. Three steps keep this far from comparing all pairs:
 
-1. Each set is cut into more parts than a linked pair can differ in, so a linked
-   pair has an equal part. Texts with an equal part fall into one block; nearly
-   all other texts leave here.
+1. Shingles are ordered from rare to common, by counts over all texts. Linked sets
+   have a shingle in common among the first few of each. Texts of similar size that
+   share one of those fall into one block; nearly all other texts leave here. Passages that very
+   many texts hold come last in the order, so they join no texts by themselves.
 2. Within a block, signature trees hold the texts: each node has the union of
    its texts' bitmaps and the range of their sizes. Two trees are walked
    together, and a pair of nodes is left out when no text of one can overlap
@@ -21,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +35,8 @@ from tiffin.session import shared_folder
 
 TILE_ROWS = 8192
 FAN_OUT = 8
-BAND_GROWTH = 1.2
+COUNTER_BITS = 21
+COUNTER_ROWS = 64
 
 
 def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -57,52 +60,46 @@ def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[fresh], np.append(0, np.cumsum(fresh))[rows]
 
 
-class Bands:
-    """Size classes of sets, and into how many parts each class cuts its sets.
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
-    ``percent`` is the threshold. Sets of sizes a <= b that reach it differ in at
-    most (100 - percent) / (100 + percent) * (a + b) shingles. Spare parts, three
-    times as many as are expected to be empty in the smallest sets of a class, make
-    it rare that only empty parts agree.
-    """
 
-    def __init__(self, percent: int):
-        self.percent = percent
-        self.starts = [1]
-        self._cuts: dict[int, np.ndarray] = {}
-
-    def of(self, size: int) -> int:
-        while self.starts[-1] <= size:
-            self.starts.append(max(self.starts[-1] + 1, int(self.starts[-1] * BAND_GROWTH)))
-        return int(np.searchsorted(self.starts, size, "right")) - 1
-
-    def parts(self, band: int) -> tuple[int, int]:
-        """(parts, parts that can differ); no parts where only equal sets are linked."""
-        largest = self.starts[band + 1] - 1
-        differ = (100 - self.percent) * 2 * largest // (100 + self.percent)
-        if not differ:
-            return 0, 0
-        smallest = self.starts[band] * self.percent / 100
-        return differ + 4 + int(3 * differ * np.exp(-smallest / differ)), differ
-
-    def keys(self, hashes: np.ndarray) -> np.ndarray:
-        """Keys of a set's parts, for each band a linked set of at least its size can have."""
-        found = []
-        sums = np.append(np.uint64(0), np.cumsum(mix(hashes)))
-        for band in range(self.of(len(hashes)), self.of(len(hashes) * 100 // self.percent) + 1):
-            count, differ = self.parts(band)
-            if not count:
-                continue
-            if band not in self._cuts:
-                step = (1 << 64) // count
-                self._cuts[band] = np.arange(1, count, dtype=np.uint64) * np.uint64(step)
-            cuts = np.concatenate([[0], np.searchsorted(hashes, self._cuts[band]), [len(hashes)]])
-            names = np.arange(count, dtype=np.uint64) + np.uint64((band + 1) << 32)
-            keys = mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(names))
-            filled = cuts[1:] > cuts[:-1]
-            # Empty parts count only where all the parts that must agree could be empty.
-            found.append(keys if count - filled.sum() >= count - differ else keys[filled])
-        return np.concatenate(found) if found else np.zeros(0, np.uint64)
+def shingle_counts(texts: DataFrame, size: int) -> np.ndarray:
+    """How often shingles occur in all texts, by ``2**COUNTER_BITS`` groups of shingle hashes."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in batches:
+            for _, _, part in slices(batch.column("text")):
+                found += np.bincount(_slots(shingle_sets(part, size)[0]), minlength=len(found))
+        rows = found.astype(np.uint32).reshape(COUNTER_ROWS, -1)
+        yield pa.RecordBatch.from_pydict({"row": np.arange(COUNTER_ROWS), "counts": [row.tobytes() for row in rows]})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for row, counts in zip(batch.column("row").to_pylist(), batch.column("counts").to_pylist()):
+                sums[row] = sums.get(row, 0) + np.frombuffer(counts, np.uint32).astype(np.int64)
+        yield pa.RecordBatch.from_pydict({"row": pa.array(list(sums), pa.int64()),
+                                          "counts": pa.array([counts.tobytes() for counts in sums.values()], pa.binary())})
+
+    kinds = "row long, counts binary"
+    # The table has a fixed size, whatever the texts hold.
+    rows = texts.select("text").mapInArrow(count, kinds).repartition(COUNTER_ROWS, "row").mapInArrow(add, kinds).collect()
+    counts = np.zeros((COUNTER_ROWS, (1 << COUNTER_BITS) // COUNTER_ROWS), np.int64)
+    for row, found in rows:
+        counts[row] = np.frombuffer(found, np.int64)
+    return counts.ravel()
+
+
+def rarest_shingles(hashes: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """The shingles of a sorted set by which it meets every set that reaches the threshold.
+
+    All sets have their shingles in one order, rare ones first. Two linked sets
+    then share one of the first ``n - ceil(percent * n / 100) + 1`` of each.
+    """
+    order = np.argsort(counts[_slots(hashes)], kind="stable")
+    return hashes[order[:len(hashes) - -(-percent * len(hashes) // 100) + 1]]
 
 
 def _profiles(size: int):
@@ -118,53 +115,60 @@ def _profiles(size: int):
     return profile
 
 
-def _part_keys(size: int, percent: int):
-    """(key, doc_id) rows: texts with a key in common share a part.
+def _keys(size: int, percent: int, shared: Broadcast):
+    """(key, n_shingles, doc_id) rows: linked texts have a key in common.
 
-    Of the texts of one batch that share a part, the lowest stands for all. The
-    others get a key with it alone, so a part that very many texts share meets in
-    few rows.
+    Of the texts of one batch that share a key and a size, the lowest stands for
+    all. The others get a key with it alone, so a key that very many copies share
+    meets in few rows.
     """
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bands = Bands(percent)
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            found, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            found, owners = [np.zeros(0, np.uint64)], [np.zeros((2, 0), np.int64)]
             for lo, _, texts in slices(batch.column(1)):
                 hashes, rows = shingle_sets(texts, size)
                 for at, (start, end) in enumerate(zip(rows[:-1].tolist(), rows[1:].tolist())):
                     if end > start:
-                        found.append(bands.keys(hashes[start:end]))
-                        owners.append(np.full(len(found[-1]), ids[lo + at]))
-            key, owner = np.concatenate(found), np.concatenate(owners)
-            order = np.lexsort((owner, key))
-            key, owner = key[order], owner[order]
-            first = np.append(True, key[1:] != key[:-1])[:len(key)]
+                        found.append(rarest_shingles(hashes[start:end], shared.value, percent))
+                        owners.append(np.repeat([[end - start], [ids[lo + at]]], len(found[-1]), axis=1))
+            key, (count, owner) = np.concatenate(found), np.concatenate(owners, axis=1)
+            order = np.lexsort((owner, count, key))
+            key, count, owner = key[order], count[order], owner[order]
+            first = np.append(True, (key[1:] != key[:-1]) | (count[1:] != count[:-1]))[:len(key)]
             low = owner[np.flatnonzero(first)][np.cumsum(first) - 1] if len(key) else owner
-            again = np.unique(np.stack([low, owner])[:, ~first & (low != owner)], axis=1)
+            again = np.unique(np.stack([low, owner, count])[:, ~first & (low != owner)], axis=1)
             spread = mix(again[0].astype(np.uint64) ^ mix(again[1].astype(np.uint64)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(signed(np.concatenate([key[first], spread, spread]))),
-                 pa.array(np.concatenate([owner[first], again[0], again[1]]))], ["key", "doc_id"])
+                 pa.array(np.concatenate([count[first], again[2], again[2]])),
+                 pa.array(np.concatenate([owner[first], again[0], again[1]]))], ["key", "n_shingles", "doc_id"])
 
     return keys
 
 
-def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Edges from each text of a key to the lowest one, from rows sorted by key and doc_id."""
-    last_key, last_low = None, None
-    for batch in batches:
-        key, ids = (batch.column(at).to_numpy() for at in range(2))
-        if not len(key):
-            continue
-        first = np.append(key[0] != last_key, key[1:] != key[:-1])
-        lows = np.append(last_low if not first[0] else ids[0], ids)
-        at = np.maximum.accumulate(np.where(first, np.arange(1, len(key) + 1), 0))
-        lowest = lows[at]
-        last_key, last_low = key[-1], lowest[-1]
-        pairs = np.unique(np.stack([ids, lowest])[:, ids != lowest], axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+def _shared_keys(percent: int):
+    """Edges between texts of one key whose sizes allow a link, from rows sorted by key and size.
+
+    Sizes that follow each other closely enough form a run, which gets edges to its first text.
+    """
+
+    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_key, last_count, last_hub = None, 0, None
+        for batch in batches:
+            key, count, ids = (batch.column(at).to_numpy() for at in range(3))
+            if not len(key):
+                continue
+            before = np.append(last_count, count[:-1])
+            first = np.append(key[0] != last_key, key[1:] != key[:-1]) | (100 * before < percent * count)
+            hubs = np.append(last_hub if not first[0] else ids[0], ids)
+            hub = hubs[np.maximum.accumulate(np.where(first, np.arange(1, len(key) + 1), 0))]
+            last_key, last_count, last_hub = key[-1], count[-1], hub[-1]
+            pairs = np.unique(np.stack([ids, hub])[:, ids != hub], axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+
+    return edges
 
 
 class SignatureTree:
@@ -306,9 +310,10 @@ def link_shingles(documents: DataFrame, size: int, percent: int) -> DataFrame:
     copies = known.join(firsts, ["set_a", "set_b", "n_shingles"]).select("doc_id", "first").checkpoint()
 
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = texts.where("doc_id is not null").mapInArrow(_part_keys(size, percent), "key long, doc_id long")
-    sharing = (keys.repartition(parts, "key").sortWithinPartitions("key", "doc_id")
-               .mapInArrow(_shared_keys, "a long, b long"))
+    counts = documents.sparkSession.sparkContext.broadcast(shingle_counts(texts, size))
+    keys = texts.where("doc_id is not null").mapInArrow(_keys(size, percent, counts), "key long, n_shingles long, doc_id long")
+    sharing = (keys.repartition(parts, "key").sortWithinPartitions("key", "n_shingles", "doc_id")
+               .mapInArrow(_shared_keys(percent), "a long, b long"))
     blocks = connected_components(sharing).select(F.col("node").alias("doc_id"), F.col("component").alias("block"))
     distinct = blocks.join(firsts.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
     crowded = distinct.groupBy("block").count().where("count > 1").select("block")
