@@ -31,6 +31,17 @@ def quarantine_rows(df: DataFrame, load: str, reason: str, record_key: Column, p
 
 # ------------------------------------------------------------------ orders
 
+def document_key() -> Column:
+    """The ``_id`` inside a document, or the id it was sent under when it has none."""
+    return F.coalesce(parse_json("object_value", "_id STRING")["_id"], "object_id")
+
+
+def latest_orders(order_docs: DataFrame) -> DataFrame:
+    """One valid document per order: documents that share an ``_id`` are one order, as the latest has it."""
+    keyed = order_docs.select(document_key().alias("_order_id"), "update_ts", "object_value", "object_id")
+    return latest_by_key(keyed, ["_order_id"], ["update_ts", "object_value"], ["object_id"])
+
+
 def parse_orders(staged_orders: DataFrame) -> DataFrame:
     """Fields of the current order documents, parsed once with a narrow schema."""
     doc = parse_json("object_value", ORDER_DOC)
@@ -152,21 +163,20 @@ def restaurants_quarantine(staged_restaurants: DataFrame) -> DataFrame:
 
 
 def _restaurant_versions(restaurant_docs: DataFrame) -> DataFrame:
-    """Distinct valid versions; versions sharing a time resolve to the
-    greatest text, as the staging upsert does."""
-    valid = restaurant_docs.where(is_json_object("object_value")).select("object_id", "update_ts", "object_value")
-    return latest_by_key(valid, ["object_id", "update_ts"], ["object_value"])
+    """Distinct valid versions. Two texts of one time are two versions, since
+    each may list products that the other lacks."""
+    return restaurant_docs.where(is_json_object("object_value")).select("object_id", "update_ts", "object_value").distinct()
 
 
 def _menu_elements(restaurant_docs: DataFrame, restaurants: DataFrame) -> DataFrame:
     versions = _restaurant_versions(restaurant_docs)
-    parsed = versions.select("object_id", "update_ts", parse_json("object_value", RESTAURANT_DOC).alias("d"))
+    parsed = versions.select("object_id", "update_ts", "object_value", parse_json("object_value", RESTAURANT_DOC).alias("d"))
     known = restaurants.select(F.col("restaurant_id").alias("_rid")).distinct()
     parsed = parsed.join(known, F.col("d._id") == F.col("_rid"), "left_semi")
-    elements = parsed.select("object_id", "update_ts", F.col("d._id").alias("restaurant_id"),
+    elements = parsed.select("object_id", "update_ts", "object_value", F.col("d._id").alias("restaurant_id"),
                              F.posexplode("d.menu").alias("pos", "item"))
     return elements.select(
-        "object_id", "update_ts", "restaurant_id", "pos",
+        "object_id", "update_ts", "object_value", "restaurant_id", "pos",
         F.col("item._id").alias("product_id"),
         F.col("item.name").alias("product_name"),
         F.col("item.price").alias("price_text"),
@@ -180,14 +190,15 @@ def _bad_menu_item() -> Column:
 
 
 def dds_products(restaurant_docs: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """One version per menu item per restaurant version.
+    """One version per menu item per restaurant version; of versions with the same
+    time, the greatest text that lists the product counts.
 
     ``active_to`` is the next version's ``active_from`` for the same product,
     or the open end. The window is partitioned by product, so each group holds
     only that product's few versions.
     """
     elements = _menu_elements(restaurant_docs, restaurants).where(~_bad_menu_item())
-    latest_in_version = latest_by_key(elements, ["product_id", "update_ts"], ["pos"],
+    latest_in_version = latest_by_key(elements, ["product_id", "update_ts"], ["object_value", "pos"],
                                       ["product_name", "product_price", "restaurant_id"])
     nxt = Window.partitionBy("product_id").orderBy("update_ts")
     return latest_in_version.select(

@@ -37,7 +37,9 @@ cur_orders AS (
          json_extract_string(object_value, '$.date') AS date_text,
          TRY_CAST(substr(json_extract_string(object_value, '$.date'), 1, 19) AS TIMESTAMP) AS order_ts,
          json_extract(object_value, '$.order_items') AS items
-  FROM order_docs_current),
+  FROM (SELECT * FROM order_docs_current
+        QUALIFY row_number() OVER (PARTITION BY coalesce(json_extract_string(object_value, '$._id'), object_id)
+                                   ORDER BY update_ts DESC, object_value DESC) = 1)),
 m_users AS (
   SELECT json_extract_string(object_value, '$._id') AS user_id,
          json_extract_string(object_value, '$.name') AS user_name,
@@ -60,10 +62,9 @@ m_orders AS (
     AND user_id IN (SELECT user_id FROM m_users)
     AND order_ts IN (SELECT ts FROM m_timestamps)),
 restaurant_versions AS (
-  SELECT object_id, update_ts, object_value FROM restaurant_docs_valid
-  QUALIFY row_number() OVER (PARTITION BY object_id, update_ts ORDER BY object_value DESC) = 1),
+  SELECT object_id, update_ts, object_value FROM restaurant_docs_valid),
 menu_elements AS (
-  SELECT json_extract_string(v.object_value, '$._id') AS restaurant_id, v.update_ts, e.key::INT AS pos,
+  SELECT json_extract_string(v.object_value, '$._id') AS restaurant_id, v.update_ts, v.object_value, e.key::INT AS pos,
          json_extract_string(e.value, '$._id') AS product_id,
          json_extract_string(e.value, '$.name') AS product_name,
          CAST(TRY_CAST(json_extract_string(e.value, '$.price') AS DECIMAL(38,18)) AS DECIMAL(14,2)) AS product_price
@@ -75,7 +76,7 @@ m_products AS (
                   TIMESTAMP '2099-12-31 00:00:00') AS active_to
   FROM (SELECT * FROM menu_elements
         WHERE product_id IS NOT NULL AND product_price IS NOT NULL AND product_price >= 0
-        QUALIFY row_number() OVER (PARTITION BY product_id, update_ts ORDER BY pos DESC) = 1)),
+        QUALIFY row_number() OVER (PARTITION BY product_id, update_ts ORDER BY object_value DESC, pos DESC) = 1)),
 all_lines AS (
   SELECT o.order_key, o.order_ts, e.key::INT + 1 AS line_no,
          json_extract_string(e.value, '$.id') AS product_id,

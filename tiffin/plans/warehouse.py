@@ -323,6 +323,7 @@ class Warehouse:
             doc = parse_json("object_value", ORDER_DOC)
             rows = self._bucketed(self._latest_valid(flagged).select(
                 *staging.DOC_COLUMNS,
+                model.document_key().alias("_order_id"),
                 month_key(parse_doc_time(doc["date"])).alias("_order_month"),
                 F.array().cast("array<string>").alias("_prev_months"),
                 doc["restaurant"]["id"].alias("_restaurant_id"),
@@ -453,9 +454,10 @@ class Warehouse:
         touched = self._touched_buckets(rows)
         if touched:
             current = self.tables.read("dds.dm_products").where(F.col("_bucket").isin(touched))
-            merged = latest_by_key(current.unionByName(rows.select(*current.columns)),
-                                   ["product_id", "active_from"],
-                                   ["product_name", "product_price", "restaurant_id"], ["_batch"])
+            # What was built from all versions of a restaurant replaces what is held.
+            both = current.withColumn("_fresh", F.lit(0)).unionByName(rows.select(*current.columns, F.lit(1).alias("_fresh")))
+            merged = latest_by_key(both, ["product_id", "active_from"],
+                                   ["_fresh", "product_name", "product_price", "restaurant_id"], ["_batch"])
             first_batch = Window.partitionBy("product_id")
             nxt = Window.partitionBy("product_id").orderBy("active_from")
             rebuilt = merged.select(
@@ -502,7 +504,7 @@ class Warehouse:
 
     def _months_of(self, order_ids: DataFrame) -> DataFrame:
         staged = self.tables.read("stg.ordersystem_orders")
-        return staged.join(order_ids.select(F.col("order_id").alias("object_id")).distinct(), "object_id",
+        return staged.join(order_ids.select(F.col("order_id").alias("_order_id")).distinct(), "_order_id",
                            "left_semi").select(F.col("_order_month").alias("m"))
 
     def _sales_months(self, load: str) -> set[str]:
@@ -532,6 +534,8 @@ class Warehouse:
         found = reduce(DataFrame.unionByName, [
             own,
             self._months_of(events),
+            # Another document of the same order may have counted until now.
+            self._months_of(changed_orders.select(F.col("_order_id").alias("order_id"))),
             staged.join(new_users, "_user_id", "left_semi").select(F.col("_order_month").alias("m")),
             staged.join(new_restaurants, "_restaurant_id", "left_semi").select(F.col("_order_month").alias("m")),
             staged.select("_order_month", F.explode("_product_ids").alias("_pid"))
@@ -539,6 +543,19 @@ class Warehouse:
         ])
         return {m for m in self._keys(found.distinct()) if m is not None}
 
+    def _current_orders(self, months: list[str]) -> DataFrame:
+        """Staged orders of some months, without documents that a later one of the same order replaces."""
+        staged = self.tables.read("stg.ordersystem_orders")
+        chosen = staged.where(F.col("_order_month").isin(months))
+        # Reads the narrow id column alone; an order is rarely sent under two ids.
+        shared = staged.groupBy("_order_id").count().where("count > 1").select("_order_id").checkpoint()
+        if shared.isEmpty():
+            return chosen
+        rivals = staged.join(shared, "_order_id", "left_semi")
+        latest = latest_by_key(rivals, ["_order_id"], ["update_ts", "object_value"], ["object_id"])
+        replaced = rivals.select("object_id").join(latest, "object_id", "left_anti")
+        return chosen.join(replaced, "object_id", "left_anti")
+
     SALES_SOURCES = ["stage_order_docs", "stage_bonus_events", "stage_user_docs", "stage_restaurant_docs"]
 
     def _sales(self, latest) -> None:
@@ -547,8 +564,7 @@ class Warehouse:
         months = self._sales_months(load)
         if months:
             touched = sorted(months)
-            staged = self.tables.read("stg.ordersystem_orders").where(F.col("_order_month").isin(touched))
-            parsed = model.parse_orders(staged).checkpoint()
+            parsed = model.parse_orders(self._current_orders(touched)).checkpoint()
             restaurants = self.tables.read("dds.dm_restaurants")
             users = self.tables.read("dds.dm_users")
             timestamps = model.dds_timestamps(parsed).withColumn("_month", month_key(F.col("ts")))

@@ -100,7 +100,7 @@ WAREHOUSE_TABLES: tuple[TableSpec, ...] = (
     TableSpec("stg", "ordersystem_restaurant_versions", f"{_DOC}, _batch BIGINT, _bucket INT", ("_bucket",)),
     TableSpec("stg", "ordersystem_users", f"{_DOC}, _batch BIGINT, _bucket INT", ("_bucket",)),
     TableSpec("stg", "ordersystem_orders",
-              f"{_DOC}, _order_month STRING, _prev_months ARRAY<STRING>, _restaurant_id STRING, _user_id STRING, "
+              f"{_DOC}, _order_id STRING, _order_month STRING, _prev_months ARRAY<STRING>, _restaurant_id STRING, _user_id STRING, "
               "_product_ids ARRAY<STRING>, _batch BIGINT, _bucket INT", ("_bucket",)),
     TableSpec("stg", "api_couriers",
               "courier_id STRING, name STRING, fetched_at TIMESTAMP_NTZ, _batch BIGINT, _bucket INT", ("_bucket",)),
