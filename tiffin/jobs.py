@@ -360,6 +360,11 @@ def settlement_monthly_restatement(spark: SparkSession, folder: str) -> DataFram
     return refresh.monthly_restatement(spark, folder)
 
 
+def payout_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly pay runs: what each restaurant and courier is owed beyond earlier payments."""
+    return refresh.payout_runs(spark, folder)
+
+
 def restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.restart_after_stop(spark, folder)
 

@@ -36,16 +36,18 @@ def document_key() -> Column:
     return F.coalesce(parse_json("object_value", "_id STRING")["_id"], "object_id")
 
 
-def latest_orders(order_docs: DataFrame) -> DataFrame:
-    """One valid document per order: documents that share an ``_id`` are one order, as the latest has it."""
-    keyed = order_docs.select(document_key().alias("_order_id"), "update_ts", "object_value", "object_id")
+def latest_orders(staged_orders: DataFrame) -> DataFrame:
+    """One document per order: staged documents that share an ``_id`` are one order, as the latest has it."""
+    keyed = staged_orders.select(document_key().alias("_order_id"), "update_ts", "object_value", "object_id")
     return latest_by_key(keyed, ["_order_id"], ["update_ts", "object_value"], ["object_id"])
 
 
-def parse_orders(staged_orders: DataFrame) -> DataFrame:
-    """Fields of the current order documents, parsed once with a narrow schema."""
+def parse_orders(staged_orders: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Fields of the current order documents, parsed once with a narrow schema.
+    ``keep`` carries extra staged columns along."""
     doc = parse_json("object_value", ORDER_DOC)
-    return staged_orders.select("object_id", "update_ts", doc.alias("doc")).select(
+    return staged_orders.select("object_id", "update_ts", doc.alias("doc"), *keep).select(
+        *keep,
         "object_id",
         "update_ts",
         F.col("doc._id").alias("order_key"),
@@ -108,10 +110,11 @@ def orders_waiting(parsed_orders: DataFrame, orders: DataFrame, restaurants: Dat
     )
 
 
-def order_lines(parsed_orders: DataFrame) -> DataFrame:
-    """One row per element of ``order_items``, numbered from 1."""
-    lines = parsed_orders.select("order_key", "order_ts", F.posexplode("items").alias("pos", "item"))
+def order_lines(parsed_orders: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per element of ``order_items``, numbered from 1, with the ``keep`` columns of its order."""
+    lines = parsed_orders.select("order_key", "order_ts", *keep, F.posexplode("items").alias("pos", "item"))
     return lines.select(
+        *keep,
         "order_key",
         (F.col("pos") + 1).cast("int").alias("line_no"),
         F.col("item.id").alias("product_id"),
@@ -231,16 +234,18 @@ def current_menus(staged_restaurants: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------- bonus
 
-def bonus_payment_lines(events: DataFrame) -> DataFrame:
+def bonus_payment_lines(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per ``product_payments`` element of every event whose payload
-    is a JSON object with that array, whatever the event type."""
+    is a JSON object with that array, whatever the event type. ``keep`` carries
+    columns of the event along."""
     payload = parse_json("event_value", BONUS_PAYLOAD)
     parsed = (events.where(is_json_object("event_value"))
-              .select("id", payload.alias("p"))
+              .select("id", payload.alias("p"), *keep)
               .where(F.col("p.product_payments").isNotNull()))
-    lines = parsed.select("id", F.col("p.order_id").alias("order_id"), F.col("p.user_id").alias("user_text"),
+    lines = parsed.select("id", *keep, F.col("p.order_id").alias("order_id"), F.col("p.user_id").alias("user_text"),
                           F.posexplode("p.product_payments").alias("pos", "pp"))
     return lines.select(
+        *keep,
         F.col("id").alias("event_id"),
         (F.col("pos") + 1).cast("int").alias("line_no"),
         "order_id",
@@ -253,7 +258,7 @@ def bonus_payment_lines(events: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------------------- fact
 
-def _whole_quantity() -> Column:
+def whole_quantity() -> Column:
     q = F.col("quantity")
     return q.isNotNull() & (q == F.floor(q))
 
@@ -271,24 +276,27 @@ def dds_product_sales_with_month(parsed_orders: DataFrame, orders: DataFrame, bo
     so repeated lines multiply, as the source systems report them. Lines
     without a bonus line, or of unknown products, do not reach the fact.
     """
-    lines = fact_lines(parsed_orders, orders).where(_whole_quantity())
+    lines = fact_lines(parsed_orders, orders).where(whole_quantity())
     bonus = bonus_lines.select(F.col("order_id").alias("order_key"), "product_id",
                                F.col("bonus_payment").alias("bp"), F.col("bonus_grant").alias("bg"))
     known = products.select("product_id").distinct()
     pairs = lines.join(bonus, ["order_key", "product_id"]).join(known, "product_id", "left_semi")
-    count = F.col("quantity").cast("int")
     return pairs.select(
         "order_key",
         "product_id",
-        count.alias("count"),
-        F.col("price"),
-        (F.col("price") * count).cast("decimal(14,2)").alias("total_sum"),
-        F.coalesce(F.col("bp").cast("decimal(14,2)"), F.lit(0).cast("decimal(14,2)")).alias("bonus_payment"),
-        F.coalesce(F.col("bg").cast("decimal(14,2)"), F.lit(0).cast("decimal(14,2)")).alias("bonus_grant"),
+        *fact_measures(F.col("bp"), F.col("bg")),
         month_key(F.col("order_ts")).alias("_month"),
     )
 
 
+def fact_measures(bonus_payment: Column, bonus_grant: Column) -> list[Column]:
+    """Count, price, total and bonuses of an order line with its bonus line, as the fact stores them."""
+    count = F.col("quantity").cast("int")
+    bonuses = {"bonus_payment": bonus_payment, "bonus_grant": bonus_grant}
+    return [count.alias("count"), F.col("price"), (F.col("price") * count).cast("decimal(14,2)").alias("total_sum"),
+            *(F.coalesce(value.cast("decimal(14,2)"), F.lit(0).cast("decimal(14,2)")).alias(name) for name, value in bonuses.items())]
+
+
 FACT_COLUMNS = ["order_key", "product_id", "count", "price", "total_sum", "bonus_payment", "bonus_grant"]
 
 
@@ -298,7 +306,7 @@ def dds_product_sales(parsed_orders: DataFrame, orders: DataFrame, bonus_lines:
 
 
 def product_sales_quarantine(parsed_orders: DataFrame, orders: DataFrame) -> DataFrame:
-    bad = fact_lines(parsed_orders, orders).where(~_whole_quantity())
+    bad = fact_lines(parsed_orders, orders).where(~whole_quantity())
     key = F.concat_ws("/", "order_key", F.col("line_no").cast("string"))
     return quarantine_rows(bad, "dds_product_sales", "non_whole_quantity", key, F.col("quantity_text"))
 

@@ -73,7 +73,7 @@ class FullLoad:
     # ------------------------------------------------------------ detail
     @cached_property
     def parsed_orders(self) -> DataFrame:
-        return model.parse_orders(model.latest_orders(staging.valid_documents(self.feeds.order_docs))).checkpoint(eager=True)
+        return model.parse_orders(model.latest_orders(self.staged_orders)).checkpoint(eager=True)
 
     @cached_property
     def users(self) -> DataFrame:

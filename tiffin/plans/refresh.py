@@ -7,11 +7,13 @@ folder, runs loads against it, and returns what the run leaves in its tables.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.plans.history import MartHistory
+from tiffin.plans.marts import SETTLEMENT_COLUMNS
+from tiffin.plans.payouts import PayoutLog
 from tiffin.plans.warehouse import ALL_LOADS, STAGE_SOURCES, LoadInterrupted, Warehouse
 from tiffin.session import new_run_folder
 from tiffin.sources.batches import ID_CURSOR_START, TIME_CURSOR_START
@@ -23,6 +25,8 @@ DEFAULT_CUT = dt.datetime(2024, 1, 1)
 RESTATEMENT_CUTS = tuple(dt.datetime(y, m, 1) for y, m in
                          ((2023, 11), (2023, 12), (2024, 1), (2024, 2), (2024, 3), (2024, 4)))
 
+PAY_DATES = tuple(cut.date() for cut in RESTATEMENT_CUTS) + (dt.date(2024, 5, 1),)
+
 # Warehouse table behind each load's output, for row counts.
 LOAD_TABLES = {
     "stage_bonus_ranks": "stg.bonussystem_ranks",
@@ -67,19 +71,17 @@ def two_batch_refresh(spark: SparkSession, folder: str, cut: dt.datetime = DEFAU
 
 
 def monthly_restatement(spark: SparkSession, folder: str, cuts=RESTATEMENT_CUTS) -> DataFrame:
-    """Replay the feeds month by month and keep the settlement report as it
-    stood after each monthly load, stamped with the cut's date."""
-    feeds = Feeds.read(spark, folder)
-    warehouse = new_warehouse(spark, "restatement")
-    snapshots = []
-    start = None
-    for cut in cuts:
-        warehouse.load(feeds.between(start, cut))
-        snapshot = warehouse.settlement_report().select(F.lit(cut.date()).alias("as_of"), "*")
-        # The mart changes with the next load: keep this state as it is now.
-        snapshots.append(snapshot.checkpoint(eager=True))
-        start = cut
-    return reduce(DataFrame.unionByName, snapshots)
+    """The settlement report as it stood at each cut, stamped with the cut's date."""
+    report = MartHistory(Feeds.read(spark, folder), cuts).settlement_report()
+    as_of = F.element_at(F.array(*[F.lit(cut.date()) for cut in cuts]), F.col("moment") + 1)
+    return report.select(as_of.alias("as_of"), *SETTLEMENT_COLUMNS)
+
+
+def payout_runs(spark: SparkSession, folder: str, dates=PAY_DATES) -> DataFrame:
+    """The payments of monthly pay runs over the feeds; the last run knows all rows."""
+    log = PayoutLog(spark, new_run_folder(spark, "payouts"))
+    log.run(Feeds.read(spark, folder), dates, last_knows_all=True)
+    return log.payments()
 
 
 def restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
