@@ -3,10 +3,12 @@
 Two texts are linked when the Jaccard similarity of their sets of word
 shingles reaches a threshold. Three steps keep this far from comparing all pairs:
 
-1. Shingles are ordered from rare to common, by counts over all texts. Linked sets
-   have a shingle in common among the first few of each. Texts of similar size that
-   share one of those fall into one block; nearly all other texts leave here. Passages that very
-   many texts hold come last in the order, so they join no texts by themselves.
+1. Texts get keys such that linked texts of similar size have one in common. At a
+   high threshold a key is a part of the set: it is cut into more parts than a
+   linked pair can differ in. At a lower one, where such parts would be short, keys
+   are the first few shingles in an order from rare to common, by counts over all
+   texts; passages that very many texts hold come last. Texts that share a key fall
+   into one block, and nearly all other texts leave here.
 2. Within a block, signature trees hold the texts: each node has the union of
    its texts' bitmaps and the range of their sizes. Two trees are walked
    together, and a pair of nodes is left out when no text of one can overlap
@@ -35,6 +37,8 @@ from tiffin.session import shared_folder
 
 TILE_ROWS = 8192
 FAN_OUT = 8
+BAND_GROWTH = 1.2
+PART_SHINGLES = 8
 COUNTER_BITS = 21
 COUNTER_ROWS = 64
 
@@ -102,6 +106,54 @@ def rarest_shingles(hashes: np.ndarray, counts: np.ndarray, percent: int) -> np.
     return hashes[order[:len(hashes) - -(-percent * len(hashes) // 100) + 1]]
 
 
+class Bands:
+    """Size classes of sets, and into how many parts each class cuts its sets.
+
+    ``percent`` is the threshold. Sets of sizes a <= b that reach it differ in at
+    most (100 - percent) / (100 + percent) * (a + b) shingles. Spare parts, three
+    times as many as are expected to be empty in the smallest sets of a class, make
+    it rare that only empty parts agree.
+    """
+
+    def __init__(self, percent: int):
+        self.percent = percent
+        self.starts = [1]
+        self._cuts: dict[int, np.ndarray] = {}
+
+    def of(self, size: int) -> int:
+        while self.starts[-1] <= size:
+            self.starts.append(max(self.starts[-1] + 1, int(self.starts[-1] * BAND_GROWTH)))
+        return int(np.searchsorted(self.starts, size, "right")) - 1
+
+    def parts(self, band: int) -> tuple[int, int]:
+        """(parts, parts that can differ); no parts where only equal sets are linked."""
+        largest = self.starts[band + 1] - 1
+        differ = (100 - self.percent) * 2 * largest // (100 + self.percent)
+        if not differ:
+            return 0, 0
+        smallest = self.starts[band] * self.percent / 100
+        return differ + 4 + int(3 * differ * np.exp(-smallest / differ)), differ
+
+    def keys(self, hashes: np.ndarray) -> np.ndarray:
+        """Keys of a set's parts, for each band a linked set of at least its size can have."""
+        found = []
+        sums = np.append(np.uint64(0), np.cumsum(mix(hashes)))
+        for band in range(self.of(len(hashes)), self.of(len(hashes) * 100 // self.percent) + 1):
+            count, differ = self.parts(band)
+            if not count:
+                continue
+            if band not in self._cuts:
+                step = (1 << 64) // count
+                self._cuts[band] = np.arange(1, count, dtype=np.uint64) * np.uint64(step)
+            cuts = np.concatenate([[0], np.searchsorted(hashes, self._cuts[band]), [len(hashes)]])
+            names = np.arange(count, dtype=np.uint64) + np.uint64((band + 1) << 32)
+            keys = mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(names))
+            filled = cuts[1:] > cuts[:-1]
+            # Empty parts count only where all the parts that must agree could be empty.
+            found.append(keys if count - filled.sum() >= count - differ else keys[filled])
+        return np.concatenate(found) if found else np.zeros(0, np.uint64)
+
+
 def _profiles(size: int):
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,7 +167,7 @@ def _profiles(size: int):
     return profile
 
 
-def _keys(size: int, percent: int, shared: Broadcast):
+def _keys(size: int, percent: int, shared: Broadcast | None):
     """(key, n_shingles, doc_id) rows: linked texts have a key in common.
 
     Of the texts of one batch that share a key and a size, the lowest stands for
@@ -124,6 +176,7 @@ def _keys(size: int, percent: int, shared: Broadcast):
     """
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bands = Bands(percent)
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             found, owners = [np.zeros(0, np.uint64)], [np.zeros((2, 0), np.int64)]
@@ -131,7 +184,8 @@ def _keys(size: int, percent: int, shared: Broadcast):
                 hashes, rows = shingle_sets(texts, size)
                 for at, (start, end) in enumerate(zip(rows[:-1].tolist(), rows[1:].tolist())):
                     if end > start:
-                        found.append(rarest_shingles(hashes[start:end], shared.value, percent))
+                        own = hashes[start:end]
+                        found.append(rarest_shingles(own, shared.value, percent) if shared else bands.keys(own))
                         owners.append(np.repeat([[end - start], [ids[lo + at]]], len(found[-1]), axis=1))
             key, (count, owner) = np.concatenate(found), np.concatenate(owners, axis=1)
             order = np.lexsort((owner, count, key))
@@ -310,7 +364,9 @@ def link_shingles(documents: DataFrame, size: int, percent: int) -> DataFrame:
     copies = known.join(firsts, ["set_a", "set_b", "n_shingles"]).select("doc_id", "first").checkpoint()
 
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = documents.sparkSession.sparkContext.broadcast(shingle_counts(texts, size))
+    # Parts of few shingles often agree by chance or through a common passage.
+    long_parts = 100 + percent >= 2 * (100 - percent) * PART_SHINGLES
+    counts = None if long_parts else documents.sparkSession.sparkContext.broadcast(shingle_counts(texts, size))
     keys = texts.where("doc_id is not null").mapInArrow(_keys(size, percent, counts), "key long, n_shingles long, doc_id long")
     sharing = (keys.repartition(parts, "key").sortWithinPartitions("key", "n_shingles", "doc_id")
                .mapInArrow(_shared_keys(percent), "a long, b long"))
