@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.timefields import ntz_literal
-from tiffin.plans import analytics, audits, checks, marts, model, refresh, staging
+from tiffin.plans import analytics, audits, checks, corrections, marts, model, refresh, staging
 from tiffin.plans.pipeline import FullLoad, malformed_rows
 from tiffin.plans.warehouse import Warehouse
 from tiffin.session import new_run_folder
@@ -214,6 +214,16 @@ def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.product_price_history(_load(spark, folder).products)
 
 
+def order_status_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How long orders stay in each status, per restaurant and month."""
+    return analytics.order_status_times(model.latest_orders(staging.stage_documents(read_feed(spark, folder, "order_docs"))))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Products of a restaurant that customers order together, with the lift over chance."""
+    return analytics.products_bought_together(_load(spark, folder).parsed_orders)
+
+
 def order_price_audit(spark: SparkSession, folder: str) -> DataFrame:
     load = _load(spark, folder)
     return analytics.order_price_audit(model.fact_lines(load.parsed_orders, load.orders), load.products)
@@ -251,6 +261,13 @@ def late_deliveries_report(spark: SparkSession, folder: str) -> DataFrame:
     return audits.late_deliveries_report(read_feed(spark, folder, "delivery_feed"))
 
 
+def delivery_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Corrections of delivery data between pulls, from an append-only log of all pulls."""
+    log = corrections.delivery_log(spark, f"{new_run_folder(spark, 'delivery-log')}/pulls")
+    corrections.append_months(log, read_feed(spark, folder, "delivery_feed"))
+    return corrections.delivery_corrections(log.read())
+
+
 def canonical_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical text of every valid order document; malformed ones are set aside."""
     docs = read_feed(spark, folder, "order_docs")

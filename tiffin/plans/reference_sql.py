@@ -620,6 +620,63 @@ UNION SELECT 'bonus_outbox', row_key, 'bad_user_id' FROM events
 WHERE CASE WHEN ok THEN json_type(json_extract(event_value, '$.user_id')) NOT IN ('NULL', 'BIGINT', 'UBIGINT')
            ELSE false END"""
 
+DELIVERY_CORRECTIONS_SQL = """
+WITH states AS (
+  SELECT delivery_id, fetched_at, order_id, courier_id, strftime(delivery_ts, '%Y-%m-%d %H:%M:%S.%f') AS delivery_ts,
+         rate::VARCHAR AS rate, tip_sum::VARCHAR AS tip_sum
+  FROM delivery_feed d
+  QUALIFY row_number() OVER (PARTITION BY delivery_id, fetched_at ORDER BY d.delivery_ts DESC NULLS LAST, d.rate DESC,
+                             d.tip_sum DESC, courier_id DESC, order_id DESC) = 1),
+fields AS (
+  SELECT delivery_id, fetched_at, 'order_id' AS field, order_id AS value FROM states
+  UNION ALL SELECT delivery_id, fetched_at, 'courier_id', courier_id FROM states
+  UNION ALL SELECT delivery_id, fetched_at, 'delivery_ts', delivery_ts FROM states
+  UNION ALL SELECT delivery_id, fetched_at, 'rate', rate FROM states
+  UNION ALL SELECT delivery_id, fetched_at, 'tip_sum', tip_sum FROM states)
+SELECT delivery_id, fetched_at, field, previous_fetched_at, old_value, new_value
+FROM (SELECT delivery_id, fetched_at, field, value AS new_value, lag(value) OVER pull AS old_value,
+             lag(fetched_at) OVER pull AS previous_fetched_at
+      FROM fields WINDOW pull AS (PARTITION BY delivery_id, field ORDER BY fetched_at))
+WHERE previous_fetched_at IS NOT NULL AND old_value IS DISTINCT FROM new_value"""
+
+ORDER_STATUS_TIMES_SQL = _with_model("""
+, latest AS (
+  SELECT * FROM order_docs_current
+  QUALIFY row_number() OVER (PARTITION BY coalesce(json_extract_string(object_value, '$._id'), object_id)
+                             ORDER BY update_ts DESC, object_value DESC) = 1),
+entries AS (
+  SELECT o.object_id, json_extract_string(o.object_value, '$.restaurant.id') AS restaurant_id, e.key::INT AS pos,
+         json_extract_string(e.value, '$.status') AS status,
+         TRY_CAST(substr(json_extract_string(e.value, '$.dttm'), 1, 19) AS TIMESTAMP) AS t
+  FROM latest o, json_each(json_extract(o.object_value, '$.statuses')) e),
+changes AS (
+  SELECT * FROM entries WHERE status IS NOT NULL AND t IS NOT NULL
+  QUALIFY lag(status) OVER (PARTITION BY object_id ORDER BY t, pos) IS DISTINCT FROM status),
+stays AS (
+  SELECT *, lead(t) OVER (PARTITION BY object_id ORDER BY t, pos) AS until FROM changes)
+SELECT restaurant_id, status, year(t)::INT AS year, month(t)::INT AS month, count(*) AS stays,
+       quantile_cont(date_diff('second', t, until) / 60.0::DOUBLE, 0.5) AS p50_minutes,
+       quantile_cont(date_diff('second', t, until) / 60.0::DOUBLE, 0.9) AS p90_minutes,
+       max(date_diff('second', t, until) / 60.0::DOUBLE) AS max_minutes
+FROM stays WHERE until IS NOT NULL GROUP BY ALL""")
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = _with_model("""
+, held AS (
+  SELECT DISTINCT order_key, restaurant_id, json_extract_string(e.value, '$.id') AS product
+  FROM cur_orders o, json_each(o.items) e
+  WHERE status = 'CLOSED' AND restaurant_id IS NOT NULL AND json_extract_string(e.value, '$.id') IS NOT NULL),
+single AS (SELECT restaurant_id, product, count(*) AS n FROM held GROUP BY ALL),
+total AS (SELECT restaurant_id, count(DISTINCT order_key) AS n FROM held GROUP BY ALL),
+pairs AS (
+  SELECT a.restaurant_id, a.product AS product_a, b.product AS product_b, count(*) AS orders_both
+  FROM held a JOIN held b ON a.order_key = b.order_key AND a.product < b.product GROUP BY ALL)
+SELECT p.restaurant_id, product_a, product_b, orders_both, a.n AS orders_a, b.n AS orders_b, t.n AS restaurant_orders,
+       orders_both::DOUBLE * t.n / (a.n::DOUBLE * b.n) AS lift
+FROM pairs p JOIN single a ON a.restaurant_id = p.restaurant_id AND a.product = p.product_a
+JOIN single b ON b.restaurant_id = p.restaurant_id AND b.product = p.product_b
+JOIN total t ON t.restaurant_id = p.restaurant_id""")
+
+
 REFERENCE_SQL: dict[str, str] = {
     "stage_bonus_ranks": STAGE_BONUS_RANKS_SQL,
     "stage_bonus_users": STAGE_BONUS_USERS_SQL,
@@ -661,6 +718,9 @@ REFERENCE_SQL: dict[str, str] = {
     "current_menus": CURRENT_MENUS_SQL,
     "paged_courier_read": PAGED_COURIER_READ_SQL,
     "duplicate_fact_lines": DUPLICATE_FACT_LINES_SQL,
+    "delivery_corrections": DELIVERY_CORRECTIONS_SQL,
+    "order_status_times": ORDER_STATUS_TIMES_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
     "deliveries_missing_from_ledger": DELIVERIES_MISSING_FROM_LEDGER_SQL,
     "late_deliveries_report": LATE_DELIVERIES_REPORT_SQL,
     "check_width": CHECK_WIDTH_SQL,
