@@ -148,6 +148,8 @@ class Warehouse:
         self._save_cursor(layer, workflow, settings)
 
     def _save_cursor(self, layer: str, workflow: str, settings: dict) -> None:
+        if self.cursor(layer, workflow) == settings:
+            return
         row = self.spark.createDataFrame([(json.dumps(settings, sort_keys=True), workflow)],
                                          "workflow_settings string, workflow_key string")
         self.tables.write(self._cursor_table(layer), row)
@@ -213,13 +215,16 @@ class Warehouse:
             batch_rows.unpersist()
 
     def _unseen(self, table: str, batch_rows: DataFrame) -> DataFrame:
-        """Batch rows that differ from every row of the table."""
+        """Batch rows that differ from every row of the table, with their ``_digest``.
+
+        The digest stands for all columns that came with the feed, nulls included.
+        The table keeps it, so only two narrow columns of what is held are read.
+        """
         held = self.tables.read(table)
-        given = [c for c in held.columns if c not in ("_batch", "_bucket", "_prev_months", "_prev_orders")]
-        # The bucket prunes the scan; a digest compares the rest, nulls included.
-        digest = F.sha2(F.to_json(F.struct(*given), {"ignoreNullFields": "false"}), 256)
+        given = [c for c in held.columns if c not in ("_batch", "_bucket", "_digest", "_prev_months", "_prev_orders")]
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*given), {"ignoreNullFields": "false"}), 256))
         return batch_rows.withColumn("_digest", digest).join(
-            held.select("_bucket", digest.alias("_digest")), ["_bucket", "_digest"], "left_anti").drop("_digest")
+            held.select("_bucket", "_digest"), ["_bucket", "_digest"], "left_anti")
 
     def _high_water(self, df: DataFrame, column: str):
         return df.agg(F.max(column)).first()[0]

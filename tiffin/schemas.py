@@ -89,25 +89,25 @@ WAREHOUSE_TABLES: tuple[TableSpec, ...] = (
     TableSpec("stg", "srv_wf_settings", "workflow_settings STRING, workflow_key STRING", ("workflow_key",)),
     TableSpec("stg", "bonussystem_ranks",
               "id BIGINT, name STRING, bonus_percent DECIMAL(19,5), min_payment_threshold DECIMAL(19,5), "
-              "_batch BIGINT, _bucket INT", ("_bucket",)),
-    TableSpec("stg", "bonussystem_users", "id BIGINT, order_user_id STRING, _batch BIGINT, _bucket INT",
+              "_digest BINARY, _batch BIGINT, _bucket INT", ("_bucket",)),
+    TableSpec("stg", "bonussystem_users", "id BIGINT, order_user_id STRING, _digest BINARY, _batch BIGINT, _bucket INT",
               ("_bucket",)),
     TableSpec("stg", "bonussystem_events",
               "id BIGINT, event_ts TIMESTAMP_NTZ, event_type STRING, event_value STRING, _order_id STRING, "
-              "_batch BIGINT, _bucket INT", ("_bucket",)),
-    TableSpec("stg", "ordersystem_restaurants", f"{_DOC}, _batch BIGINT, _bucket INT", ("_bucket",)),
+              "_digest BINARY, _batch BIGINT, _bucket INT", ("_bucket",)),
+    TableSpec("stg", "ordersystem_restaurants", f"{_DOC}, _digest BINARY, _batch BIGINT, _bucket INT", ("_bucket",)),
     # Every distinct valid restaurant version, for the product versions.
-    TableSpec("stg", "ordersystem_restaurant_versions", f"{_DOC}, _batch BIGINT, _bucket INT", ("_bucket",)),
-    TableSpec("stg", "ordersystem_users", f"{_DOC}, _batch BIGINT, _bucket INT", ("_bucket",)),
+    TableSpec("stg", "ordersystem_restaurant_versions", f"{_DOC}, _digest BINARY, _batch BIGINT, _bucket INT", ("_bucket",)),
+    TableSpec("stg", "ordersystem_users", f"{_DOC}, _digest BINARY, _batch BIGINT, _bucket INT", ("_bucket",)),
     TableSpec("stg", "ordersystem_orders",
               f"{_DOC}, _order_id STRING, _order_month STRING, _prev_months ARRAY<STRING>, _restaurant_id STRING, _user_id STRING, "
-              "_product_ids ARRAY<STRING>, _batch BIGINT, _bucket INT", ("_bucket",)),
+              "_product_ids ARRAY<STRING>, _digest BINARY, _batch BIGINT, _bucket INT", ("_bucket",)),
     TableSpec("stg", "api_couriers",
-              "courier_id STRING, name STRING, fetched_at TIMESTAMP_NTZ, _batch BIGINT, _bucket INT", ("_bucket",)),
+              "courier_id STRING, name STRING, fetched_at TIMESTAMP_NTZ, _digest BINARY, _batch BIGINT, _bucket INT", ("_bucket",)),
     TableSpec("stg", "api_deliveries",
               "delivery_id STRING, order_id STRING, order_ts TIMESTAMP_NTZ, courier_id STRING, address STRING, "
               "delivery_ts TIMESTAMP_NTZ, rate INT, sum INT, tip_sum INT, fetched_at TIMESTAMP_NTZ, "
-              "_prev_orders ARRAY<STRING>, _batch BIGINT, _bucket INT", ("_bucket",)),
+              "_prev_orders ARRAY<STRING>, _digest BINARY, _batch BIGINT, _bucket INT", ("_bucket",)),
     TableSpec("stg", "srv_quarantine",
               "reason STRING, record_key STRING, payload STRING, quarantined_at TIMESTAMP_NTZ, load STRING",
               ("load",)),
