@@ -73,3 +73,10 @@ def test_features_are_distinct_and_skip_words_within_a_text():
     # "a b a b": a, b; a-b, b-a; a_a, b_b. "b, a" has the comma as a word, so its b_a skips one: no b-a.
     assert np.bincount(row, minlength=4).tolist() == [6, 1, 0, 6]
     assert len(set(feature[row == 0]) & set(feature[row == 3])) == 2
+
+
+@pytest.mark.parametrize("scores", [toxicity.toxicity_scores, quality.quality_scores])
+def test_without_usable_labels_nothing_is_known(spark, tmp_path, scores):
+    spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, None, None), (None, 1, 1)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert [r.score for r in scores(spark, str(tmp_path)).collect()] == [0.5, 0.5]

@@ -99,7 +99,10 @@ def fit_quality(examples: list[np.ndarray], labels: np.ndarray, options: Trainin
 
 
 def train_quality(sample: DataFrame, options: Training = Training()) -> np.ndarray:
-    """A model of fixed size fitted on ``text`` and ``label`` of a bounded sample."""
+    """A model of fixed size fitted on ``text`` and ``label`` of a bounded sample.
+
+    An empty sample gives a model of zeros, which scores every text 0.5.
+    """
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples, labels = [], []
@@ -109,12 +112,14 @@ def train_quality(sample: DataFrame, options: Training = Training()) -> np.ndarr
                 row, feature = gram_features(texts, SHAPES, BITS)
                 cuts = np.searchsorted(row, np.arange(1, len(texts)))
                 examples += [part.astype(np.int32) for part in np.split(feature, cuts)]
+        if not examples:
+            return
         model = fit_quality(examples, np.array(labels, np.int64), options).astype(np.float32)
         yield pa.RecordBatch.from_arrays([pa.array([model.tobytes()])], ["model"])
 
     # One task fits the sample, whose size is bounded; the model has a fixed size.
     row = sample.select("text", "label").repartition(1).mapInArrow(fit, "model binary").first()
-    return np.frombuffer(row.model, np.float32)
+    return np.frombuffer(row.model, np.float32) if row else np.zeros((2 << BITS) + 3, np.float32)
 
 
 def score_quality(documents: DataFrame, model: np.ndarray) -> DataFrame:

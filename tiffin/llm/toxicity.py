@@ -64,7 +64,10 @@ def fit_ftrl(examples: list[np.ndarray], labels: np.ndarray, options: Training)
 
 
 def train_toxicity(sample: DataFrame, options: Training = Training()) -> tuple[np.ndarray, np.ndarray, float]:
-    """(feature numbers, weights, bias) fitted on ``text`` and ``label`` of a bounded sample."""
+    """(feature numbers, weights, bias) fitted on ``text`` and ``label`` of a bounded sample.
+
+    An empty sample gives a model without weights, which scores every text 0.5.
+    """
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples, labels = [], []
@@ -74,6 +77,8 @@ def train_toxicity(sample: DataFrame, options: Training = Training()) -> tuple[n
                 row, feature = gram_features(texts, SHAPES, BITS)
                 cuts = np.searchsorted(row, np.arange(1, len(texts)))
                 examples += [part.astype(np.int32) for part in np.split(feature, cuts)]
+        if not examples:
+            return
         weights, bias = fit_ftrl(examples, np.array(labels, float), options)
         kept = np.flatnonzero(weights)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(kept, -1)), pa.array(np.append(weights[kept], bias))],
@@ -81,6 +86,8 @@ def train_toxicity(sample: DataFrame, options: Training = Training()) -> tuple[n
 
     # One task fits the sample, whose size is bounded; it returns at most 2**BITS weights.
     rows = sample.select("text", "label").repartition(1).mapInArrow(fit, "feature long, weight double").toPandas()
+    if rows.empty:
+        return np.zeros(0, np.int64), np.zeros(0), 0.0
     kept = rows.feature >= 0
     return rows.feature[kept].to_numpy(), rows.weight[kept].to_numpy(), float(rows.weight[~kept].iloc[0])
 
