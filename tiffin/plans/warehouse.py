@@ -3,9 +3,12 @@
 A refresh run takes a batch of raw feed rows and carries it through three
 layers:
 
-1. **Staging.** Each feed's batch is reduced to one row per source key and
-   merged into its staging table, rewriting only the key buckets the batch
-   touches. Every staged row carries ``_batch``, the run that last changed it.
+1. **Staging.** Each feed's batch is reduced to one row per source key. Orders,
+   bonus events and deliveries are appended to the month in which their key was
+   first seen, and merged when they are read, so a load writes as much as
+   arrived, and reads the texts of the months it works on. The small feeds are
+   merged into the key buckets the batch touches. Every staged row carries
+   ``_batch``, the run that brought it.
    The load's cursor (its high-water mark in the source) is saved only after
    the rows are written, so a run stopped in between simply repeats the
    idempotent merge.
@@ -47,6 +50,10 @@ from tiffin.sources.catalog import WarehouseTables, bucket_of
 from tiffin.sources.feeds import Feeds, read_feed
 
 DEFAULT_BUCKETS = 16
+# Columns that say where and when a row was stored, not what it holds.
+BOOKKEEPING = ("_batch", "_bucket", "_month", "_digest")
+# Partition of rows without a readable date.
+NO_MONTH = "none"
 
 _LOG = logging.getLogger(__name__)
 
@@ -221,11 +228,25 @@ class Warehouse:
         The table keeps it, so only two narrow columns of what is held are read.
         """
         held = self.tables.read(table)
-        given = [c for c in held.columns if c not in ("_batch", "_bucket", "_digest", "_prev_months", "_prev_orders")]
-        digest = F.unhex(F.sha2(F.to_json(F.struct(*given), {"ignoreNullFields": "false"}), 256))
-        return batch_rows.withColumn("_digest", digest).join(
+        return batch_rows.withColumn("_digest", _digest(held.columns)).join(
             held.select("_bucket", "_digest"), ["_bucket", "_digest"], "left_anti")
 
+    def _append(self, table: str, batch_rows: DataFrame, month: Column) -> None:
+        """Add the versions that a table merged on read does not hold yet.
+
+        A new key goes to ``month``, a known one to the month that holds its other
+        versions. Only the key, month and digest of what is held are read for that.
+        """
+        spec, held = self.tables.specs[table], self.tables.versions(table)
+        keys = list(spec.keys)
+        # Where the last load wins, a value that returns is a change; otherwise the row's own time decides.
+        seen = F.array(F.max_by("_digest", "_batch")) if spec.order == ("_batch",) else F.collect_set("_digest")
+        known = held.join(batch_rows.select(*keys), keys, "left_semi").groupBy(*keys).agg(
+            F.min("_month").alias("_home"), seen.alias("_seen"))
+        rows = batch_rows.withColumn("_digest", _digest(held.columns)).join(known, keys, "left")
+        fresh = rows.where(~F.coalesce(F.array_contains("_seen", F.col("_digest")), F.lit(False)))
+        self.tables.append(table, fresh.withColumn("_month", F.coalesce("_home", month, F.lit(NO_MONTH))))
+
     def _high_water(self, df: DataFrame, column: str):
         return df.agg(F.max(column)).first()[0]
 
@@ -258,8 +279,7 @@ class Warehouse:
             events = staging.stage_bonus_events(feeds.bonus_outbox)
             order_id = F.when(is_json_object("event_value"),
                               parse_json("event_value", BONUS_PAYLOAD)["order_id"]).alias("_order_id")
-            rows = self._bucketed(events.select("*", order_id, stamp), "id")
-            self._merge("stg.bonussystem_events", rows, ["id"], ["_batch"])
+            self._append("stg.bonussystem_events", events.select("*", order_id, stamp), month_key(F.col("event_ts")))
             self._save_stage_cursor("stage_bonus_events", self._high_water(feeds.bonus_outbox, "id"))
         if feeds.restaurant_docs is not None:
             self._stage_documents(feeds.restaurant_docs, "stage_restaurant_docs", "stg.ordersystem_restaurants",
@@ -267,24 +287,15 @@ class Warehouse:
         if feeds.user_docs is not None:
             self._stage_documents(feeds.user_docs, "stage_user_docs", "stg.ordersystem_users", stamp)
         if feeds.order_docs is not None:
-            self._stage_orders(feeds.order_docs, batch, stamp)
+            self._stage_orders(feeds.order_docs, stamp)
         if feeds.courier_feed is not None:
             rows = self._bucketed(staging.stage_couriers_with_pull(feeds.courier_feed).select("*", stamp),
                                   "courier_id")
             self._merge("stg.api_couriers", rows, ["courier_id"], ["fetched_at", "name"])
             self._save_stage_cursor("stage_couriers", self._high_water(feeds.courier_feed, "fetched_at"))
         if feeds.delivery_feed is not None:
-            latest = staging.stage_deliveries_with_pull(feeds.delivery_feed)
-            rows = self._bucketed(latest.select(
-                "*", F.array().cast("array<string>").alias("_prev_orders"), stamp), "delivery_id")
-            # A delivery that moves to another order still has to be taken from the old one.
-            held = self.tables.read("stg.api_deliveries").select("delivery_id", "_bucket", F.array_union(
-                F.coalesce("_prev_orders", F.array().cast("array<string>")), F.array("order_id")).alias("_held"))
-            rows = rows.join(held, ["delivery_id", "_bucket"], "left").withColumn(
-                "_prev_orders", F.coalesce("_held", "_prev_orders")).drop("_held")
-            self._merge("stg.api_deliveries", rows, ["delivery_id"],
-                        ["fetched_at", "delivery_ts", "rate", "order_id", "order_ts", "courier_id", "address", "sum",
-                         "tip_sum"])
+            self._append("stg.api_deliveries", staging.stage_deliveries_with_pull(feeds.delivery_feed).select("*", stamp),
+                         month_key(F.col("order_ts")))
             self._save_stage_cursor("stage_deliveries", self._high_water(feeds.delivery_feed, "fetched_at"))
 
     def _flagged(self, docs: DataFrame) -> DataFrame:
@@ -318,39 +329,23 @@ class Warehouse:
         finally:
             flagged.unpersist()
 
-    def _stage_orders(self, docs: DataFrame, batch: int, stamp: Column) -> None:
-        """Stage order documents with the lookup columns the detail loads use
-        to find touched months, and the months a changed order left."""
-        load, table = "stage_order_docs", "stg.ordersystem_orders"
+    def _stage_orders(self, docs: DataFrame, stamp: Column) -> None:
+        """Stage order documents with the lookup columns by which the detail
+        loads find the months a change touches."""
+        load = "stage_order_docs"
         flagged = self._flagged(docs)
         try:
             self._quarantine_malformed(flagged, load)
             doc = parse_json("object_value", ORDER_DOC)
-            rows = self._bucketed(self._latest_valid(flagged).select(
+            rows = self._latest_valid(flagged).select(
                 *staging.DOC_COLUMNS,
                 model.document_key().alias("_order_id"),
                 month_key(parse_doc_time(doc["date"])).alias("_order_month"),
-                F.array().cast("array<string>").alias("_prev_months"),
                 doc["restaurant"]["id"].alias("_restaurant_id"),
                 doc["user"]["id"].alias("_user_id"),
                 F.transform(doc["order_items"], lambda i: i["id"]).alias("_product_ids"),
-                stamp), "object_id")
-            rows = self._unseen(table, rows).persist(StorageLevel.MEMORY_AND_DISK)
-            touched = [r[0] for r in rows.select("_bucket").distinct().collect()]
-            if touched:
-                current = self.tables.read(table).where(F.col("_bucket").isin(touched))
-                cols = current.columns
-                merged = latest_by_key(current.unionByName(rows.select(*cols)), ["object_id"],
-                                       ["update_ts", "object_value"])
-                before = current.select("object_id", F.col("_order_month").alias("_old_month"),
-                                        F.col("_prev_months").alias("_old_prev"))
-                moved = merged.join(before, "object_id", "left")
-                changed = (F.col("_batch") == F.lit(batch)) & F.col("_old_month").isNotNull()
-                prev = F.when(changed, F.array_distinct(F.concat(
-                    F.coalesce("_old_prev", F.array().cast("array<string>")), F.array("_old_month")))).otherwise(
-                    F.col("_prev_months"))
-                self.tables.write(table, moved.withColumn("_prev_months", prev).select(*cols))
-            rows.unpersist()
+                stamp)
+            self._append("stg.ordersystem_orders", rows, F.col("_order_month"))
             self._save_stage_cursor(load, self._high_water(flagged.where(F.col("_valid")), "update_ts"))
         finally:
             flagged.unpersist()
@@ -360,11 +355,11 @@ class Warehouse:
         return int(self.cursor("dds" if load.startswith("dds") else "cdm", load).get(source, 0))
 
     def _changed(self, load: str, source: str) -> DataFrame:
-        """Staged rows of ``source`` changed since ``load`` last consumed it."""
-        return self.tables.read(STAGED_TABLE[source]).where(F.col("_batch") > F.lit(self._consumed(load, source)))
+        """Staged rows of ``source`` that came since ``load`` last consumed it."""
+        return self.tables.versions(STAGED_TABLE[source]).where(F.col("_batch") > F.lit(self._consumed(load, source)))
 
     def _latest_batch(self, source: str) -> int:
-        value = self.tables.read(STAGED_TABLE[source]).agg(F.max("_batch")).first()[0]
+        value = self.tables.versions(STAGED_TABLE[source]).agg(F.max("_batch")).first()[0]
         return int(value or 0)
 
     def _commit_load(self, load: str, sources: list[str], latest: dict[str, int]) -> None:
@@ -483,34 +478,45 @@ class Warehouse:
                                 [{"_bucket": bucket} for bucket in touched])
         self._commit_load(load, [source], latest)
 
+    def _holding_months(self, table: str, where: Column | None = None, join: tuple[DataFrame, str] | None = None) -> list[str]:
+        """Months of a table merged on read that hold a version meeting a condition, or named in ``join``."""
+        rows = self.tables.versions(table)
+        if where is not None:
+            rows = rows.where(where)
+        if join is not None:
+            rows = rows.join(join[0], join[1], "left_semi")
+        return self._keys(rows.select("_month").distinct())
+
     def _changed_delivery_orders(self, load: str) -> DataFrame:
         """Orders whose staged delivery, or whose courier, changed since the cursor,
         with the orders a changed delivery belonged to before."""
-        staged = self.tables.read(STAGED_TABLE["stage_deliveries"])
+        versions = self.tables.versions(STAGED_TABLE["stage_deliveries"])
         couriers = self._changed(load, "stage_couriers").select("courier_id").distinct()
-        by_courier = staged.join(couriers, "courier_id", "left_semi")
-        orders = F.array_union(F.array("order_id"), F.coalesce("_prev_orders", F.array().cast("array<string>")))
-        return self._changed(load, "stage_deliveries").unionByName(by_courier).select(
-            F.explode(orders).alias("order_id")).distinct()
+        changed = self._changed(load, "stage_deliveries").select("delivery_id").union(
+            versions.join(couriers, "courier_id", "left_semi").select("delivery_id")).distinct()
+        return versions.join(changed, "delivery_id", "left_semi").select("order_id").distinct()
 
     def _deliveries(self, latest) -> None:
-        """Rebuild the delivery buckets of orders whose deliveries or couriers changed."""
-        load = "dds_deliveries"
-        order_bucket = bucket_of(F.col("order_id"), self.buckets)
-        touched = self._touched_buckets(self._changed_delivery_orders(load).select(order_bucket.alias("_bucket")))
+        """Replace the deliveries of orders whose deliveries or couriers changed."""
+        load, source = "dds_deliveries", STAGED_TABLE["stage_deliveries"]
+        orders = self._changed_delivery_orders(load).checkpoint()
+        touched = self._touched_buckets(orders.select(bucket_of(F.col("order_id"), self.buckets).alias("_bucket")))
         if touched:
-            rows = self.tables.read(STAGED_TABLE["stage_deliveries"]).where(order_bucket.isin(touched))
+            months = self._holding_months(source, join=(orders, "order_id"))
+            rows = self.tables.read(source, months).join(orders, "order_id", "left_semi")
             couriers = self.tables.read("dds.dm_couriers")
             self.quarantine(model.deliveries_quarantine(rows, couriers), ["dds_deliveries"])
-            winners = model.dds_deliveries_with_pull(rows, couriers)
-            self.tables.rewrite("dds.dm_deliveries", self._bucketed(winners, "order_id"),
+            winners = self._bucketed(model.dds_deliveries_with_pull(rows, couriers), "order_id")
+            held = self.tables.read("dds.dm_deliveries").where(F.col("_bucket").isin(touched))
+            kept = held.join(orders, "order_id", "left_anti")
+            self.tables.rewrite("dds.dm_deliveries", kept.unionByName(winners.select(*kept.columns)).checkpoint(),
                                 [{"_bucket": bucket} for bucket in touched])
         self._commit_load(load, ["stage_deliveries", "stage_couriers"], latest)
 
-    def _months_of(self, order_ids: DataFrame) -> DataFrame:
-        staged = self.tables.read("stg.ordersystem_orders")
-        return staged.join(order_ids.select(F.col("order_id").alias("_order_id")).distinct(), "_order_id",
-                           "left_semi").select(F.col("_order_month").alias("m"))
+    def _months_of(self, names: DataFrame, column: str = "_order_id") -> DataFrame:
+        """Months that any version of the orders with these names belongs to; reads no texts."""
+        staged = self.tables.versions("stg.ordersystem_orders")
+        return staged.join(names.distinct(), column, "left_semi").select(F.col("_order_month").alias("m"))
 
     def _sales_months(self, load: str) -> set[str]:
         """Months whose sales rows may differ from what ``load`` last built:
@@ -525,11 +531,9 @@ class Warehouse:
         return set(self._months_cache[key])
 
     def _find_sales_months(self, load: str, since: dict[str, int]) -> set[str]:
-        staged = self.tables.read("stg.ordersystem_orders")
+        staged = self.tables.versions("stg.ordersystem_orders")
         changed_orders = self._changed(load, "stage_order_docs")
-        own = changed_orders.select(F.explode(F.array_union(
-            F.array("_order_month"), F.coalesce("_prev_months", F.array().cast("array<string>")))).alias("m"))
-        events = self._changed(load, "stage_bonus_events").select(F.col("_order_id").alias("order_id"))
+        events = self._changed(load, "stage_bonus_events").select("_order_id")
         new_users = self.tables.read("dds.dm_users").where(F.col("_batch") > since["stage_user_docs"]).select(
             F.col("user_id").alias("_user_id"))
         new_restaurants = self.tables.read("dds.dm_restaurants").where(
@@ -537,12 +541,12 @@ class Warehouse:
         new_products = self.tables.read("dds.dm_products").where(
             F.col("_batch") > since["stage_restaurant_docs"]).select(F.col("product_id").alias("_pid")).distinct()
         found = reduce(DataFrame.unionByName, [
-            own,
-            self._months_of(events),
-            # Another document of the same order may have counted until now.
-            self._months_of(changed_orders.select(F.col("_order_id").alias("order_id"))),
-            staged.join(new_users, "_user_id", "left_semi").select(F.col("_order_month").alias("m")),
-            staged.join(new_restaurants, "_restaurant_id", "left_semi").select(F.col("_order_month").alias("m")),
+            # The months a changed order belongs to and those it has left.
+            self._months_of(changed_orders.select("object_id"), "object_id"),
+            # Another document of the same order may have counted until now. An event may have moved as well.
+            self._months_of(changed_orders.select("_order_id").union(events)),
+            self._months_of(new_users, "_user_id"),
+            self._months_of(new_restaurants, "_restaurant_id"),
             staged.select("_order_month", F.explode("_product_ids").alias("_pid"))
             .join(new_products, "_pid", "left_semi").select(F.col("_order_month").alias("m")),
         ])
@@ -550,13 +554,17 @@ class Warehouse:
 
     def _current_orders(self, months: list[str]) -> DataFrame:
         """Staged orders of some months, without documents that a later one of the same order replaces."""
-        staged = self.tables.read("stg.ordersystem_orders")
-        chosen = staged.where(F.col("_order_month").isin(months))
-        # Reads the narrow id column alone; an order is rarely sent under two ids.
-        shared = staged.groupBy("_order_id").count().where("count > 1").select("_order_id").checkpoint()
+        table = "stg.ordersystem_orders"
+        in_months = F.col("_order_month").isin(months)
+        chosen = self.tables.read(table, self._holding_months(table, in_months)).where(in_months)
+        # Reads two narrow id columns alone; an order is rarely sent under two ids.
+        shared = self.tables.versions(table).groupBy("_order_id").agg(
+            F.min("object_id").alias("_first"), F.max("object_id").alias("_last")).where("_first < _last").select(
+            "_order_id").checkpoint()
         if shared.isEmpty():
             return chosen
-        rivals = staged.join(shared, "_order_id", "left_semi")
+        rivals = self.tables.read(table, self._holding_months(table, join=(shared, "_order_id"))).join(
+            shared, "_order_id", "left_semi")
         latest = latest_by_key(rivals, ["_order_id"], ["update_ts", "object_value"], ["object_id"])
         replaced = rivals.select("object_id").join(latest, "object_id", "left_anti")
         return chosen.join(replaced, "object_id", "left_anti")
@@ -581,8 +589,9 @@ class Warehouse:
             self.tables.rewrite("dds.dm_orders", orders, [{"_month": m} for m in touched])
             orders_now = self.tables.read("dds.dm_orders").where(F.col("_month").isin(touched))
             self._assign_keys(orders_now)
-            events = self.tables.read("stg.bonussystem_events").join(
-                orders_now.select(F.col("order_key").alias("_order_id")), "_order_id", "left_semi")
+            order_ids = orders_now.select(F.col("order_key").alias("_order_id"))
+            months_of_events = self._holding_months("stg.bonussystem_events", join=(order_ids, "_order_id"))
+            events = self.tables.read("stg.bonussystem_events", months_of_events).join(order_ids, "_order_id", "left_semi")
             bonus = model.bonus_payment_lines(events)
             products = self.tables.read("dds.dm_products")
             self.quarantine(model.product_sales_quarantine(parsed, orders_now), ["dds_product_sales"])
@@ -623,7 +632,8 @@ class Warehouse:
     def _ledger(self, latest) -> None:
         load = "courier_ledger"
         months = self._sales_months(load)
-        months |= {m for m in self._keys(self._months_of(self._changed_delivery_orders(load)).distinct())
+        months |= {m for m in self._keys(self._months_of(
+            self._changed_delivery_orders(load).withColumnRenamed("order_id", "_order_id")).distinct())
                    if m is not None}
         if months:
             touched = sorted(months)
@@ -662,6 +672,12 @@ class Warehouse:
         return self.tables.read("cdm.dm_courier_ledger").select(*marts.LEDGER_COLUMNS)
 
 
+def _digest(columns: Iterable[str]) -> Column:
+    """A digest of all columns that came with the feed, nulls included."""
+    given = [name for name in columns if name not in BOOKKEEPING]
+    return F.unhex(F.sha2(F.to_json(F.struct(*given), {"ignoreNullFields": "false"}), 256))
+
+
 def _year_out_of_range(timestamps: DataFrame) -> DataFrame:
     return timestamps.where(~F.col("year").between(2022, 2499))
 

@@ -1,20 +1,22 @@
 """Warehouse tables: Parquet tables in the Spark catalog, one database per layer.
 
-Every table is partitioned (by a key bucket or by month) and is only ever
-written with dynamic partition overwrite, so a load replaces exactly the
-partitions it recomputed and leaves the rest untouched. A partition that a
-load empties is cleared with a static ``INSERT OVERWRITE ... PARTITION`` of
-no rows, so Spark itself removes its files.
+Every table is partitioned, by a key bucket or by month. Tables merged on read
+are only appended to. The others are written with dynamic partition overwrite,
+so a load replaces exactly the partitions it recomputed and leaves the rest
+untouched. A partition that a load empties is cleared with a static ``INSERT
+OVERWRITE ... PARTITION`` of no rows, so Spark itself removes its files.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Collection
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.operators.latest import latest_by_key
 from tiffin.schemas import WAREHOUSE_TABLES, TableSpec, split_columns, table_columns
 from tiffin.session import apply_settings
 
@@ -83,18 +85,34 @@ class WarehouseTables:
         return self.spark.createDataFrame(
             rows, "layer string, table_name string, catalog_name string, partitioned_by string, columns int")
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, months: Collection[str] | None = None) -> DataFrame:
+        """The current rows of a table; with ``months``, those of keys first seen in them.
+
+        Other months of a table that is merged on read are not opened.
+        """
+        rows = self.versions(table)
+        if months is not None:
+            rows = rows.where(F.col("_month").isin(list(months)))
+        spec = self.specs[table]
+        return latest_by_key(rows, spec.keys, spec.order).select(*rows.columns) if spec.keys else rows
+
+    def versions(self, table: str) -> DataFrame:
+        """All stored rows of a table, replaced versions included."""
         return self.spark.table(self.qualified(table))
 
+    def _gathered(self, table: str, df: DataFrame) -> DataFrame:
+        """Rows of a partition come together before writing, so that not every task
+        writes a file into each; Spark splits a partition that is large."""
+        spec = self.specs[table]
+        return df.select(*table_columns(spec)).hint("rebalance", *[F.col(name) for name in spec.partitions])
+
     def write(self, table: str, df: DataFrame) -> None:
-        """Replace the partitions present in ``df`` with its rows.
+        """Replace the partitions present in ``df`` with its rows."""
+        self._gathered(table, df).write.insertInto(self.qualified(table), overwrite=True)
 
-        Rows of a partition come together first, so that not every task writes a file
-        into each; Spark splits a partition that is large.
-        """
-        spec = self.specs[table]
-        rows = df.select(*table_columns(spec)).hint("rebalance", *[F.col(name) for name in spec.partitions])
-        rows.write.insertInto(self.qualified(table), overwrite=True)
+    def append(self, table: str, df: DataFrame) -> None:
+        """Add rows in new files; files that are there stay as they are."""
+        self._gathered(table, df).write.insertInto(self.qualified(table), overwrite=False)
 
     def clear(self, table: str, partitions: list[dict]) -> None:
         """Empty the given partitions (each a mapping of partition column to value)."""
