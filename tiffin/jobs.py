@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.timefields import ntz_literal
-from tiffin.plans import analytics, audits, checks, corrections, marts, model, refresh, staging
+from tiffin.plans import analytics, audits, checks, corrections, marts, model, reconciliation, refresh, staging
 from tiffin.plans.pipeline import FullLoad, malformed_rows
 from tiffin.plans.warehouse import Warehouse
 from tiffin.session import new_run_folder
@@ -153,6 +153,18 @@ def settlement_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return marts.settlement_reconciliation(_load(spark, folder).settlement)
 
 
+def settlement_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Closed sales that the settlement pays on, misses or counts again."""
+    load = _load(spark, folder)
+    return reconciliation.settlement_coverage(load.parsed_orders, load.orders, load.bonus_lines, load.products, load.fact)
+
+
+def order_system_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose amount differs between the order, loyalty and delivery systems."""
+    load = _load(spark, folder)
+    return reconciliation.order_system_reconciliation(load.parsed_orders, load.feeds.bonus_outbox, load.feeds.delivery_feed)
+
+
 def courier_ledger_detail(spark: SparkSession, folder: str) -> DataFrame:
     load = _load(spark, folder)
     return marts.courier_ledger_detail(load.deliveries, load.couriers, load.orders, load.totals)

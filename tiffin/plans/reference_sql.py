@@ -677,6 +677,60 @@ JOIN single b ON b.restaurant_id = p.restaurant_id AND b.product = p.product_b
 JOIN total t ON t.restaurant_id = p.restaurant_id""")
 
 
+SETTLEMENT_COVERAGE_SQL = _with_model("""
+, closed AS (SELECT order_key, restaurant_id, order_ts FROM cur_orders WHERE status = 'CLOSED'),
+lines AS (
+  SELECT c.restaurant_id, c.order_ts, coalesce(l.price * l.quantity, 0) AS value,
+         l.order_key IN (SELECT order_key FROM m_orders) AS modelled,
+         CASE WHEN l.quantity = floor(l.quantity) AND l.product_id IN (SELECT product_id FROM m_products)
+              THEN (SELECT count(*) FROM m_bonus_lines b WHERE b.order_id = l.order_key AND b.product_id = l.product_id)
+              ELSE 0 END AS fact_rows
+  FROM all_lines l JOIN closed c ON c.order_key = l.order_key),
+parts AS (
+  SELECT restaurant_id, order_ts, 1 AS orders, 0 AS sales, 0 AS waiting, 0 AS unmatched, 0 AS repeated, 0 AS settled
+  FROM closed
+  UNION ALL
+  SELECT restaurant_id, order_ts, 0, value, CASE WHEN modelled THEN 0 ELSE value END,
+         CASE WHEN modelled AND fact_rows = 0 THEN value ELSE 0 END,
+         CASE WHEN modelled AND fact_rows > 1 THEN value * (fact_rows - 1) ELSE 0 END, 0 FROM lines
+  UNION ALL
+  SELECT c.restaurant_id, c.order_ts, 0, 0, 0, 0, 0, coalesce(f.total_sum, 0)
+  FROM m_fact f JOIN closed c ON c.order_key = f.order_key)
+SELECT restaurant_id, year(order_ts)::INT AS year, month(order_ts)::INT AS month, sum(orders)::BIGINT AS closed_orders,
+       sum(sales)::DECIMAL(20,2) AS closed_sales, sum(waiting)::DECIMAL(20,2) AS waiting_sales,
+       sum(unmatched)::DECIMAL(20,2) AS unmatched_sales, sum(repeated)::DECIMAL(20,2) AS repeated_sales,
+       sum(settled)::DECIMAL(20,2) AS settled_sales
+FROM parts GROUP BY ALL""")
+
+ORDER_SYSTEM_RECONCILIATION_SQL = _with_model("""
+, documents AS (
+  SELECT coalesce(json_extract_string(object_value, '$._id'), object_id) AS order_id,
+         json_extract_string(object_value, '$.final_status') AS final_status,
+         TRY_CAST(json_extract_string(object_value, '$.cost') AS DECIMAL(38,18))::DECIMAL(20,2) AS order_cost
+  FROM order_docs_current
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY update_ts DESC, object_value DESC) = 1),
+events AS (
+  SELECT id, json_extract_string(event_value, '$.order_id') AS order_id,
+         json_extract(event_value, '$.product_payments') AS payments
+  FROM bonus_outbox WHERE json_valid(event_value) AND json_type(event_value) = 'OBJECT'
+    AND json_type(json_extract(event_value, '$.product_payments')) = 'ARRAY'
+  QUALIFY row_number() OVER (PARTITION BY json_extract_string(event_value, '$.order_id') ORDER BY id DESC) = 1),
+loyalty AS (
+  SELECT v.order_id, coalesce(sum(TRY_CAST(json_extract_string(e.value, '$.product_cost') AS DECIMAL(38,18))::DECIMAL(20,2)),
+                              0)::DECIMAL(20,2) AS loyalty_cost
+  FROM events v LEFT JOIN LATERAL (SELECT value FROM json_each(v.payments)) e ON true GROUP BY v.order_id),
+delivered AS (
+  SELECT order_id, sum(amount)::BIGINT AS delivery_sum FROM (
+    SELECT order_id, "sum" AS amount FROM delivery_feed
+    QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY fetched_at DESC, delivery_ts DESC NULLS LAST, rate DESC,
+                               tip_sum DESC, courier_id DESC, order_id DESC, "sum" DESC) = 1)
+  GROUP BY order_id)
+SELECT order_id, final_status, order_cost, loyalty_cost, delivery_sum
+FROM documents FULL JOIN loyalty USING (order_id) FULL JOIN delivered USING (order_id)
+WHERE order_id IS NOT NULL AND NOT CASE WHEN final_status = 'CLOSED'
+  THEN coalesce(loyalty_cost = order_cost AND delivery_sum = floor(order_cost), false)
+  ELSE loyalty_cost IS NULL AND delivery_sum IS NULL END""")
+
 REFERENCE_SQL: dict[str, str] = {
     "stage_bonus_ranks": STAGE_BONUS_RANKS_SQL,
     "stage_bonus_users": STAGE_BONUS_USERS_SQL,
@@ -699,6 +753,8 @@ REFERENCE_SQL: dict[str, str] = {
     "order_lines": ORDER_LINES_SQL,
     "bonus_payment_lines": BONUS_PAYMENT_LINES_SQL,
     "settlement_report": SETTLEMENT_REPORT_SQL,
+    "settlement_coverage": SETTLEMENT_COVERAGE_SQL,
+    "order_system_reconciliation": ORDER_SYSTEM_RECONCILIATION_SQL,
     "settlement_reconciliation": SETTLEMENT_RECONCILIATION_SQL,
     "courier_ledger": COURIER_LEDGER_SQL,
     "courier_ledger_detail": COURIER_LEDGER_DETAIL_SQL,
