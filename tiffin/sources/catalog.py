@@ -113,6 +113,8 @@ class WarehouseTables:
     def append(self, table: str, df: DataFrame) -> None:
         """Add rows in new files; files that are there stay as they are."""
         self._gathered(table, df).write.insertInto(self.qualified(table), overwrite=False)
+        # A stream's micro-batch writes in a session of its own; this one would not see the new files.
+        self.spark.catalog.refreshTable(self.qualified(table))
 
     def clear(self, table: str, partitions: list[dict]) -> None:
         """Empty the given partitions (each a mapping of partition column to value)."""
