@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.timefields import ntz_literal
-from tiffin.plans import analytics, audits, checks, corrections, marts, model, reconciliation, refresh, staging
+from tiffin.plans import analytics, audits, checks, corrections, marts, model, profile, reconciliation, refresh, staging
 from tiffin.plans.pipeline import FullLoad, malformed_rows
 from tiffin.plans.warehouse import Warehouse
 from tiffin.session import new_run_folder
 from tiffin.sources import batches
 from tiffin.sources.feeds import Feeds, read_feed
-from tiffin.streaming import ingest, live
+from tiffin.streaming import ingest, journal, live
 
 
 def _load(spark: SparkSession, folder: str) -> FullLoad:
@@ -288,6 +288,11 @@ def canonical_documents(spark: SparkSession, folder: str) -> DataFrame:
     return audits.canonical_documents(docs)
 
 
+def document_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields in the raw documents and event payloads, to notice changes at the source."""
+    return profile.document_field_profile(Feeds.read(spark, folder))
+
+
 def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows each load of a full load sets aside, counted by load and reason.
 
@@ -464,3 +469,10 @@ def bonus_flow_stream(spark: SparkSession, folder: str) -> DataFrame:
     views, checkpoints = _live_views(spark)
     live.run_bonus_flow(views, folder, f"{checkpoints}/bonus_outbox")
     return views.bonus_flow()
+
+
+def sales_journal_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Reversals and additions of closed sales, posted as order documents stream in."""
+    sales = journal.SalesJournal(spark, new_run_folder(spark, "journal"))
+    sales.run(folder)
+    return sales.read()

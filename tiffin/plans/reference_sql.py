@@ -412,6 +412,48 @@ SELECT courier_id, date_trunc('hour', delivery_ts) AS window_start, count(*)::BI
        sum(tip_sum)::BIGINT AS tips, sum(rate)::BIGINT AS rate_sum
 FROM delivery_current WHERE delivery_ts IS NOT NULL GROUP BY 1, 2""")
 
+SALES_JOURNAL_STREAM_SQL = r"""
+WITH versions AS (
+  SELECT json_extract_string(object_value, '$._id') AS order_key, update_ts AS posted_at, object_value,
+         coalesce(json_extract_string(object_value, '$.final_status') = 'CLOSED', false) AS closed,
+         json_extract_string(object_value, '$.restaurant.id') AS restaurant_id,
+         TRY_CAST(substr(json_extract_string(object_value, '$.date'), 1, 19) AS TIMESTAMP)::DATE AS order_date,
+         coalesce(TRY_CAST(json_extract_string(object_value, '$.cost') AS DECIMAL(38,18)), 0)::DECIMAL(20,2) AS amount
+  FROM order_docs
+  WHERE json_valid(object_value) AND json_type(object_value) = 'OBJECT'
+    AND json_extract_string(object_value, '$._id') IS NOT NULL AND update_ts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_key, update_ts ORDER BY object_value DESC) = 1),
+sales AS (
+  SELECT order_key, posted_at,
+         CASE WHEN closed THEN {'restaurant_id': restaurant_id, 'order_date': order_date, 'amount': amount} END AS sale
+  FROM versions),
+steps AS (
+  SELECT *, lag(sale) OVER (PARTITION BY order_key ORDER BY posted_at) AS previous FROM sales)
+SELECT order_key, posted_at, 'reversal' AS entry, previous.restaurant_id AS restaurant_id,
+       previous.order_date AS order_date, (-previous.amount)::DECIMAL(20,2) AS amount
+FROM steps WHERE sale IS DISTINCT FROM previous AND previous IS NOT NULL
+UNION ALL
+SELECT order_key, posted_at, 'sale', sale.restaurant_id, sale.order_date, sale.amount
+FROM steps WHERE sale IS DISTINCT FROM previous AND sale IS NOT NULL
+"""
+
+DOCUMENT_FIELD_PROFILE_SQL = r"""
+WITH texts AS (
+  SELECT DISTINCT 'restaurant_docs' AS source, object_id AS id, object_value AS text, update_ts AS seen FROM restaurant_docs
+  UNION ALL SELECT DISTINCT 'user_docs', object_id, object_value, update_ts FROM user_docs
+  UNION ALL SELECT DISTINCT 'order_docs', object_id, object_value, update_ts FROM order_docs
+  UNION ALL SELECT DISTINCT 'bonus_outbox/' || event_type, id::VARCHAR, event_value, event_ts FROM bonus_outbox),
+numbered AS (
+  SELECT source, seen, text, row_number() OVER () AS row_no FROM texts
+  WHERE json_valid(text) AND json_type(text) = 'OBJECT'),
+found AS (
+  SELECT DISTINCT source, row_no, seen, replace(regexp_replace(substr(tree.fullkey, 3), '\[[0-9]+\]', '[]', 'g'), '"', '') AS field,
+         CASE tree.type WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
+                        WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type
+  FROM numbered, json_tree(text) AS tree WHERE tree.fullkey <> '$')
+SELECT source, field, json_type, count(*)::BIGINT AS documents, min(seen) AS first_seen, max(seen) AS last_seen
+FROM found GROUP BY ALL"""
+
 BONUS_FLOW_STREAM_SQL = _with_model("""
 , per_event AS (
   SELECT b.id, b.event_ts::DATE AS event_date,
@@ -794,6 +836,8 @@ REFERENCE_SQL: dict[str, str] = {
     "restaurant_daily_sales_stream": RESTAURANT_DAILY_SALES_STREAM_SQL,
     "courier_hourly_deliveries_stream": COURIER_HOURLY_DELIVERIES_STREAM_SQL,
     "bonus_flow_stream": BONUS_FLOW_STREAM_SQL,
+    "sales_journal_stream": SALES_JOURNAL_STREAM_SQL,
+    "document_field_profile": DOCUMENT_FIELD_PROFILE_SQL,
     "order_price_audit": ORDER_PRICE_AUDIT_SQL,
     "windowed_delivery_read": WINDOWED_DELIVERY_READ_SQL,
     "quarantine_report": QUARANTINE_REPORT_SQL,

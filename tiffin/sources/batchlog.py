@@ -35,6 +35,12 @@ class BatchLog:
             raise OSError(f"could not move batch {batch} to its place")
         return True
 
+    def names(self) -> list[str]:
+        """The batches the log has."""
+        found = self._path("batch=*")
+        files = found.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return sorted(status.getPath().getName().removeprefix("batch=") for status in files.globStatus(found) or [])
+
     def read(self) -> DataFrame:
         """All rows, with the name of their ``batch``."""
         return self.spark.read.schema(f"{self.schema}, batch string").parquet(self.path)
