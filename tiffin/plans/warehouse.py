@@ -89,6 +89,21 @@ STAGED_TABLE = {
 }
 
 
+SALES_SOURCES = ("stage_order_docs", "stage_bonus_events", "stage_user_docs", "stage_restaurant_docs")
+
+# Staging loads whose changes each detail and mart load works from.
+LOAD_SOURCES = {
+    "dds_users": ("stage_user_docs",),
+    "dds_restaurants": ("stage_restaurant_docs",),
+    "dds_products": ("stage_restaurant_docs",),
+    "dds_couriers": ("stage_couriers",),
+    "dds_deliveries": ("stage_deliveries", "stage_couriers"),
+    "dds_sales": SALES_SOURCES,
+    "settlement_report": SALES_SOURCES,
+    "courier_ledger": SALES_SOURCES + ("stage_deliveries", "stage_couriers"),
+}
+
+
 class LoadInterrupted(RuntimeError):
     """Raised by a load told to stop after writing its rows, before its cursor."""
 
@@ -266,6 +281,8 @@ class Warehouse:
         self._commit("stg", load, {field: value})
 
     def stage(self, feeds: Feeds, batch: int) -> None:
+        """Merge feed rows into staging. A feed without rows leaves its table and cursor alone."""
+        feeds = Feeds(**{name: df for name, df in feeds.items() if not df.isEmpty()})
         stamp = F.lit(batch).cast("bigint").alias("_batch")
         if feeds.bonus_ranks is not None:
             rows = self._bucketed(staging.stage_bonus_ranks(feeds.bonus_ranks).select("*", stamp), "id")
@@ -358,13 +375,17 @@ class Warehouse:
         """Staged rows of ``source`` that came since ``load`` last consumed it."""
         return self.tables.versions(STAGED_TABLE[source]).where(F.col("_batch") > F.lit(self._consumed(load, source)))
 
-    def _latest_batch(self, source: str) -> int:
-        value = self.tables.versions(STAGED_TABLE[source]).agg(F.max("_batch")).first()[0]
-        return int(value or 0)
+    def _latest_batches(self) -> dict[str, int]:
+        """The last run that changed each staging table."""
+        # A version older than the restaurant's latest is a change too: it has products.
+        tables = {**STAGED_TABLE, "stage_restaurant_docs": "stg.ordersystem_restaurant_versions"}
+        found = reduce(DataFrame.union, [self.tables.versions(table).agg(F.max("_batch")).select(F.lit(source), "*")
+                                         for source, table in tables.items()])
+        return {source: int(batch or 0) for source, batch in found.collect()}
 
-    def _commit_load(self, load: str, sources: list[str], latest: dict[str, int]) -> None:
+    def _commit_load(self, load: str, latest: dict[str, int]) -> None:
         layer = "dds" if load.startswith("dds") else "cdm"
-        settings = {s: latest[s] for s in sources}
+        settings = {source: latest[source] for source in LOAD_SOURCES[load]}
         if self._check_counts.get(load):
             settings["checks"] = self._check_counts.pop(load)
         self._commit(layer, load, settings)
@@ -388,12 +409,12 @@ class Warehouse:
         """
         if not loads:
             return
-        latest = {s: self._latest_batch(s) for s in STAGED_TABLE}
+        latest = self._latest_batches()
         steps = {"dds_users": self._users, "dds_restaurants": self._restaurants, "dds_products": self._products,
                  "dds_couriers": self._couriers, "dds_deliveries": self._deliveries, "dds_sales": self._sales,
                  "settlement_report": self._settlement, "courier_ledger": self._ledger}
         for load, step in steps.items():
-            if load in loads:
+            if load in loads and any(latest[source] > self._consumed(load, source) for source in LOAD_SOURCES[load]):
                 step(latest)
 
     @staticmethod
@@ -417,7 +438,7 @@ class Warehouse:
                 "user_id").agg(F.min("_batch").alias("_first"))
             users = users.join(before, "user_id", "left").withColumn("_batch", F.coalesce("_first", "_batch"))
             self.tables.write("dds.dm_users", users)
-        self._commit_load(load, [source], latest)
+        self._commit_load(load, latest)
 
     def _restaurants(self, latest) -> None:
         """Insert restaurants not yet present; an existing one keeps its row."""
@@ -432,7 +453,7 @@ class Warehouse:
         if touched:
             kept = existing.where(F.col("_bucket").isin(touched))
             self.tables.write("dds.dm_restaurants", kept.unionByName(fresh.select(*kept.columns)))
-        self._commit_load(load, [source], latest)
+        self._commit_load(load, latest)
 
     def _products(self, latest) -> None:
         """Rebuild the product versions of every restaurant with a changed
@@ -466,7 +487,7 @@ class Warehouse:
                     "active_to"),
                 F.min("_batch").over(first_batch).alias("_batch"))
             self.tables.write("dds.dm_products", self._bucketed(rebuilt, "product_id"))
-        self._commit_load(load, [source], latest)
+        self._commit_load(load, latest)
 
     def _couriers(self, latest) -> None:
         load, source = "dds_couriers", "stage_couriers"
@@ -476,7 +497,7 @@ class Warehouse:
             self.quarantine(model.couriers_quarantine(staged), ["dds_couriers"])
             self.tables.rewrite("dds.dm_couriers", self._bucketed(model.dds_couriers(staged), "courier_id"),
                                 [{"_bucket": bucket} for bucket in touched])
-        self._commit_load(load, [source], latest)
+        self._commit_load(load, latest)
 
     def _holding_months(self, table: str, where: Column | None = None, join: tuple[DataFrame, str] | None = None) -> list[str]:
         """Months of a table merged on read that hold a version meeting a condition, or named in ``join``."""
@@ -511,7 +532,7 @@ class Warehouse:
             kept = held.join(orders, "order_id", "left_anti")
             self.tables.rewrite("dds.dm_deliveries", kept.unionByName(winners.select(*kept.columns)).checkpoint(),
                                 [{"_bucket": bucket} for bucket in touched])
-        self._commit_load(load, ["stage_deliveries", "stage_couriers"], latest)
+        self._commit_load(load, latest)
 
     def _months_of(self, names: DataFrame, column: str = "_order_id") -> DataFrame:
         """Months that any version of the orders with these names belongs to; reads no texts."""
@@ -523,8 +544,7 @@ class Warehouse:
         months of changed orders (old and new), of orders named by changed
         bonus events, and of orders naming a restaurant, user or product
         that first appeared since."""
-        since = {s: self._consumed(load, s) for s in
-                 ("stage_order_docs", "stage_bonus_events", "stage_user_docs", "stage_restaurant_docs")}
+        since = {source: self._consumed(load, source) for source in SALES_SOURCES}
         key = tuple(sorted(since.items()))
         if key not in self._months_cache:
             self._months_cache[key] = self._find_sales_months(load, since)
@@ -569,8 +589,6 @@ class Warehouse:
         replaced = rivals.select("object_id").join(latest, "object_id", "left_anti")
         return chosen.join(replaced, "object_id", "left_anti")
 
-    SALES_SOURCES = ["stage_order_docs", "stage_bonus_events", "stage_user_docs", "stage_restaurant_docs"]
-
     def _sales(self, latest) -> None:
         """Rebuild timestamps, orders, the key map and the fact for touched months."""
         load = "dds_sales"
@@ -598,7 +616,7 @@ class Warehouse:
             fact = model.dds_product_sales_with_month(parsed, orders_now, bonus, products).checkpoint()
             self._check(load, "fact_measure", _negative_measures(fact))
             self.tables.rewrite("dds.fct_product_sales", fact, [{"_month": m} for m in touched])
-        self._commit_load(load, self.SALES_SOURCES, latest)
+        self._commit_load(load, latest)
 
     def _assign_keys(self, orders_now: DataFrame) -> None:
         """Give orders new to the key map ids above every existing id."""
@@ -627,7 +645,7 @@ class Warehouse:
             report = marts.settlement_report_with_month(fact, orders, restaurants).checkpoint()
             self._check(load, "negative_sum", marts.negative_settlement_sums(report))
             self.tables.rewrite("cdm.dm_settlement_report", report, [{"settlement_month": m} for m in touched])
-        self._commit_load(load, self.SALES_SOURCES, latest)
+        self._commit_load(load, latest)
 
     def _ledger(self, latest) -> None:
         load = "courier_ledger"
@@ -645,7 +663,7 @@ class Warehouse:
             ledger = marts.courier_ledger(deliveries, couriers, orders, totals)
             parts = [{"settlement_year": int(m[:4]), "settlement_month": int(m[5:])} for m in touched]
             self.tables.rewrite("cdm.dm_courier_ledger", ledger, parts)
-        self._commit_load(load, self.SALES_SOURCES + ["stage_deliveries", "stage_couriers"], latest)
+        self._commit_load(load, latest)
 
     # -------------------------------------------------------- quarantine
     def quarantine(self, rows: DataFrame, loads: list[str]) -> None:
