@@ -6,7 +6,7 @@ import re
 import pytest
 
 from tiffin.llm import shingles
-from tiffin.llm.shingles import keep_one_of_each, link_shingles
+from tiffin.llm.shingles import counter_bits, keep_one_of_each, link_shingles, shingle_counts
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 UPPER_TO_LOWER = {c: c + 32 for c in range(65, 91)}
@@ -68,6 +68,18 @@ def test_components_equal_all_pairs(spark, monkeypatch, size, percent, tile):
         rows, size, percent)
 
 
+def test_the_count_table_grows_with_the_texts(spark):
+    assert [counter_bits(n) for n in (0, 10**8, 15 * 10**8)] == [21, 21, 25]
+    # 70,000 rare shingles crowd a table of 2**8 counters, but not one of 2**22.
+    rng = random.Random(3)
+    rows = [(f"a passage that recurs {' '.join(str(rng.random()) for _ in range(700))}",) for _ in range(100)]
+    texts = spark.createDataFrame(rows, "text string").repartition(3)
+    crowded, wide = shingle_counts(texts, 4, 8), shingle_counts(texts, 4, 22)
+    assert (crowded > 100).all() and (wide[wide > 0] <= 32).mean() > 0.99
+    # One shingle is in all 100 texts: 16 * log2(101) steps.
+    assert wide.max() in (106, 107)
+
+
 def test_one_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(100))
     rows = [(4, text), (2, text + " x"), (9, text.replace("w50", "y")), (7, "other words"), (8, None), (None, text), (2, text + " x"), (7, "other words")]

@@ -39,7 +39,8 @@ TILE_ROWS = 8192
 FAN_OUT = 8
 BAND_GROWTH = 1.2
 PART_SHINGLES = 8
-COUNTER_BITS = 21
+COUNTER_BITS = range(21, 27)
+SHINGLES_PER_COUNTER = 64
 COUNTER_ROWS = 64
 
 
@@ -64,35 +65,52 @@ def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[fresh], np.append(0, np.cumsum(fresh))[rows]
 
 
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+def counter_bits(shingles: int) -> int:
+    """Hash bits of a count table that stays as finely divided when there are more shingles.
 
+    In a crowded table a rare shingle can't be told from one that some dozens of
+    texts share, and keys that are not rare join unlike texts to huge blocks.
+    """
+    return min(max((shingles // SHINGLES_PER_COUNTER).bit_length(), COUNTER_BITS[0]), COUNTER_BITS[-1])
+
+
+def _slots(hashes: np.ndarray, bits: int) -> np.ndarray:
+    return (hashes >> np.uint64(64 - bits)).astype(np.int64)
 
-def shingle_counts(texts: DataFrame, size: int) -> np.ndarray:
-    """How often shingles occur in all texts, by ``2**COUNTER_BITS`` groups of shingle hashes."""
+
+def shingle_counts(texts: DataFrame, size: int, bits: int) -> np.ndarray:
+    """How often shingles occur in all texts, by ``2**bits`` groups of shingle hashes.
+
+    Counts are given in steps of a sixteenth of a doubling, one byte each.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(1 << COUNTER_BITS, np.int64)
+        found = np.zeros(1 << bits, np.uint32)
         for batch in batches:
             for _, _, part in slices(batch.column("text")):
-                found += np.bincount(_slots(shingle_sets(part, size)[0]), minlength=len(found))
-        rows = found.astype(np.uint32).reshape(COUNTER_ROWS, -1)
-        yield pa.RecordBatch.from_pydict({"row": np.arange(COUNTER_ROWS), "counts": [row.tobytes() for row in rows]})
+                slots, times = np.unique(_slots(shingle_sets(part, size)[0], bits), return_counts=True)
+                found[slots] += times.astype(np.uint32)
+        for row, counts in enumerate(found.reshape(COUNTER_ROWS, -1)):
+            # Low bytes first: the high ones are nearly all zero and take no room when compressed.
+            planes = np.ascontiguousarray(counts.view(np.uint8).reshape(-1, 4).T)
+            yield pa.RecordBatch.from_pydict({"row": [row], "counts": [planes.tobytes()]})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for row, counts in zip(batch.column("row").to_pylist(), batch.column("counts").to_pylist()):
-                sums[row] = sums.get(row, 0) + np.frombuffer(counts, np.uint32).astype(np.int64)
-        yield pa.RecordBatch.from_pydict({"row": pa.array(list(sums), pa.int64()),
-                                          "counts": pa.array([counts.tobytes() for counts in sums.values()], pa.binary())})
+            for row, planes in zip(batch.column("row").to_pylist(), batch.column("counts")):
+                counts = np.ascontiguousarray(np.frombuffer(planes.as_buffer(), np.uint8).reshape(4, -1).T).view(np.uint32)
+                sums[row] = sums.get(row, 0) + counts.ravel().astype(np.int64)
+        for row, counts in sums.items():
+            steps = np.minimum(16 * np.log2(1 + counts), 255).astype(np.uint8)
+            yield pa.RecordBatch.from_pydict({"row": [row], "counts": [steps.tobytes()]})
 
     kinds = "row long, counts binary"
-    # The table has a fixed size, whatever the texts hold.
+    # At most 2**26 bytes, whatever the texts hold.
     rows = texts.select("text").mapInArrow(count, kinds).repartition(COUNTER_ROWS, "row").mapInArrow(add, kinds).collect()
-    counts = np.zeros((COUNTER_ROWS, (1 << COUNTER_BITS) // COUNTER_ROWS), np.int64)
+    counts = np.zeros((COUNTER_ROWS, (1 << bits) // COUNTER_ROWS), np.uint8)
     for row, found in rows:
-        counts[row] = np.frombuffer(found, np.int64)
+        counts[row] = np.frombuffer(found, np.uint8)
     return counts.ravel()
 
 
@@ -102,7 +120,7 @@ def rarest_shingles(hashes: np.ndarray, counts: np.ndarray, percent: int) -> np.
     All sets have their shingles in one order, rare ones first. Two linked sets
     then share one of the first ``n - ceil(percent * n / 100) + 1`` of each.
     """
-    order = np.argsort(counts[_slots(hashes)], kind="stable")
+    order = np.argsort(counts[_slots(hashes, len(counts).bit_length() - 1)], kind="stable")
     return hashes[order[:len(hashes) - -(-percent * len(hashes) // 100) + 1]]
 
 
@@ -366,7 +384,10 @@ def link_shingles(documents: DataFrame, size: int, percent: int) -> DataFrame:
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Parts of few shingles often agree by chance or through a common passage.
     long_parts = 100 + percent >= 2 * (100 - percent) * PART_SHINGLES
-    counts = None if long_parts else documents.sparkSession.sparkContext.broadcast(shingle_counts(texts, size))
+    counts = None
+    if not long_parts:
+        bits = counter_bits(known.agg(F.sum("n_shingles")).first()[0] or 0)
+        counts = documents.sparkSession.sparkContext.broadcast(shingle_counts(texts, size, bits))
     keys = texts.where("doc_id is not null").mapInArrow(_keys(size, percent, counts), "key long, n_shingles long, doc_id long")
     sharing = (keys.repartition(parts, "key").sortWithinPartitions("key", "n_shingles", "doc_id")
                .mapInArrow(_shared_keys(percent), "a long, b long"))
