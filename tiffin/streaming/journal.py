@@ -1,19 +1,16 @@
 """An accounting journal of closed sales, posted while order documents stream in.
 
-Keyed stream state holds the versions seen of each order. A new version changes
-at most the postings at its own time and at the next version's, so only those go
-into the journal's log, each with a revision. A version that arrives behind a
-newer one thus corrects what was posted, and files once written stay as they are.
+The versions seen of each order are kept in a log of their own. A micro-batch works
+out the postings of the orders it names, with and without its versions, and only
+those that changed go into the journal's log, each with a revision. A version that
+arrives behind a newer one thus corrects what was posted, and files once written
+stay as they are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tiffin.functions.jsonfields import parse_json, to_number
 from tiffin.functions.timefields import micros_text, parse_doc_time
@@ -24,10 +21,8 @@ from tiffin.schemas import ORDER_DOC
 from tiffin.sources.batchlog import BatchLog
 from tiffin.streaming.sources import feed_stream, run_batches
 
-VERSION = ["posted_at", "object_value", "closed", "restaurant_id", "order_date", "amount"]
-VERSION_FIELDS = ("posted_at: STRING, object_value: STRING, closed: BOOLEAN, restaurant_id: STRING, "
-                  "order_date: STRING, amount: STRING")
-STATE = f"revision BIGINT, versions ARRAY<STRUCT<{VERSION_FIELDS}>>"
+VERSION = ("order_key STRING, posted_at STRING, object_value STRING, closed BOOLEAN, restaurant_id STRING, "
+           "order_date STRING, amount STRING")
 CHANGE = ("order_key STRING, posted_at STRING, entry STRING, revision BIGINT, stands BOOLEAN, "
           "restaurant_id STRING, order_date STRING, amount STRING")
 
@@ -45,39 +40,32 @@ def order_versions(docs: DataFrame) -> DataFrame:
                     amount.cast("string").alias("amount")))
 
 
-def _postings(versions: dict[str, tuple]) -> dict[tuple[str, str], tuple]:
-    """What an order's versions post: (time, entry) to the sale taken back or added."""
-    found, before = {}, None
-    for posted_at in sorted(versions):
-        _, _, closed, *sale = versions[posted_at]
-        now = tuple(sale) if closed else None
-        if now != before:
-            if before:
-                found[posted_at, "reversal"] = before
-            if now:
-                found[posted_at, "sale"] = now
-        before = now
-    return found
-
-
-def post_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a micro-batch's versions of one order to its state and return the postings that changed."""
-    revision, held = state.get if state.exists else (0, [])
-    versions = {version[0]: tuple(version) for version in held}
-    before = _postings(versions)
-    for batch in batches:
-        rows = batch[VERSION].astype(object)
-        for version in rows.where(rows.notna(), None).itertuples(index=False, name=None):
-            known = versions.get(version[0])
-            # Of several texts at one time, the greatest counts.
-            if known is None or version[1] > known[1]:
-                versions[version[0]] = (*version[:2], bool(version[2]), *version[3:])
-    after = _postings(versions)
-    revision += 1
-    state.update((revision, list(versions.values())))
-    changed = [(*key, *posting, revision, posting in after, *after.get(posting, (None, None, None)))
-               for posting in sorted(before.keys() | after.keys()) if before.get(posting) != after.get(posting)]
-    yield pd.DataFrame(changed, columns=[field.split()[0] for field in CHANGE.split(", ")])
+def _postings(versions: DataFrame) -> DataFrame:
+    """What orders' versions post: a sale taken back or added, by order, time and entry."""
+    # Of several texts at one time, the greatest counts.
+    chosen = latest_by_key(versions, ["order_key", "posted_at"], ["object_value"],
+                           ["closed", "restaurant_id", "order_date", "amount"])
+    sale = F.when(F.col("closed"), F.struct("restaurant_id", "order_date", "amount"))
+    steps = chosen.select("order_key", "posted_at", sale.alias("now")).withColumn(
+        "before", F.lag("now").over(Window.partitionBy("order_key").orderBy("posted_at")))
+    entries = F.array(F.struct(F.lit("reversal").alias("entry"), F.col("before").alias("sale")),
+                      F.struct(F.lit("sale").alias("entry"), F.col("now").alias("sale")))
+    return (steps.where(~F.col("now").eqNullSafe(F.col("before")))
+            .select("order_key", "posted_at", F.explode(entries).alias("posting"))
+            .where("posting.sale is not null").select("order_key", "posted_at", "posting.entry", "posting.sale"))
+
+
+def changed_postings(held: DataFrame | None, added: DataFrame, revision: int) -> DataFrame:
+    """The postings that ``added`` versions change, given the versions ``held`` of the same orders."""
+    if held is None:
+        return _postings(added).select("order_key", "posted_at", "entry", F.lit(revision).cast("long").alias("revision"),
+                                       F.lit(True).alias("stands"), "sale.*")
+    held = held.join(added.select("order_key").distinct(), "order_key", "left_semi")
+    keys = ["order_key", "posted_at", "entry"]
+    both = _postings(held).withColumnRenamed("sale", "old").join(
+        _postings(held.unionByName(added)).withColumnRenamed("sale", "new"), keys, "full")
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        *keys, F.lit(revision).cast("long").alias("revision"), F.col("new").isNotNull().alias("stands"), "new.*")
 
 
 class SalesJournal:
@@ -87,17 +75,23 @@ class SalesJournal:
         self.spark, self.root = spark, root
         self.log = BatchLog(spark, f"{root}/postings", CHANGE)
         self.log.append("start", spark.createDataFrame([], CHANGE))
+        self.versions = BatchLog(spark, f"{root}/versions", VERSION)
 
     def run(self, folder: str, max_files_per_trigger: int | None = None, continuous: bool = False):
         """Post the order documents that arrived since the last run.
 
-        A micro-batch repeated after a stop is known to the log by its number.
+        A micro-batch repeated after a stop is known to the logs by its number.
         """
         versions = order_versions(feed_stream(self.spark, folder, "order_docs", max_files_per_trigger))
-        changes = versions.groupBy("order_key").applyInPandasWithState(
-            post_changes, CHANGE, STATE, "append", GroupStateTimeout.NoTimeout)
-        return run_batches(changes, lambda batch, number: self.log.append(f"{number}", batch),
-                           f"{self.root}/progress", continuous)
+        return run_batches(versions, self._post, f"{self.root}/progress", continuous)
+
+    def _post(self, batch: DataFrame, number: int) -> None:
+        self.versions.append(f"{number}", batch)
+        kept = self.versions.read()
+        # A repeated micro-batch starts from the same versions as the first time.
+        held = kept.where(F.col("batch").cast("long") < number).drop("batch") if number else None
+        added = kept.where(F.col("batch").cast("long") == number).drop("batch")
+        self.log.append(f"{number}", changed_postings(held, added, number + 1))
 
     def read(self) -> DataFrame:
         """The postings that stand: of each, the latest revision."""
