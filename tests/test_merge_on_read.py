@@ -48,3 +48,16 @@ def test_a_bonus_event_sent_again_with_its_first_content_counts(spark):
     first, second = (fx.bonus_event(1, "o1", "2023-12-31 10:00:00", [("p1", paid, 9)]) for paid in (20, 30))
     warehouse = warehouse_after(spark, *[fx.make_feeds(spark, bonus_outbox=[event]) for event in (first, second, first)])
     assert [r[3] for r in table(warehouse, "stg.bonussystem_events")] == [first[3]]
+
+
+def test_only_months_with_a_key_sent_again_are_merged(spark):
+    warehouse = warehouse_after(spark, fx.golden_feeds(spark))
+
+    def merges(*months):
+        return "Aggregate" in warehouse.tables.read(ORDERS, months or None)._jdf.queryExecution().optimizedPlan().toString()
+
+    assert not merges()
+    changed = fx.order("o4", "r2", "u2", "2024-01-01 09:00:00", "CANCELLED", [("p3", 1000, 1)], "2024-01-05 00:00:00")
+    warehouse.load(fx.make_feeds(spark, order_docs=[changed]))
+    assert merges("2024-01") and not merges("2023-12")
+    assert len(rows(warehouse.tables.read(ORDERS))) == 6
