@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 import feeds as fx
 from test_splits import rows, table, warehouse_after
+from tiffin.plans.warehouse import Warehouse, _digest
 
 ORDERS = "stg.ordersystem_orders"
 
@@ -61,3 +62,18 @@ def test_only_months_with_a_key_sent_again_are_merged(spark):
     warehouse.load(fx.make_feeds(spark, order_docs=[changed]))
     assert merges("2024-01") and not merges("2023-12")
     assert len(rows(warehouse.tables.read(ORDERS))) == 6
+
+
+def test_a_first_load_looks_up_no_earlier_orders(spark, monkeypatch):
+    def fail(*_):
+        raise AssertionError("joined all orders to find which of them are new")
+
+    for name in ("_months_of", "_changed_delivery_orders"):
+        monkeypatch.setattr(Warehouse, name, fail)
+    warehouse = warehouse_after(spark, fx.golden_feeds(spark))
+    assert rows(warehouse.settlement_report()) and rows(warehouse.courier_ledger())
+
+
+def test_a_digest_tells_nulls_and_neighbouring_values_apart(spark):
+    frame = spark.createDataFrame([("a", None), (None, "a"), ("", "a"), ("a", ""), ("1:a", ""), ("1", ":a")], "x string, y string")
+    assert frame.select(_digest(frame.dtypes)).distinct().count() == 6
