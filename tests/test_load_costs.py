@@ -6,8 +6,11 @@ import pyarrow.parquet as pq
 from pyspark.sql.classic.dataframe import DataFrame
 
 import feeds as fx
+from test_splits import rows, warehouse_after
+from tiffin.plans import model
 from tiffin.plans.refresh import new_warehouse
 from tiffin.sources.catalog import WarehouseTables
+from tiffin.streaming.ingest import refresh_from_streams
 
 
 def forbid(monkeypatch, name):
@@ -42,3 +45,17 @@ def test_texts_are_stored_without_a_dictionary(spark):
         group = pq.ParquetFile(file.removeprefix("file://")).metadata.row_group(0)
         kept = {group.column(i).path_in_schema for i in range(group.num_columns) if group.column(i).has_dictionary_page}
         assert "_restaurant_id" in kept and not kept & {"object_id", "object_value", "_digest"}
+
+
+def test_streams_build_the_sales_once(spark, tmp_path, monkeypatch):
+    feeds = fx.golden_feeds(spark)
+    for name, df in feeds.items():
+        df.coalesce(1).write.parquet(str(tmp_path / "feeds" / f"{name}.parquet"))
+    built, build = [], model.dds_product_sales_with_month
+    monkeypatch.setattr(model, "dds_product_sales_with_month", lambda *args: built.append(1) or build(*args))
+    warehouse = new_warehouse(spark, "test")
+    refresh_from_streams(warehouse, str(tmp_path / "feeds"), str(tmp_path / "checkpoints"))
+    assert len(built) == 1
+    full = warehouse_after(spark, feeds)
+    assert rows(warehouse.settlement_report()) == rows(full.settlement_report())
+    assert rows(warehouse.courier_ledger()) == rows(full.courier_ledger())
